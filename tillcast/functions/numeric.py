@@ -42,7 +42,8 @@ def pearson_r(x: str | Column, y: str | Column) -> Column:
     """
     xd, yd = _col(x).cast("double"), _col(y).cast("double")
     r = F.try_divide(F.regr_sxy(yd, xd), F.sqrt(F.regr_sxx(yd, xd) * F.regr_syy(yd, xd)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip NULLs, so clamp only a non-null r.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def count_where(cond: Column) -> Column:

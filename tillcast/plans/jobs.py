@@ -140,10 +140,18 @@ def weather_ingestion_job(spark: SparkSession, payloads: DataFrame, wh: Warehous
     ``payloads`` has ``payload_id``, ``object_key`` and ``body``.  Returns the
     staging table.  Safe to rerun over the same or overlapping documents.
     """
+    return stage_weather(spark, payloads, wh, now, archive=True)
+
+
+def stage_weather(spark: SparkSession, payloads: DataFrame, wh: Warehouse,
+                  now: dt.datetime | str | None = None, archive: bool = True) -> DataFrame:
+    """Stage valid documents (and archive them unless ``archive`` is false);
+    set invalid ones aside in the quarantine table with their reason."""
     now = now or _now()
     readings = W.stage_readings(payloads, now)
     staged = WH.cut_lineage(readings.withColumn("reading_date", F.to_date("extraction_timestamp")))
-    WF.write_archive(spark, staged, wh.archive)
+    if archive:
+        WF.write_archive(spark, staged, wh.archive)
     merge_into_partitions(spark, staged, wh.weather_raw, WEATHER_RAW, "reading_date", "ingestion_id")
     rejected = W.quarantine(payloads).withColumn("set_aside_at", F.lit(str(now)).cast("timestamp_ntz"))
     if WH.exists(spark, wh.quarantine):
@@ -318,7 +326,9 @@ REPORT_SCHEMA = ("report_date date, city_name string, store_name string, total_s
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).option("header", "true").csv(location)
+    return (spark.read.schema(REPORT_SCHEMA).option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(location))
 
 
 def export_all_daily_reports(spark: SparkSession, mart: DataFrame, wh: Warehouse) -> DataFrame:

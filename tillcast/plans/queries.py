@@ -154,7 +154,7 @@ def write_raw_archive(spark, folder):
 
 def purge_expired_readings(spark, folder):
     wh = _warehouse(spark, "purge_expired_readings")
-    J.weather_ingestion_job(spark, _t(spark, folder, "weather_payloads"), wh, NIGHTLY_RUN_AT)
+    J.stage_weather(spark, _t(spark, folder, "weather_payloads"), wh, NIGHTLY_RUN_AT, archive=False)
     out = J.purge_staged_readings(spark, wh, AS_OF, 30)
     return out.select("raw_json", "city_name", "extraction_timestamp")
 
@@ -163,7 +163,7 @@ def weather_daily_rollup_job(spark, folder):
     wh = _warehouse(spark, "weather_daily_rollup_job")
     from tillcast.schemas import WEATHER_DAILY
     J.seed_table(_t(spark, folder, "weather_daily_prior"), wh.weather_daily, "date", WEATHER_DAILY)
-    J.weather_ingestion_job(spark, _t(spark, folder, "weather_payloads"), wh, NIGHTLY_RUN_AT)
+    J.stage_weather(spark, _t(spark, folder, "weather_payloads"), wh, NIGHTLY_RUN_AT, archive=False)
     return J.weather_daily_rollup_job(spark, wh, _t(spark, folder, "city_aliases"), AS_OF, NIGHTLY_RUN_AT)
 
 

@@ -16,6 +16,7 @@ def write_sales_csv(df: DataFrame, path: str) -> None:
     """Write the six business columns as CSV with a header; NULL is an empty field."""
     (df.select(*SALES_EXPORT.fieldNames()).write.mode("overwrite")
      .option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
@@ -27,6 +28,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     """
     schema = SALES_EXPORT.add(CORRUPT, "string")
     df = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("columnNameOfCorruptRecord", CORRUPT)
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
           .csv(path)
