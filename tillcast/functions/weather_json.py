@@ -9,7 +9,7 @@ Leaves are read as text and then cast, so a humidity of ``"12"`` is 12 while
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A whole number, optionally signed, as JSON number text or a JSON string.
@@ -81,16 +81,37 @@ def reading_fields(v: Column) -> dict[str, Column]:
     }
 
 
-def rejection_reason(v: Column) -> Column:
-    """First reason a document cannot be staged, or NULL when it is valid.
+PROBE_COLUMNS = ["_is_object", "_name_is_text", "_extracted_at", "_hum", "_pres"]
+
+
+def with_probes(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_doc`` (the parsed body) and the probe columns used to validate it.
+
+    Each expensive value is its own column, computed once per row: the JSON
+    text is parsed once, each path read once, and later expressions refer to
+    these columns instead of repeating the parse inside conditional branches
+    (where common-subexpression elimination does not apply).
+    """
+    doc = df.withColumn("_doc", parsed(F.col(body)))
+    v = F.col("_doc")
+    probes = doc.withColumns({
+        "_is_object": is_object(v),
+        "_name_is_text": F.coalesce(json_type(v, "$.name") == "STRING", F.lit(False)),
+        "_ts_text": text_at(v, "$._metadata.extraction_timestamp"),
+        "_hum": text_at(v, "$.main.humidity"),
+        "_pres": text_at(v, "$.main.pressure"),
+    })
+    return probes.withColumn("_extracted_at", utc_from_iso(F.col("_ts_text"))).drop("_ts_text")
+
+
+def rejection_reason() -> Column:
+    """First reason a probed document cannot be staged, or NULL when valid.
 
     invalid_json, missing_name, missing_extraction_time, bad_humidity,
-    bad_pressure -- checked in that order.
+    bad_pressure -- checked in that order, over the ``with_probes`` columns.
     """
-    name_is_text = F.coalesce(json_type(v, "$.name") == "STRING", F.lit(False))
-    extracted = utc_from_iso(text_at(v, "$._metadata.extraction_timestamp"))
-    return (F.when(~is_object(v), "invalid_json")
-            .when(~name_is_text, "missing_name")
-            .when(extracted.isNull(), "missing_extraction_time")
-            .when(~whole_number_ok(text_at(v, "$.main.humidity")), "bad_humidity")
-            .when(~whole_number_ok(text_at(v, "$.main.pressure")), "bad_pressure"))
+    return (F.when(~F.col("_is_object"), "invalid_json")
+            .when(~F.col("_name_is_text"), "missing_name")
+            .when(F.col("_extracted_at").isNull(), "missing_extraction_time")
+            .when(~whole_number_ok(F.col("_hum")), "bad_humidity")
+            .when(~whole_number_ok(F.col("_pres")), "bad_pressure"))

@@ -9,12 +9,13 @@ cities x days, not with the number of readings.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import weather_json as wj
-from tillcast.functions.numeric import rounded, rounded_mean
+from tillcast.functions.numeric import rounded_mean
 
 READING_COLUMNS = [
     "ingestion_id", "city_name", "raw_json", "extracted_temperature", "extracted_humidity",
@@ -29,27 +30,33 @@ def body_identity(body: Column) -> Column:
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Each landed document with its parsed form and first rejection reason."""
-    v = wj.parsed(F.col("body"))
-    return payloads.withColumn("_doc", v).withColumn("reason", wj.rejection_reason(F.col("_doc")))
+    """Each landed document with its parsed form (``_doc``), probe columns and
+    its first rejection reason (NULL when it can be staged).
+
+    The result carries observed metrics (documents, valid).  The ``observe``
+    node also stops later filters from being pushed below the parse, where
+    each CASE branch would parse the document again.
+    """
+    classified = wj.with_probes(payloads).withColumn("reason", wj.rejection_reason())
+    return classified.observe(f"weather_documents_{uuid.uuid4().hex[:8]}",
+                              F.count(F.lit(1)).alias("documents"),
+                              F.count_if(F.col("reason").isNull()).alias("valid"))
 
 
 def extract_weather_fields(payloads: DataFrame) -> DataFrame:
     """The six typed fields of every JSON-object document with usable humidity
     and pressure (absent, null, whole numbers or digit strings)."""
-    doc = wj.parsed(F.col("body"))
-    ok = (wj.is_object(F.col("_doc"))
-          & wj.whole_number_ok(wj.text_at(F.col("_doc"), "$.main.humidity"))
-          & wj.whole_number_ok(wj.text_at(F.col("_doc"), "$.main.pressure")))
+    probed = classify_payloads(payloads.select("payload_id", "body"))
+    ok = F.col("_is_object") & wj.whole_number_ok(F.col("_hum")) & wj.whole_number_ok(F.col("_pres"))
     fields = wj.reading_fields(F.col("_doc"))
-    return (payloads.select("payload_id", doc.alias("_doc")).where(ok)
-            .select("payload_id",
-                    fields["extracted_temperature"].alias("temperature"),
-                    fields["extracted_humidity"].alias("humidity"),
-                    fields["extracted_pressure"].alias("pressure"),
-                    fields["weather_main"].alias("weather_main"),
-                    fields["weather_description"].alias("weather_description"),
-                    fields["wind_speed"].alias("wind_speed")))
+    return probed.where(ok).select(
+        "payload_id",
+        fields["extracted_temperature"].alias("temperature"),
+        fields["extracted_humidity"].alias("humidity"),
+        fields["extracted_pressure"].alias("pressure"),
+        fields["weather_main"].alias("weather_main"),
+        fields["weather_description"].alias("weather_description"),
+        fields["wind_speed"].alias("wind_speed"))
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
@@ -58,29 +65,42 @@ def quarantine(payloads: DataFrame) -> DataFrame:
             .select("payload_id", "object_key", "reason"))
 
 
-def stage_readings(payloads: DataFrame, ingested_at: dt.datetime | str) -> DataFrame:
-    """Valid documents as staging rows, one per distinct body text.
-
-    Retried uploads of the same body collapse to one reading: the identity is
-    a hash of the text, so a rerun over overlapping input yields the same ids.
-    The distinct is an aggregate keyed by that hash, applied after cheap
-    filtering and before the JSON fields are typed.
-    """
-    classified = classify_payloads(payloads.select("body")).where(F.col("reason").isNull())
-    distinct_bodies = classified.select("body").dropDuplicates(["body"])
+def typed_documents(payloads: DataFrame) -> DataFrame:
+    """Every landed document with its rejection reason and typed reading
+    fields, from a single parse of each body."""
+    classified = classify_payloads(payloads)
     doc = F.col("_doc")
     fields = wj.reading_fields(doc)
-    out = distinct_bodies.withColumn("_doc", wj.parsed(F.col("body"))).select(
-        body_identity(F.col("body")).alias("ingestion_id"),
+    return classified.select(
+        *[c for c in ("payload_id", "object_key") if c in payloads.columns],
+        "body", "reason",
         wj.text_at(doc, "$.name").alias("city_name"),
-        F.col("body").alias("raw_json"),
         *[fields[k].alias(k) for k in ["extracted_temperature", "extracted_humidity",
                                        "extracted_pressure", "weather_main",
                                        "weather_description", "wind_speed"]],
-        wj.utc_from_iso(wj.text_at(doc, "$._metadata.extraction_timestamp")).alias("extraction_timestamp"),
+        F.col("_extracted_at").alias("extraction_timestamp"))
+
+
+def readings_from_typed(typed: DataFrame, ingested_at: dt.datetime | str) -> DataFrame:
+    """Staging rows from typed documents: valid ones, one per distinct body.
+
+    Retried uploads of the same body collapse to one reading; the identity is
+    a hash of the text, so a rerun over overlapping input yields the same ids.
+    """
+    valid = typed.where(F.col("reason").isNull()).dropDuplicates(["body"])
+    return valid.select(
+        body_identity(F.col("body")).alias("ingestion_id"),
+        "city_name",
+        F.col("body").alias("raw_json"),
+        "extracted_temperature", "extracted_humidity", "extracted_pressure", "weather_main",
+        "weather_description", "wind_speed", "extraction_timestamp",
         F.lit(str(ingested_at)).cast("timestamp_ntz").alias("ingested_at"),
     )
-    return out
+
+
+def stage_readings(payloads: DataFrame, ingested_at: dt.datetime | str) -> DataFrame:
+    """Valid documents as staging rows, one per distinct body text."""
+    return readings_from_typed(typed_documents(payloads.select("body")), ingested_at)
 
 
 def normalize_city(df: DataFrame, aliases: DataFrame, column: str = "city_name",
@@ -98,9 +118,8 @@ def normalize_city(df: DataFrame, aliases: DataFrame, column: str = "city_name",
 
 def city_names(payloads: DataFrame, aliases: DataFrame) -> DataFrame:
     """payload_id, raw name and canonical name of every JSON document with a text name."""
-    doc = wj.parsed(F.col("body"))
-    named = (payloads.select("payload_id", doc.alias("_doc"))
-             .where(F.coalesce(wj.json_type(F.col("_doc"), "$.name") == "STRING", F.lit(False)))
+    named = (classify_payloads(payloads.select("payload_id", "body"))
+             .where(F.col("_is_object") & F.col("_name_is_text"))
              .select("payload_id", wj.text_at(F.col("_doc"), "$.name").alias("raw_name")))
     return normalize_city(named, aliases, "raw_name", "city_name").select("payload_id", "raw_name", "city_name")
 

@@ -37,6 +37,7 @@ from tillcast.sources import reports as R
 from tillcast.sources import run_log
 from tillcast.sources import warehouse as WH
 from tillcast.sources import weather_files as WF
+from tillcast.session import cut_lineage, drop_scratch
 
 
 @dataclass(frozen=True)
@@ -146,17 +147,25 @@ def weather_ingestion_job(spark: SparkSession, payloads: DataFrame, wh: Warehous
 def stage_weather(spark: SparkSession, payloads: DataFrame, wh: Warehouse,
                   now: dt.datetime | str | None = None, archive: bool = True) -> DataFrame:
     """Stage valid documents (and archive them unless ``archive`` is false);
-    set invalid ones aside in the quarantine table with their reason."""
+    set invalid ones aside in the quarantine table with their reason.
+
+    Each body is parsed once: the typed documents are written to a scratch
+    table, from which staging, archive and quarantine are all derived.
+    """
     now = now or _now()
-    readings = W.stage_readings(payloads, now)
-    staged = WH.cut_lineage(readings.withColumn("reading_date", F.to_date("extraction_timestamp")))
+    typed = cut_lineage(W.typed_documents(payloads))
+    staged = cut_lineage(W.readings_from_typed(typed, now)
+                         .withColumn("reading_date", F.to_date("extraction_timestamp")))
     if archive:
         WF.write_archive(spark, staged, wh.archive)
     merge_into_partitions(spark, staged, wh.weather_raw, WEATHER_RAW, "reading_date", "ingestion_id")
-    rejected = W.quarantine(payloads).withColumn("set_aside_at", F.lit(str(now)).cast("timestamp_ntz"))
+    rejected = (typed.where(F.col("reason").isNotNull()).select("payload_id", "object_key", "reason")
+                .withColumn("set_aside_at", F.lit(str(now)).cast("timestamp_ntz")))
     if WH.exists(spark, wh.quarantine):
         rejected = rejected.join(spark.read.parquet(wh.quarantine).select("payload_id"), "payload_id", "left_anti")
     rejected.write.mode("append").parquet(wh.quarantine)
+    drop_scratch(spark, staged)
+    drop_scratch(spark, typed)
     return read_readings(spark, wh)
 
 
@@ -169,8 +178,9 @@ def purge_staged_readings(spark: SparkSession, wh: Warehouse, as_of, days: int =
     """
     if not WH.exists(spark, wh.weather_raw):
         return read_readings(spark, wh)
-    kept = WH.cut_lineage(W.purge_expired(spark.read.parquet(wh.weather_raw), as_of, days))
+    kept = cut_lineage(W.purge_expired(spark.read.parquet(wh.weather_raw), as_of, days))
     kept.repartition("reading_date").write.mode("overwrite").partitionBy("reading_date").parquet(wh.weather_raw)
+    drop_scratch(spark, kept)
     return read_readings(spark, wh)
 
 

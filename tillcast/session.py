@@ -52,10 +52,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder.
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used before a job overwrites a table that its own input reads, so the
+    write no longer depends on the files it replaces.  A written table
+    survives the loss of any executor, is columnar and compressed, and is
+    computed once (``DataFrame.checkpoint`` would compute the plan twice and
+    store serialized rows).  Pair with ``drop_scratch`` once the consuming
+    write has finished.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/tillcast-scratch/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def scratch_paths(df: DataFrame) -> list[str]:
+    """Scratch tables (made by ``cut_lineage``) that ``df`` reads."""
+    return [p for p in df.inputFiles() if "/tillcast-scratch/" in p]
 
-    Used before a job overwrites a table that its own input reads, and to keep
-    long iterative plans short; survives the loss of any executor.
+
+def drop_scratch(spark: SparkSession, df: DataFrame) -> None:
+    """Delete the scratch table behind a ``cut_lineage`` result.
+
+    Only folders this library made under ``tillcast-scratch`` are removed.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    roots = {p.split("/tillcast-scratch/")[0] + "/tillcast-scratch/" + p.split("/tillcast-scratch/")[1].split("/")[0]
+             for p in scratch_paths(df)}
+    if not roots:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for root in roots:
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(conf).delete(path, True)

@@ -15,18 +15,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, drop_scratch
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
+    """True when ``path`` exists and holds at least one data file.
+
+    Asks the file system directly (no listing of partitions, no footers).
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
         return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,8 +67,14 @@ def append_partitioned(df: DataFrame, path: str, partition_by: str | list[str])
 
 
 def rewrite_partitions_safely(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
-    """Replace partitions with rows computed from the same table."""
-    replace_partitions(cut_lineage(df), path, partition_by)
+    """Replace partitions with rows computed from the same table.
+
+    The new rows are first written to a scratch table, so the overwrite
+    reads nothing it is about to delete; the scratch table is dropped after.
+    """
+    staged = cut_lineage(df)
+    replace_partitions(staged, path, partition_by)
+    drop_scratch(df.sparkSession, staged)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
