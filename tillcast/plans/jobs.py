@@ -351,3 +351,32 @@ def export_all_daily_reports(spark: SparkSession, mart: DataFrame, wh: Warehouse
 def days_between(start, end) -> Iterable[dt.date]:
     s, e = _as_dates(start)[0], _as_dates(end)[0]
     return [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
+
+
+def sales_staging_load_job(spark: SparkSession, csv_path: str, staging: str, now, batch_id: str
+                           ) -> tuple[DataFrame, DataFrame]:
+    """Load exported sales CSV files into the staging table.
+
+    Files are read with the declared schema; lines that do not parse are set
+    aside under ``<staging>_rejected`` with their file.  Parsed lines get the
+    import columns and are appended partitioned by sale date.  Returns
+    (staging table, rejected lines).
+    """
+    from tillcast.sources import sales_csv as CSV
+
+    parsed, rejected = CSV.read_sales_csv(spark, csv_path)
+    staged = CSV.to_staging(parsed, now, batch_id).withColumn("sale_date", F.to_date("transaction_date"))
+    WH.append_partitioned(staged, staging, "sale_date")
+    rejected.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(staging + "_rejected")
+    from tillcast.schemas import STAGING_SALES
+    return (WH.read_or_empty(spark, staging, STAGING_SALES),
+            spark.read.parquet(staging + "_rejected"))
+
+
+def load_ods_batches(spark: SparkSession, batches: Sequence[DataFrame], wh: Warehouse) -> DataFrame:
+    """Load cleaned batches in order; each replaces exactly the sale days it
+    holds (an empty batch changes nothing).  Returns the ODS table."""
+    for batch in batches:
+        WH.replace_partitions(batch.withColumn("sale_date", F.to_date("transaction_date")), wh.ods_sales,
+                              "sale_date")
+    return read_ods_sales(spark, wh)

@@ -117,3 +117,27 @@ TABLE_SCHEMAS = {
     "staging_sales": STAGING_SALES,
     "run_log": RUN_LOG,
 }
+
+
+def conform(df, table: str, now):
+    """Cast ``df`` to a table's schema, in its column order.
+
+    Columns the input lacks get the table's default (load time ``now``,
+    ``is_active`` true, precipitation 0) or NULL; explicit NULLs in the input
+    are kept.
+    """
+    from pyspark.sql import functions as F
+
+    schema = TABLE_SCHEMAS[table]
+    defaults = DEFAULTS.get(table, {})
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name in defaults:
+            v = defaults[f.name]
+            lit = F.lit(str(now)) if v == "now" else F.lit(v)
+            cols.append(lit.cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.schemas import SALES_EXPORT, STAGING_SALES
 
@@ -26,7 +27,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     Lines that do not fit the schema are kept aside whole in
     ``_corrupt_record`` (PERMISSIVE mode) instead of failing the load.
     """
-    schema = SALES_EXPORT.add(CORRUPT, "string")
+    schema = T.StructType(SALES_EXPORT.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     df = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("columnNameOfCorruptRecord", CORRUPT)
