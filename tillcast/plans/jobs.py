@@ -23,6 +23,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +89,18 @@ class Warehouse:
         return self.path("audit/backfill_progress")
 
 
+def observed_rows(obs: Observation) -> int:
+    """Row count recorded by ``obs`` during a write.
+
+    When the input turns out empty, adaptive execution replaces the plan by
+    an empty relation and the observation records nothing: that is 0 rows.
+    """
+    try:
+        return int(obs.get.get("n") or 0)
+    except Py4JJavaError:
+        return 0
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -248,7 +261,7 @@ def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFram
         .withColumn("sale_date", F.to_date("transaction_date"))
     ods_obs = Observation("ods_rows")
     WH.replace_partitions(cleaned.observe(ods_obs, F.count(F.lit(1)).alias("n")), wh.ods_sales, "sale_date")
-    run.ods_rows = int(ods_obs.get["n"] or 0)
+    run.ods_rows = observed_rows(ods_obs)
     written = read_ods_sales(spark, wh).where(_days_filter(days))
     verdicts = Q.run_checks(written, now)
     results = Q.check_results_rows(verdicts, "ods_sales", days[0], now, batch_id)
@@ -264,7 +277,7 @@ def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFram
     mart_obs = Observation("mart_rows")
     WH.rewrite_partitions_safely(merged.observe(mart_obs, F.count(F.lit(1)).alias("n")), wh.mart,
                                  "report_date")
-    run.mart_rows = int(mart_obs.get["n"] or 0)
+    run.mart_rows = observed_rows(mart_obs)
     _log(spark, wh, "sales_transform", "transform", days[0], "SUCCESS", run.ods_rows)
     return run
 
@@ -324,7 +337,7 @@ def daily_report_job(spark: SparkSession, mart: DataFrame, day, wh: Warehouse) -
     report = A.daily_report(mart, d)
     obs = Observation("report_rows")
     R.export_reports(report.observe(obs, F.count(F.lit(1)).alias("n")), wh.reports)
-    n = int(obs.get["n"] or 0)
+    n = observed_rows(obs)
     if n == 0:
         return ReportStatus("no_data", None, 0, d)
     return ReportStatus("success", f"{wh.reports}/year={d:%Y}/month={d:%m}/day={d:%d}", n, d)
