@@ -140,8 +140,9 @@ def category_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
     return (clean.select("store_id", "product_id", "total_amount",
                          F.to_date("transaction_date").alias("report_date"))
             .join(products.select("product_id", "category"), "product_id", "inner")
-            .groupBy("store_id", "report_date", "category")
-            .agg(F.sum("total_amount").cast("decimal(22,2)").alias("category_sales")))
+            .groupBy("report_date", "store_id", "category")
+            .agg(F.sum("total_amount").cast("decimal(22,2)").alias("category_sales"))
+            .select("store_id", "report_date", "category", "category_sales"))
 
 
 def top_category(cat_sales: DataFrame) -> DataFrame:
@@ -154,7 +155,9 @@ def top_category(cat_sales: DataFrame) -> DataFrame:
     best = F.min(F.struct(F.col("category_sales").isNull().alias("no_sales"),
                           (-F.col("category_sales")).alias("neg_sales"),
                           F.col("category").alias("category")))
-    return (cat_sales.groupBy("store_id", "report_date").agg(best.alias("best"))
+    # Grouped as (report_date, store_id), the key order of the daily
+    # measures, so the mart joins the two without another shuffle.
+    return (cat_sales.groupBy("report_date", "store_id").agg(best.alias("best"))
             .select("store_id", "report_date", F.col("best.category").alias("top_category")))
 
 

@@ -107,7 +107,8 @@ def _now() -> dt.datetime:
 
 def _log(spark: SparkSession, wh: Warehouse, dag: str, task: str, day, status: str,
          rows: int | None = None, error: str | None = None) -> None:
-    run_log.append_events(spark, run_log.job_event(spark, dag, task, day, status, rows, error), wh.run_log)
+    """Append one event of this job's own run (valid by construction)."""
+    run_log.append_job_event(spark, run_log.job_event(spark, dag, task, day, status, rows, error), wh.run_log)
 
 
 # ---------------------------------------------------------------- tables
@@ -138,13 +139,18 @@ def seed_table(df: DataFrame, path: str, partition_by: str, schema) -> None:
 
 def merge_into_partitions(spark: SparkSession, new: DataFrame, path: str, schema, partition_by: str,
                           key: str) -> None:
-    """Add rows whose ``key`` is not yet stored; touched partitions are rebuilt
-    as stored rows plus new rows, one per key, and replaced."""
+    """Append rows whose ``key`` is not yet stored in the partitions they belong to.
+
+    An anti join against the touched partitions (pruned through the semi
+    join on the partition column) makes the append idempotent: a rerun adds
+    nothing, and a rerun after a partly committed append adds the rest.
+    """
+    new = new.dropDuplicates([key])
     if WH.exists(spark, path):
         touched = new.select(partition_by).distinct()
-        old = spark.read.parquet(path).join(touched, partition_by, "left_semi")
-        new = old.unionByName(new.join(old.select(key), key, "left_anti"))
-    WH.rewrite_partitions_safely(new.dropDuplicates([key]), path, partition_by)
+        old = spark.read.parquet(path).join(touched, partition_by, "left_semi").select(key, partition_by)
+        new = new.join(old, [key, partition_by], "left_anti")
+    WH.append_partitioned(new, path, partition_by)
 
 
 def weather_ingestion_job(spark: SparkSession, payloads: DataFrame, wh: Warehouse,

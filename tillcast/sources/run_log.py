@@ -55,6 +55,13 @@ def append_events(spark: SparkSession, events: DataFrame, root: str) -> None:
     rej.dropDuplicates(["event_id"]).write.mode("append").parquet(rej_path)
 
 
+def append_job_event(spark: SparkSession, event: DataFrame, root: str) -> None:
+    """Append an event produced by a running job (one small write)."""
+    (event.withColumn("event_id", content_id(["log_id"] + EVENT_CONTENT))
+     .withColumn("log_date", F.to_date("log_timestamp"))
+     .coalesce(1).write.mode("append").partitionBy("log_date").parquet(f"{root}/events"))
+
+
 def read_events(spark: SparkSession, root: str) -> DataFrame:
     if not exists(spark, f"{root}/events"):
         return spark.createDataFrame([], RUN_LOG)
