@@ -127,3 +127,26 @@ def test_stream_daily_weather_equals_batch_for_closed_days(spark, small):
     batch = W.daily_weather(readings, small["city_aliases"])
     last = batch.agg(F.max("date")).first()[0]
     assert not diff(rows_of(streamed), rows_of(batch.where(F.col("date") < last)))
+
+
+def test_archive_lines_are_the_documents_once_per_hour_folder(spark, small):
+    import json
+    from tillcast.sources import weather_files as WF
+    root = tempfile.mkdtemp(prefix="tillcast-archive-") + "/archive"
+    staged = W.stage_readings(small["weather_payloads"], NOW)
+    WF.write_archive(spark, staged, root)
+    WF.write_archive(spark, staged, root)
+    back = WF.read_archive(spark, root).collect()
+    assert len(back) == staged.count()
+    by_time = {}
+    for r in staged.collect():
+        by_time.setdefault(json.loads(r.raw_json)["_metadata"]["extraction_timestamp"], []).append(r)
+    for r in back:
+        assert "\n" not in r.document
+        doc = json.loads(r.document)
+        matches = [s for s in by_time[doc["_metadata"]["extraction_timestamp"]] if json.loads(s.raw_json) == doc]
+        assert len(matches) == 1
+        src = matches[0]
+        ts = src.extraction_timestamp
+        assert (r.year, r.month, r.day, r.hour) == (f"{ts:%Y}", f"{ts:%m}", f"{ts:%d}", f"{ts:%H}")
+        assert r.city == src.city_name
