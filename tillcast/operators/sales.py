@@ -136,12 +136,19 @@ def approx_daily_store_sales(clean: DataFrame, stores: DataFrame, rsd: float = 0
 
 
 def category_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue per store, sale day and category, for lines of known products."""
-    return (clean.select("store_id", "product_id", "total_amount",
-                         F.to_date("transaction_date").alias("report_date"))
-            .join(products.select("product_id", "category"), "product_id", "inner")
+    """Revenue per store, sale day and category, for lines of known products.
+
+    Lines are first summed per (day, store, product) -- partial aggregation
+    runs before the shuffle, so a best-selling product becomes one row per
+    store-day -- and only those sums meet the product table.  Sums of
+    non-null amounts add up exactly, and a product with no amount stays NULL.
+    """
+    per_product = (clean.where(F.col("product_id").isNotNull())
+                   .groupBy(F.to_date("transaction_date").alias("report_date"), "store_id", "product_id")
+                   .agg(F.sum("total_amount").alias("product_sales")))
+    return (per_product.join(products.select("product_id", "category"), "product_id", "inner")
             .groupBy("report_date", "store_id", "category")
-            .agg(F.sum("total_amount").cast("decimal(22,2)").alias("category_sales"))
+            .agg(F.sum("product_sales").cast("decimal(22,2)").alias("category_sales"))
             .select("store_id", "report_date", "category", "category_sales"))
 
 

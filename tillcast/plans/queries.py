@@ -425,3 +425,15 @@ def jdbc_table_exchange(spark, folder):
     return back.select(*[F.col(f.name.upper()).cast(f.dataType).alias(f.name)
                          if f.name.upper() in back.columns else F.col(f.name).cast(f.dataType)
                          for f in SALES_EXPORT.fields])
+
+
+# ---------------------------------------------------------------- calendar
+
+def sale_calendar(spark, folder):
+    from tillcast.operators import calendar as C
+    return C.sale_calendar(_t(spark, folder, "receipt_lines"), AS_OF)
+
+
+def archive_paths(spark, folder):
+    from tillcast.operators import calendar as C
+    return C.archive_paths(_t(spark, folder, "weather_payloads"))
