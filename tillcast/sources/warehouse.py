@@ -45,6 +45,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks used to write a partitioned table.
+
+    An explicit count keeps adaptive execution from coalescing the
+    clustering shuffle into one task when the rows are few but the partition
+    folders many (one task would then create every folder in turn).
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
                        max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` replacing only the partitions it contains.
@@ -53,7 +63,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
     few tasks (few files), however many input partitions there are.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(*[F.col(c) for c in cols])
+    (df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
@@ -63,7 +73,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
 
 def append_partitioned(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    df.repartition(*[F.col(c) for c in cols]).write.mode("append").partitionBy(*cols).parquet(path)
+    (df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
+     .write.mode("append").partitionBy(*cols).parquet(path))
 
 
 def rewrite_partitions_safely(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
