@@ -268,3 +268,13 @@ def test_slow_runs_open_run_measured_to_now(spark):
         "dag_id string, execution_date timestamp_ntz, status string, log_timestamp timestamp_ntz")
     out = MON.slow_runs(log, dt.datetime(2024, 4, 30, 23, 0)).collect()
     assert [(r.dag_id, r.duration_seconds, r.is_open) for r in out] == [("j", 7200, True)]
+
+
+def test_strict_constraint_load_writes_nothing(spark, tmp_path):
+    lines = staged(spark, [("T", None, 1, 1, D("1.00"), T0), ("U", 1, 1, 1, D("1.00"), T0)])
+    cols = STAGING_SALES.fieldNames()[:6]
+    with pytest.raises(Q.ConstraintViolations):
+        Q.load_with_constraints(lines.select(*cols), str(tmp_path / "ok"), str(tmp_path / "bad"), strict=True)
+    assert not (tmp_path / "ok").exists()
+    assert Q.load_with_constraints(lines.select(*cols), str(tmp_path / "ok"), str(tmp_path / "bad")) == 1
+    assert spark.read.parquet(str(tmp_path / "ok")).count() == 1

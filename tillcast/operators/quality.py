@@ -7,7 +7,7 @@ the handful of verdict rows ever reach the driver.
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import count_where
 from tillcast.operators.sales import raw_amount, sale_day_filter
 
+log = logging.getLogger(__name__)
+
 
 class ChecksFailed(RuntimeError):
     """Raised after the check results were reported/stored."""
@@ -104,6 +106,26 @@ def with_violations(df: DataFrame, rules: Sequence[tuple[str, Column]] | None =
     return df.withColumn("violations", F.filter(F.array(*names), lambda x: x.isNotNull()))
 
 
+class ConstraintViolations(ValueError):
+    """Rows broke table constraints while loading in strict mode."""
+
+
+def load_with_constraints(df: DataFrame, accepted_path: str, rejected_path: str, strict: bool = False,
+                          rules: Sequence[tuple[str, Column]] | None = None) -> int:
+    """Write rows that meet the constraints and quarantine the rest.
+
+    In strict mode nothing is written when any row breaks a rule; the run
+    fails with the number of offending rows.  Returns the number of rejects.
+    """
+    tagged = with_violations(df, rules)
+    rejects = tagged.where(F.size("violations") > 0).count()
+    if strict and rejects:
+        raise ConstraintViolations(f"{rejects} rows break table constraints")
+    tagged.where(F.size("violations") == 0).drop("violations").write.mode("append").parquet(accepted_path)
+    tagged.where(F.size("violations") > 0).write.mode("append").parquet(rejected_path)
+    return rejects
+
+
 def enforce_constraints(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None
                         ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (accepted, rejected-with-violations)."""
@@ -196,7 +218,11 @@ def assert_metrics(spark: SparkSession, source: DataFrame, metrics: Sequence[Met
     out = (spec.join(actuals, "check_id", "left")
            .select("check_id", "actual", "expected", "operator", "tolerance", verdict.alias("passed")))
     if fail_on_error:
-        failed = [r.check_id for r in out.where(~F.col("passed")).select("check_id").collect()]
+        verdicts = out.collect()
+        for r in verdicts:
+            log.info("check %s: actual=%s expected=%s operator=%s passed=%s", r.check_id, r.actual,
+                     r.expected, r.operator, r.passed)
+        failed = [r.check_id for r in verdicts if not r.passed]
         if failed:
             raise ChecksFailed(failed)
     return out

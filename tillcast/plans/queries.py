@@ -304,9 +304,7 @@ def enforce_constraints(spark, folder):
     """Split staged lines; accepted rows go to the target, rejects to quarantine."""
     wh = _warehouse(spark, "enforce_constraints")
     lines = _t(spark, folder, "receipt_lines").select(*SALES_EXPORT.fieldNames())
-    accepted, rejected = Q.enforce_constraints(lines)
-    accepted.write.mode("overwrite").parquet(wh.path("accepted"))
-    rejected.write.mode("overwrite").parquet(wh.path("quarantine"))
+    Q.load_with_constraints(lines, wh.path("accepted"), wh.path("quarantine"))
     return spark.read.parquet(wh.path("quarantine"))
 
 

@@ -16,14 +16,17 @@ _fallback_root: str | None = None
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs keep tables and checkpoints.
 
-    On a cluster this is ``spark.checkpoint.dir``.  Only when the session has
-    none (a laptop or a unit test) is a private folder made and registered as
-    the checkpoint folder, so that ``DataFrame.checkpoint`` works too.
+    On a cluster this is ``spark.checkpoint.dir``, which must be set: a folder
+    on one machine is not visible to the executors.  Only a local-mode session
+    without the setting (a laptop or a unit test) gets a private folder, also
+    registered as the checkpoint folder.
     """
     global _fallback_root
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if _fallback_root is None:
         _fallback_root = tempfile.mkdtemp(prefix="tillcast-")
         log.warning("spark.checkpoint.dir is unset; using %s", _fallback_root)
