@@ -278,3 +278,45 @@ def test_strict_constraint_load_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "ok").exists()
     assert Q.load_with_constraints(lines.select(*cols), str(tmp_path / "ok"), str(tmp_path / "bad")) == 1
     assert spark.read.parquet(str(tmp_path / "ok")).count() == 1
+
+
+NOW_F = dt.datetime(2024, 4, 30, 12, 0, 0)
+
+
+def dirty_sales(spark):
+    """The dirty fixture: a NULL store, a negative price, a NULL receipt id
+    and a line with an absurd quantity and price, around a fixed clock."""
+    day = dt.timedelta(days=1)
+    rows = [("TRX001", 1, 101, 2, D("45.00"), NOW_F - day),
+            ("TRX002", None, 102, -1, D("89.00"), NOW_F + day),
+            (None, 3, 103, 3, D("-120.00"), NOW_F),
+            ("TRX004", 4, 104, 10000, D("100000.00"), NOW_F - 365 * day)]
+    return staged(spark, rows)
+
+
+def test_dirty_fixture_counts_per_check(spark):
+    clean = S.clean_sales(dirty_sales(spark), "s", "b", NOW_F)
+    totals = sorted(r.total_amount for r in clean.collect())
+    assert totals == [D("0.00"), D("0.00"), D("90.00"), D("1000000000.00")]
+    stores = spark.createDataFrame([(1,), (2,), (3,)], "store_id int")
+    products = spark.createDataFrame([(p,) for p in (101, 102, 103, 104)], "product_id int")
+    checks = {r.check_name: r.actual for r in Q.run_checks(clean, NOW_F, 0).collect()}
+    assert checks == {"negative_amounts": 0, "null_store_ids": 1, "future_transactions": 1}
+    orphans = Q.find_orphans(dirty_sales(spark), stores, products).groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in orphans} == {"store": 2}
+    big = clean.agg(F.count_if(F.col("quantity") > 1000).alias("q"), F.count_if(F.col("total_amount") > 50000).alias("a")).first()
+    assert (big.q, big.a) == (1, 1)
+
+
+def test_store_totals_fixture(spark):
+    df = spark.createDataFrame([(1, D("100"), "T1"), (1, D("200"), "T2"), (2, D("150"), "T3"), (2, D("50"), "T4"),
+                                (1, D("300"), "T5")], "store_id int, total_amount decimal(12,2), transaction_id string")
+    r = {x.store_id: x for x in S.store_totals(df).collect()}[1]
+    assert (r.total, r.mean_amount, r.line_count, r.receipts) == (D("600.00"), D("200.00"), 3, 3)
+
+
+def test_audit_columns_added_to_every_row(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "value int")
+    out = S.add_audit_columns(df, "src", "batch_1", NOW_F).collect()
+    assert len(out) == 3 and all(r.etl_source == "src" and r.etl_batch_id == "batch_1" and r.etl_created_at == NOW_F
+                                 for r in out)

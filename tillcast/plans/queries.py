@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import analytics as A
 from tillcast.operators import dimensions as D
-from tillcast.operators import identity as I
+from tillcast.operators import identity as ID
 from tillcast.operators import mart as M
 from tillcast.operators import monitoring as MON
 from tillcast.operators import quality as Q
@@ -116,7 +116,7 @@ def weather_reading_quarantine(spark, folder):
 
 
 def daily_weather(spark, folder):
-    return _daily_weather(spark, folder).drop()
+    return _daily_weather(spark, folder)
 
 
 def dominant_weather(spark, folder):
@@ -134,7 +134,7 @@ def with_row_id(spark, folder):
         W.body_identity(F.col("body")).alias("row_id"))
     events = _t(spark, folder, "task_events").select(
         F.lit("event").alias("source"), F.col("log_id").cast("string").alias("ref"),
-        I.content_id(I.EVENT_CONTENT).alias("row_id"))
+        ID.content_id(ID.EVENT_CONTENT).alias("row_id"))
     return weather.unionByName(events)
 
 
