@@ -150,3 +150,28 @@ def test_archive_lines_are_the_documents_once_per_hour_folder(spark, small):
         ts = src.extraction_timestamp
         assert (r.year, r.month, r.day, r.hour) == (f"{ts:%Y}", f"{ts:%m}", f"{ts:%d}", f"{ts:%H}")
         assert r.city == src.city_name
+
+
+def test_weather_chain_from_landed_files(spark, small):
+    base = tempfile.mkdtemp(prefix="tillcast-landing-")
+    made_up = [  # made-up landed documents, one pretty-printed and one broken
+        ("weather/year=2024/month=04/day=29/hour=10/a.json",
+         '{"name": "velmora", "main": {"temp": 10.5, "humidity": 60, "pressure": 1000},\n'
+         ' "weather": [{"main": "Rain", "description": "rain"}],\n'
+         ' "_metadata": {"extraction_timestamp": "2024-04-29T10:00:00Z"}}'),
+        ("weather/year=2024/month=04/day=29/hour=11/b.json", '{"name": "Velmora", "main": {"temp": 11.5'),
+    ]
+    for key, body in made_up:
+        path = os.path.join(base, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(body)
+    wh = fresh_warehouse()
+    aliases = spark.createDataFrame([("velmora", "Velmora")], "alias string, city_name string")
+    daily = J.weather_job(spark, base, wh, aliases, "2024-04-30", NOW).collect()
+    assert [(r.city_name, r.date, r.avg_temperature, r.dominant_weather, r.measurements_count) for r in daily] == \
+        [("Velmora", dt.date(2024, 4, 29), D("10.50"), "Rain", 1)]
+    reasons = {r.reason for r in spark.read.parquet(wh.quarantine).collect()}
+    assert reasons == {"invalid_json"}
+    again = J.weather_job(spark, base, wh, aliases, "2024-04-30", NOW).collect()
+    assert len(again) == 1 and J.read_readings(spark, wh).count() == 1

@@ -399,3 +399,14 @@ def load_ods_batches(spark: SparkSession, batches: Sequence[DataFrame], wh: Ware
         WH.replace_partitions(batch.withColumn("sale_date", F.to_date("transaction_date")), wh.ods_sales,
                               "sale_date")
     return read_ods_sales(spark, wh)
+
+
+def weather_job(spark: SparkSession, landing: str, wh: Warehouse, aliases: DataFrame, as_of,
+                now: dt.datetime | str | None = None, days: int = 30) -> DataFrame:
+    """Whole weather chain for one run: read the landed files, archive and
+    stage them, roll staged readings up into the daily table (keeping its
+    precipitation), and purge readings past retention.  Returns the daily
+    weather table.  Every step is idempotent, so the chain can be rerun."""
+    payloads = WF.read_landed(spark, landing).withColumn("payload_id", F.col("object_key"))
+    stage_weather(spark, payloads, wh, now, archive=True)
+    return weather_daily_rollup_job(spark, wh, aliases, as_of, now, days)
