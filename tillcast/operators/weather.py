@@ -81,13 +81,18 @@ def typed_documents(payloads: DataFrame) -> DataFrame:
         F.col("_extracted_at").alias("extraction_timestamp"))
 
 
-def readings_from_typed(typed: DataFrame, ingested_at: dt.datetime | str) -> DataFrame:
+def readings_from_typed(typed: DataFrame, ingested_at: dt.datetime | str, bodies_distinct: bool = False
+                        ) -> DataFrame:
     """Staging rows from typed documents: valid ones, one per distinct body.
 
     Retried uploads of the same body collapse to one reading; the identity is
     a hash of the text, so a rerun over overlapping input yields the same ids.
+    ``bodies_distinct`` skips the deduplication when the input has one row
+    per body already.
     """
-    valid = typed.where(F.col("reason").isNull()).dropDuplicates(["body"])
+    valid = typed.where(F.col("reason").isNull())
+    if not bodies_distinct:
+        valid = valid.dropDuplicates(["body"])
     return valid.select(
         body_identity(F.col("body")).alias("ingestion_id"),
         "city_name",
@@ -99,8 +104,13 @@ def readings_from_typed(typed: DataFrame, ingested_at: dt.datetime | str) -> Dat
 
 
 def stage_readings(payloads: DataFrame, ingested_at: dt.datetime | str) -> DataFrame:
-    """Valid documents as staging rows, one per distinct body text."""
-    return readings_from_typed(typed_documents(payloads.select("body")), ingested_at)
+    """Valid documents as staging rows, one per distinct body text.
+
+    Bodies are made distinct first (a hash aggregate on the text alone), so
+    retried copies are never parsed.
+    """
+    bodies = payloads.select("body").distinct()
+    return readings_from_typed(typed_documents(bodies), ingested_at, bodies_distinct=True)
 
 
 def normalize_city(df: DataFrame, aliases: DataFrame, column: str = "city_name",
