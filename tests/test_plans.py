@@ -53,3 +53,15 @@ def test_approximate_counts_within_bound(spark, data_dir):
     assert stats.same == stats.n
     assert stats.receipts_ok >= 0.95 * stats.n and stats.products_ok >= 0.95 * stats.n
     assert stats.below_one == 0
+
+
+def test_touched_partitions_only_are_read(spark, tmp_path):
+    from tillcast.sources.warehouse import only_touched
+    rows = [(i, f"2024-01-{1 + i % 28:02d}") for i in range(280)]
+    spark.createDataFrame(rows, "v int, d string").write.partitionBy("d").parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    new = spark.createDataFrame([(1, "2024-01-02"), (2, "2024-01-03")], "v int, d string")
+    old = only_touched(table, new, ["d"])
+    assert old.count() == 20
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2024-01-02" in plan

@@ -141,14 +141,13 @@ def merge_into_partitions(spark: SparkSession, new: DataFrame, path: str, schema
                           key: str) -> None:
     """Append rows whose ``key`` is not yet stored in the partitions they belong to.
 
-    An anti join against the touched partitions (pruned through the semi
-    join on the partition column) makes the append idempotent: a rerun adds
+    An anti join against the touched partitions only makes the append
+    idempotent: a rerun adds
     nothing, and a rerun after a partly committed append adds the rest.
     """
     new = new.dropDuplicates([key])
     if WH.exists(spark, path):
-        touched = new.select(partition_by).distinct()
-        old = spark.read.parquet(path).join(touched, partition_by, "left_semi").select(key, partition_by)
+        old = WH.only_touched(spark.read.parquet(path), new, [partition_by]).select(key, partition_by)
         new = new.join(old, [key, partition_by], "left_anti")
     WH.append_partitioned(new, path, partition_by)
 

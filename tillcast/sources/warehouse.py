@@ -88,15 +88,35 @@ def rewrite_partitions_safely(df: DataFrame, path: str, partition_by: str | list
     drop_scratch(df.sparkSession, staged)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
-                    values: DataFrame) -> DataFrame:
-    """Rows of the table whose ``column`` is among ``values`` (one column of the same name).
+MAX_LISTED_PARTITIONS = 20_000
+
+
+def only_touched(table: DataFrame, new: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of a partitioned ``table`` in the partitions that ``new`` touches.
 
-    A semi join on the partition column lets Spark prune partitions at run
-    time (dynamic partition pruning) when the value set is small.
+    The distinct partition values of the batch (a few per hourly or daily
+    run) are collected and turned into a filter on the partition columns
+    alone, which Spark applies while listing files: untouched partitions are
+    never read, however large the table grows.  A batch touching more than
+    ``MAX_LISTED_PARTITIONS`` partitions falls back to a semi join.
     """
+    values = new.select(*cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return table.join(new.select(*cols).distinct(), cols, "left_semi")
+    if not values:
+        return table.limit(0)
+    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
+    wanted = ["\u0001".join("" if v is None else str(v) for v in row) for row in values]
+    return table.where(key.isin(wanted))
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
+                    values: DataFrame) -> DataFrame:
+    """Rows of the table whose ``column`` is among the values in ``values``."""
     table = read_or_empty(spark, path, schema)
-    return table.join(values.select(column).distinct(), column, "left_semi")
+    if not exists(spark, path):
+        return table
+    return only_touched(table, values, [column])
 
 
 # ---------------------------------------------------------------- versioned tables
