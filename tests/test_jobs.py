@@ -175,3 +175,24 @@ def test_weather_chain_from_landed_files(spark, small):
     assert reasons == {"invalid_json"}
     again = J.weather_job(spark, base, wh, aliases, "2024-04-30", NOW).collect()
     assert len(again) == 1 and J.read_readings(spark, wh).count() == 1
+
+
+def test_weather_backfill_rewrites_only_matching_dates(spark, small):
+    wh = fresh_warehouse()
+    J.seed_table(small["mart_snapshot"], wh.mart, "report_date", MART)
+    weather = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "Velmora", D("1.00"), D("0.00"), D("2.00"), 50, D("0.00"), "Snow")],
+        "date date, city_name string, avg_temperature decimal(5,2), min_temperature decimal(5,2), "
+        "max_temperature decimal(5,2), avg_humidity int, total_precipitation decimal(6,2), dominant_weather string")
+    before = {(r.report_date, r.store_id): r for r in J.read_mart(spark, wh).collect()}
+    days = J.backfill_weather_job(spark, wh, weather, NOW)
+    assert days == [dt.date(2024, 1, 1)]
+    after = {(r.report_date, r.store_id): r for r in J.read_mart(spark, wh).collect()}
+    assert after.keys() == before.keys()
+    for k, r in after.items():
+        if k[0] == dt.date(2024, 1, 1) and r.city_name == "Velmora":
+            assert (r.weather_condition, r.avg_temperature_c, r.etl_updated_at) == ("Snow", D("1.00"), NOW)
+        else:
+            assert r == before[k]
+    J.backfill_weather_job(spark, wh, weather, NOW)
+    assert {(r.report_date, r.store_id): r for r in J.read_mart(spark, wh).collect()} == after

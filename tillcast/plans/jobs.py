@@ -409,3 +409,24 @@ def weather_job(spark: SparkSession, landing: str, wh: Warehouse, aliases: DataF
     payloads = WF.read_landed(spark, landing).withColumn("payload_id", F.col("object_key"))
     stage_weather(spark, payloads, wh, now, archive=True)
     return weather_daily_rollup_job(spark, wh, aliases, as_of, now, days)
+
+
+def backfill_weather_job(spark: SparkSession, wh: Warehouse, weather_daily: DataFrame, now) -> list[dt.date]:
+    """Fill late or renamed weather into existing mart rows, inserting nothing.
+
+    Only report dates with at least one mart row whose city has a weather
+    row that day are read and rewritten; other dates are not touched.
+    Returns the dates rewritten.  Rerunning gives the same rows.
+    """
+    if not WH.exists(spark, wh.mart):
+        return []
+    mart = read_mart(spark, wh)
+    keys = weather_daily.select(F.col("date").alias("report_date"), "city_name").distinct()
+    hit_dates = mart.select("report_date", "city_name").join(keys, ["report_date", "city_name"], "left_semi") \
+        .select("report_date").distinct()
+    days = sorted(r.report_date for r in hit_dates.collect())
+    if not days:
+        return []
+    touched = WH.only_touched(mart, hit_dates, ["report_date"])
+    WH.rewrite_partitions_safely(M.backfill_weather(touched, weather_daily, now), wh.mart, "report_date")
+    return days

@@ -205,8 +205,11 @@ def refresh_sales_totals(spark, folder):
 
 
 def backfill_weather(spark, folder):
-    mart = _t(spark, folder, "mart_snapshot")
-    out = M.backfill_weather(mart, _daily_weather(spark, folder), NIGHTLY_RUN_AT)
+    """Seed a mart from the snapshot, fill in weather, read the mart back."""
+    wh = _warehouse(spark, "backfill_weather")
+    J.seed_table(_t(spark, folder, "mart_snapshot"), wh.mart, "report_date", MART)
+    J.backfill_weather_job(spark, wh, _daily_weather(spark, folder), NIGHTLY_RUN_AT)
+    out = J.read_mart(spark, wh)
     return out.select("report_date", "store_id", "city_name", "total_sales", *M.WEATHER_COLUMNS,
                       "etl_updated_at")
 
