@@ -196,3 +196,43 @@ def test_weather_backfill_rewrites_only_matching_dates(spark, small):
             assert r == before[k]
     J.backfill_weather_job(spark, wh, weather, NOW)
     assert {(r.report_date, r.store_id): r for r in J.read_mart(spark, wh).collect()} == after
+
+
+def test_run_log_replay_adds_nothing(spark, data_dir):
+    from tillcast.sources import run_log
+    events = read_table(spark, os.path.join(data_dir, "sf0.001"), "task_events")
+    root = tempfile.mkdtemp(prefix="tillcast-log-")
+    run_log.append_events(spark, events, root)
+    first = run_log.read_events(spark, root).count()
+    run_log.append_events(spark, events, root)
+    assert run_log.read_events(spark, root).count() == first
+    rejected = spark.read.parquet(root + "/rejected")
+    assert rejected.count() == events.count() - first
+    assert rejected.where(F.size("violations") == 0).count() == 0
+
+
+def test_unparsable_csv_lines_are_set_aside(spark):
+    base = tempfile.mkdtemp(prefix="tillcast-csv-")
+    os.makedirs(base + "/in")
+    with open(base + "/in/part.csv", "w", encoding="utf-8") as fh:  # made-up export with one broken line
+        fh.write("transaction_id,store_id,product_id,quantity,unit_price,transaction_date\n"
+                 "T1,1,10,2,3.50,2024-04-15 10:00:00\n"
+                 "T2,not-a-number,10,2,3.50,2024-04-15 11:00:00\n"
+                 ",2,11,,1.25,2024-04-16 09:30:00\n")
+    staged, rejected = J.sales_staging_load_job(spark, base + "/in", base + "/staging", NOW, "b1")
+    got = sorted(((r.transaction_id or ""), r.store_id, r.quantity) for r in staged.collect())
+    assert got == [("", 2, None), ("T1", 1, 2)]
+    assert staged.where(F.col("transaction_id").isNull()).count() == 1
+    assert [r.transaction_id for r in rejected.collect()] == ["T2"]
+
+
+def test_mart_job_rerun_leaves_the_same_mart(spark, small):
+    from tillcast.operators import sales as SS
+    wh = fresh_warehouse()
+    clean = SS.clean_sales(small["receipt_lines"], "s", "b", NOW)
+    weather = W.daily_weather(W.stage_readings(small["weather_payloads"], NOW), small["city_aliases"])
+    first = rows_of(J.sales_weather_mart_job(spark, clean, small["shops"], small["goods"], weather, wh, NOW))
+    later = dt.datetime(2024, 5, 2, 2, 0, 0)
+    second = J.sales_weather_mart_job(spark, clean, small["shops"], small["goods"], weather, wh, later)
+    assert not diff(first, rows_of(second.withColumn("etl_updated_at", F.lit(NOW))))
+    assert second.where(F.col("etl_updated_at") != F.lit(later)).count() == 0

@@ -35,9 +35,9 @@ def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
           .csv(path)
           .withColumn("_source_file", F.col("_metadata.file_path")))
     parsed = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    # Selecting a schema column with the corrupt-record text lets Spark
-    # evaluate the filter during the scan, with no cache of the input.
-    rejected = df.where(F.col(CORRUPT).isNotNull()).select(CORRUPT, "transaction_id", "_source_file")
+    # All schema columns are selected so every field is parsed (the reader
+    # only parses the columns a query needs) and a bad field marks its line.
+    rejected = df.where(F.col(CORRUPT).isNotNull()).select(CORRUPT, *SALES_EXPORT.fieldNames(), "_source_file")
     return parsed, rejected
 
 
