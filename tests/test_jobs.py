@@ -236,3 +236,13 @@ def test_mart_job_rerun_leaves_the_same_mart(spark, small):
     second = J.sales_weather_mart_job(spark, clean, small["shops"], small["goods"], weather, wh, later)
     assert not diff(first, rows_of(second.withColumn("etl_updated_at", F.lit(NOW))))
     assert second.where(F.col("etl_updated_at") != F.lit(later)).count() == 0
+
+
+def test_mart_revenue_equals_cleaned_revenue_of_active_stores(spark, data_dir):
+    from tillcast.plans import queries as QQ
+    folder = os.path.join(data_dir, "sf0.01")
+    mart_total = QQ.sales_weather_mart(spark, folder).agg(F.sum("total_sales")).first()[0]
+    active = read_table(spark, folder, "shops").where(F.coalesce(F.col("is_active"), F.lit(False)))
+    lines_total = (QQ.clean_sales(spark, folder).join(active.select("store_id"), "store_id", "left_semi")
+                   .agg(F.sum("total_amount")).first()[0])
+    assert mart_total == lines_total
