@@ -127,8 +127,13 @@ def daily_store_sales(clean: DataFrame, stores: DataFrame) -> DataFrame:
             .agg(*_daily_measures()))
 
 
-def approx_daily_store_sales(clean: DataFrame, stores: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``daily_store_sales`` with HyperLogLog++ distinct counts (one pass, no Expand)."""
+def approx_daily_store_sales(clean: DataFrame, stores: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """``daily_store_sales`` with HyperLogLog++ distinct counts (one pass, no Expand).
+
+    ``rsd`` 0.02 keeps about 95% of estimates within 4% of the exact count
+    with ~3 KB of registers per store-day in each partial buffer (0.01 would
+    need four times that); small counts are estimated almost exactly.
+    """
     known = clean.join(stores.select("store_id"), "store_id", "left_semi")
     return (known.withColumn("report_date", F.to_date("transaction_date"))
             .groupBy("report_date", "store_id")
