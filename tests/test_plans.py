@@ -65,3 +65,16 @@ def test_touched_partitions_only_are_read(spark, tmp_path):
     assert old.count() == 20
     plan = old._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "2024-01-02" in plan
+
+
+def test_nightly_job_reads_back_only_its_days(spark, data_dir, tmp_path):
+    import datetime as dt
+    from tillcast.plans import jobs as J
+    from tillcast.session import read_table
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = J.Warehouse(str(tmp_path / "wh"))
+    lines = read_table(spark, folder, "receipt_lines").where(F.col("store_id").isNotNull())
+    J.sales_transform_job(spark, lines, read_table(spark, folder, "shops"), wh, ["2024-04-14", "2024-04-15"],
+                          "b", "2024-05-01 02:00:00")
+    plan = J.read_ods_days(spark, wh, [dt.date(2024, 4, 15)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_date" in plan and "2024-04-15" in plan

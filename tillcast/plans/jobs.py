@@ -117,6 +117,15 @@ def read_ods_sales(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return WH.read_or_empty(spark, wh.ods_sales, ODS_SALES)
 
 
+def read_ods_days(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date]) -> DataFrame:
+    """ODS lines of the given sale days, read through partition pruning on
+    ``sale_date`` (only those folders are listed and opened)."""
+    if not WH.exists(spark, wh.ods_sales):
+        return spark.createDataFrame([], ODS_SALES)
+    df = spark.read.parquet(wh.ods_sales).where(F.col("sale_date").isin(list(days)))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in ODS_SALES.fields])
+
+
 def read_readings(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return WH.read_or_empty(spark, wh.weather_raw, WEATHER_RAW)
 
@@ -267,7 +276,7 @@ def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFram
     ods_obs = Observation("ods_rows")
     WH.replace_partitions(cleaned.observe(ods_obs, F.count(F.lit(1)).alias("n")), wh.ods_sales, "sale_date")
     run.ods_rows = observed_rows(ods_obs)
-    written = read_ods_sales(spark, wh).where(_days_filter(days))
+    written = read_ods_days(spark, wh, days)
     verdicts = Q.run_checks(written, now)
     results = Q.check_results_rows(verdicts, "ods_sales", days[0], now, batch_id)
     results.write.mode("append").partitionBy("check_day").parquet(wh.check_results)

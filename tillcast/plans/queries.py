@@ -402,7 +402,7 @@ def sales_transform_job(spark, folder):
                               SALE_DAY, "ods_20240415", NIGHTLY_RUN_AT, SOURCE)
     except Q.ChecksFailed:
         pass
-    return J.read_ods_sales(spark, wh).where(S.sale_day_filter(SALE_DAY))
+    return J.read_ods_days(spark, wh, [SALE_DAY])
 
 
 def load_stats(spark, folder):
