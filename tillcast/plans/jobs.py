@@ -256,6 +256,16 @@ def _days_filter(days: Sequence[dt.date], column: str = "transaction_date"):
     return cond
 
 
+def lines_of_days(lines: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Lines sold on ``days``.  A range on the sale time reaches the Parquet
+    scan; when the table is partitioned by ``sale_date`` (staging is), that
+    column is filtered too, so only those folders are read."""
+    out = lines.where(_days_filter(days))
+    if "sale_date" in lines.columns:
+        out = out.where(F.col("sale_date").isin(list(days)))
+    return out
+
+
 def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFrame, wh: Warehouse,
                         days, batch_id: str, now, source: str = "sales_transform",
                         block_on_failure: bool = True) -> SalesRun:
@@ -271,7 +281,7 @@ def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFram
     label = days[0] if len(days) == 1 else f"{days[0]}..{days[-1]}"
     run = SalesRun(days)
     _log(spark, wh, "sales_transform", "transform", days[0], "STARTED")
-    cleaned = S.clean_sales(staged.where(_days_filter(days)), source, batch_id, now) \
+    cleaned = S.clean_sales(lines_of_days(staged, days), source, batch_id, now) \
         .withColumn("sale_date", F.to_date("transaction_date"))
     ods_obs = Observation("ods_rows")
     WH.replace_partitions(cleaned.observe(ods_obs, F.count(F.lit(1)).alias("n")), wh.ods_sales, "sale_date")
@@ -328,7 +338,7 @@ def sales_weather_mart_job(spark: SparkSession, clean: DataFrame, stores: DataFr
                            weather_daily: DataFrame, wh: Warehouse, now, days=None) -> DataFrame:
     """Build mart rows for the given sale days (all when None) and upsert
     them, rewriting only the touched report dates.  Returns the mart."""
-    lines = clean if days is None else clean.where(_days_filter(_as_dates(days)))
+    lines = clean if days is None else lines_of_days(clean, _as_dates(days))
     rows = M.build_mart_rows(lines, stores, products, weather_daily)
     target = WH.read_partitions(spark, wh.mart, MART, "report_date", rows)
     WH.rewrite_partitions_safely(M.upsert_mart(target, rows, now), wh.mart, "report_date")
