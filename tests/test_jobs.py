@@ -246,3 +246,26 @@ def test_mart_revenue_equals_cleaned_revenue_of_active_stores(spark, data_dir):
     lines_total = (QQ.clean_sales(spark, folder).join(active.select("store_id"), "store_id", "left_semi")
                    .agg(F.sum("total_amount")).first()[0])
     assert mart_total == lines_total
+
+
+def test_stream_emits_each_day_once_and_leaves_late_readings(spark):
+    from tillcast.schemas import WEATHER_RAW
+    base = tempfile.mkdtemp(prefix="tillcast-late-")
+    aliases = spark.createDataFrame([], "alias string, city_name string")
+
+    def reading(ts, temp):
+        return (None, "A", None, D(temp), 50, 1000, "Rain", None, None, ts, None)
+
+    waves = [
+        [reading(dt.datetime(2024, 1, 1, 10), "1.00"), reading(dt.datetime(2024, 1, 2, 12), "2.00")],
+        # made-up late reading for 1 January, after the watermark passed that day
+        [reading(dt.datetime(2024, 1, 1, 23), "9.00"), reading(dt.datetime(2024, 1, 3, 12), "3.00")],
+    ]
+    for rows in waves:
+        spark.createDataFrame(rows, WEATHER_RAW).coalesce(1).write.mode("append").parquet(base + "/in")
+        SW.stream_daily_weather(spark, base + "/in", aliases, base + "/out", base + "/ckpt",
+                                files_per_batch=1).awaitTermination()
+    out = {r.date: r for r in spark.read.parquet(base + "/out").collect()}
+    assert sorted(out) == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    assert out[dt.date(2024, 1, 1)].measurements_count == 1
+    assert out[dt.date(2024, 1, 1)].avg_temperature == D("1.00")
