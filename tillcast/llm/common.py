@@ -62,3 +62,10 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
             .select("doc_id", "text", "label").collect())
     rows.sort(key=lambda row: (row.doc_id, row.text))
     return [(row.text, row.label) for row in rows]
+
+
+def class_odds(labels: DataFrame, label: str, held_out: Column) -> float:
+    """Odds of label 1 among all labels that may be learned from; one of each is added."""
+    known = labels.where(~held_out & F.col(label).isin(0, 1))
+    ones, rows = known.agg(F.count_if(F.col(label) == 1), F.count("*")).first()
+    return (ones + 1) / (rows - ones + 1)
