@@ -22,6 +22,8 @@ PATTERNS = {
 #: A word that announces a credential, and the value that follows it.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|private)[ _-]?key)s?["'`]?\x20{0,3}"""
                      r"""(?:\x20is\x20|\x20was\x20|:=|=>|[:=])\x20{0,3}["'`]?([^\s"'`<>]{6,})""", re.IGNORECASE | re.ASCII)
+#: Parts of words, one of which every match of ``assign`` and ``CONTEXT`` holds.
+HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 KINDS = (*PATTERNS, "guess")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:(?:19|20)?\d\d)")
@@ -90,11 +92,15 @@ def find_secrets(text: str | None, words: dict[str, float], least_guesses: float
     """
     text = text or ""
     spans = []
+    lower = text.lower()
+    hinted = any(hint in lower for hint in HINTS)
     for kind, (pattern, group, least) in PATTERNS.items():
+        if kind == "assign" and not hinted:
+            continue
         spans += [(kind, *match.span(), guess_cost(match[group], words))
                   for match in pattern.finditer(text) if len(match[group]) >= least]
     known = list(spans)
-    for match in CONTEXT.finditer(text):
+    for match in CONTEXT.finditer(text) if hinted else ():
         value = match[1].rstrip(".,;:!?)")
         start, end = match.start(1), match.start(1) + len(value)
         if len(value) < 6 or any(a < end and start < b for _, a, b, _ in known):

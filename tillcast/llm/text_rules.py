@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.llm.tokenizers import clean, encoding
+from tillcast.llm.tokenizers import clean, encoding, parse_ranks
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -32,7 +33,7 @@ BLOCKS = ((0, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "other"),
           (0xD7B0, "other"), (0x20000, "east asian"), (0x32000, "other"))
 #: Texts outside Latin script fall into bytes more often, as public vocabularies hold fewer of their words.
 BANDS = {
-    "latin": Band((1.7, 8.0), 0.1, 4.5),
+    "latin": Band((2.05, 8.0), 0.1, 5.0),
     "greek": Band((0.6, 6.0), 0.7, 4.0),
     "cyrillic": Band((0.6, 7.0), 0.7, 4.0),
     "east asian": Band((0.3, 4.0), 0.9, 4.0),
@@ -42,12 +43,13 @@ BANDS = {
 
 def main_script(text: str) -> str:
     """The script that most letters and marks of the text belong to; ASCII letters are Latin."""
-    if text.isascii():
-        return "latin"
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-    points = points[(points >= 0xC0) | ((points | 32) - 97 < 26)]
-    counts = Counter()
-    blocks = np.bincount(np.searchsorted([first for first, _ in BLOCKS], points, "right"), minlength=len(BLOCKS) + 1)
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4") if not text.isascii() else np.zeros(0)
+    beyond = points[points >= BLOCKS[1][0]]
+    if not len(beyond):
+        return BLOCKS[0][1]
+    letters = ((points | 32) - 97 < 26).sum() + ((points >= 0xC0) & (points < BLOCKS[1][0])).sum()
+    counts = Counter({BLOCKS[0][1]: int(letters)})
+    blocks = np.bincount(np.searchsorted([first for first, _ in BLOCKS], beyond, "right"), minlength=len(BLOCKS) + 1)
     for (_, name), count in zip(BLOCKS, blocks[1:], strict=True):
         counts[name] += int(count)
     return counts.most_common(1)[0][0]
@@ -68,24 +70,23 @@ def repeated_words(words: list[bytes]) -> int:
 
 def fertility(text: str, ranks: bytes) -> tuple[int, float, float, float]:
     """Tokens, characters per token, share of tokens that are parts of a character, and entropy of the tokens in bits."""
-    tokens = encoding(ranks).encode_ordinary(text)
-    if not tokens:
+    tokens = np.array(encoding(ranks).encode_ordinary(text), np.int64)
+    if not len(tokens):
         return 0, 0.0, 0.0, 0.0
     kinds, counts = np.unique(tokens, return_counts=True)
-    parts = sum(int(n) for kind, n in zip(kinds, counts, strict=True) if _is_part(int(kind), ranks))
+    parts = int(counts[_parts(ranks)[kinds]].sum())
     shares = counts / len(tokens)
     return len(tokens), len(text) / len(tokens), parts / len(tokens), float(-(shares * np.log2(shares)).sum())
 
 
-_parts: dict[tuple[int, int], bool] = {}
-
-
-def _is_part(token: int, ranks: bytes) -> bool:
-    key = (id(encoding(ranks)), token)
-    if key not in _parts:
-        content = encoding(ranks).decode_single_token_bytes(token)
-        _parts[key] = content.decode("utf-8", "ignore").encode() != content
-    return _parts[key]
+@lru_cache(maxsize=4)
+def _parts(ranks: bytes) -> np.ndarray:
+    """For each token id, whether its bytes hold less than a whole character."""
+    tokens = parse_ranks(ranks)
+    parts = np.zeros(max(tokens.values()) + 1, bool)
+    for content, token in tokens.items():
+        parts[token] = content.decode("utf-8", "ignore").encode() != content
+    return parts
 
 
 def measure(text: str | None, ranks: bytes) -> tuple:
