@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.functions import labels as L
+from tillcast.functions.numeric import pearson_r
+from tillcast.functions.weather_json import as_int, parsed, whole_number_text
 from tillcast.operators import analytics as A
 from tillcast.operators import mart as M
 from tillcast.operators import monitoring as MON
@@ -14,7 +16,9 @@ from tillcast.operators import quality as Q
 from tillcast.operators import sales as S
 from tillcast.operators import upsert as U
 from tillcast.operators import weather as W
+from tillcast.operators.identity import with_row_id
 from tillcast.schemas import STAGING_SALES
+from tillcast.sources.warehouse import only_touched, replace_partitions
 
 NOW = dt.datetime(2024, 5, 1, 2, 0, 0)
 T0 = dt.datetime(2024, 4, 15, 10, 0, 0)
@@ -27,10 +31,10 @@ def staged(spark, rows):
 
 
 def test_clipping_keeps_nulls_and_rows(spark):
-    df = staged(spark, [("T1", 1, 10, q, D("2.00"), T0) for q in [5, -2, 10, -1, 3, None]])
+    df = staged(spark, [("T1", 1, 10, q, D("2.00"), T0) for q in [7, -4, 0, -9, 12, None]])
     out = S.clean_sales(df, "src", "b", NOW).orderBy(F.monotonically_increasing_id()).collect()
-    assert [r.quantity for r in out] == [5, 0, 10, 0, 3, None]
-    assert [r.total_amount for r in out] == [D("10.00"), D("0.00"), D("20.00"), D("0.00"), D("6.00"), None]
+    assert [r.quantity for r in out] == [7, 0, 0, 0, 12, None]
+    assert [r.total_amount for r in out] == [D("14.00"), D("0.00"), D("0.00"), D("0.00"), D("24.00"), None]
     assert {r.etl_source for r in out} == {"src"} and {r.etl_batch_id for r in out} == {"b"}
 
 
@@ -283,36 +287,94 @@ def test_strict_constraint_load_writes_nothing(spark, tmp_path):
 NOW_F = dt.datetime(2024, 4, 30, 12, 0, 0)
 
 
-def dirty_sales(spark):
-    """The dirty fixture: a NULL store, a negative price, a NULL receipt id
-    and a line with an absurd quantity and price, around a fixed clock."""
-    day = dt.timedelta(days=1)
-    rows = [("TRX001", 1, 101, 2, D("45.00"), NOW_F - day),
-            ("TRX002", None, 102, -1, D("89.00"), NOW_F + day),
-            (None, 3, 103, 3, D("-120.00"), NOW_F),
-            ("TRX004", 4, 104, 10000, D("100000.00"), NOW_F - 365 * day)]
+def faulty_lines(spark):
+    """Made-up lines with one fault each, and one without."""
+    hour = dt.timedelta(hours=1)
+    rows = [("R-1", 2, 7, 4, D("3.25"), NOW_F - hour),
+            ("R-2", None, 7, 1, D("8.10"), NOW_F - hour),
+            ("R-3", 2, 7, 1, D("8.10"), NOW_F + 30 * hour),
+            ("R-4", 2, 7, 6, D("-5.00"), NOW_F - hour),
+            ("R-5", 99, 8, 1001, D("49.96"), NOW_F - hour)]
     return staged(spark, rows)
 
 
-def test_dirty_fixture_counts_per_check(spark):
-    clean = S.clean_sales(dirty_sales(spark), "s", "b", NOW_F)
-    totals = sorted(r.total_amount for r in clean.collect())
-    assert totals == [D("0.00"), D("0.00"), D("90.00"), D("1000000000.00")]
-    stores = spark.createDataFrame([(1,), (2,), (3,)], "store_id int")
-    products = spark.createDataFrame([(p,) for p in (101, 102, 103, 104)], "product_id int")
+def test_each_fault_is_counted_once(spark):
+    clean = S.clean_sales(faulty_lines(spark), "s", "b", NOW_F)
+    assert sorted(r.total_amount for r in clean.collect()) == [D("0.00"), D("8.10"), D("8.10"), D("13.00"), D("50009.96")]
     checks = {r.check_name: r.actual for r in Q.run_checks(clean, NOW_F, 0).collect()}
     assert checks == {"negative_amounts": 0, "null_store_ids": 1, "future_transactions": 1}
-    orphans = Q.find_orphans(dirty_sales(spark), stores, products).groupBy("kind").count().collect()
-    assert {r.kind: r["count"] for r in orphans} == {"store": 2}
-    big = clean.agg(F.count_if(F.col("quantity") > 1000).alias("q"), F.count_if(F.col("total_amount") > 50000).alias("a")).first()
-    assert (big.q, big.a) == (1, 1)
+    stores, products = spark.createDataFrame([(2,)], "store_id int"), spark.createDataFrame([(7,)], "product_id int")
+    orphans = Q.find_orphans(faulty_lines(spark), stores, products).groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in orphans} == {"store": 2, "product": 1}
 
 
-def test_store_totals_fixture(spark):
-    df = spark.createDataFrame([(1, D("100"), "T1"), (1, D("200"), "T2"), (2, D("150"), "T3"), (2, D("50"), "T4"),
-                                (1, D("300"), "T5")], "store_id int, total_amount decimal(12,2), transaction_id string")
-    r = {x.store_id: x for x in S.store_totals(df).collect()}[1]
-    assert (r.total, r.mean_amount, r.line_count, r.receipts) == (D("600.00"), D("200.00"), 3, 3)
+def test_checks_by_day_cover_days_without_lines(spark):
+    clean = S.clean_sales(faulty_lines(spark), "s", "b", NOW_F)
+    days = [NOW_F.date() + dt.timedelta(days=i) for i in range(3)]
+    found = {(r.check_day, r.check_name): r.actual for r in Q.run_checks_by_day(clean, days, NOW_F, 0).collect()}
+    assert len(found) == 9 and {key for key, n in found.items() if n} == {(days[0], "null_store_ids"), (days[1], "future_transactions")}
+
+
+def test_store_totals_of_amounts_and_receipts(spark):
+    df = spark.createDataFrame([(1, D("100"), "A"), (1, D("200"), "B"), (1, D("300"), "B"), (1, None, None), (2, D("7.77"), "C")],
+                               "store_id int, total_amount decimal(12,2), transaction_id string")
+    r = {x.store_id: x for x in S.store_totals(df).collect()}
+    assert (r[1].total, r[1].mean_amount, r[1].line_count, r[1].receipts) == (D("600.00"), D("200.00"), 3, 2)
+    assert (r[2].total, r[2].receipts) == (D("7.77"), 1)
+
+
+def test_constant_values_have_no_correlation(spark):
+    rows = spark.range(40_000).selectExpr("id % 400 as g", "cast(0.1 as double) * 7 as x", "cast(id as double) as y").repartition(7)
+    assert rows.groupBy("g").agg(pearson_r("x", "y").alias("r")).where("r is not null").count() == 0
+    assert rows.groupBy("g").agg(pearson_r("y", "x").alias("r")).where("r is not null").count() == 0
+
+
+def test_ids_tell_microseconds_apart(spark):
+    times = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 0, us),) for us in (1, 544, 544)], "t timestamp_ntz")
+    assert with_row_id(times, ["t"]).select("row_id").distinct().count() == 2
+
+
+def test_summary_of_no_lines(spark):
+    empty = S.clean_sales(faulty_lines(spark).limit(0), "s", "b", NOW_F)
+    row = S.sales_summary(empty).first()
+    assert (row.receipts, row.lines, row.revenue) == (0, 0, None)
+
+
+def test_signed_strings_are_no_whole_numbers(spark):
+    bodies = [('{"h": %s}' % h,) for h in ('"12"', "12", "-12", '"+12"', '"-12"', "1.5", "null")]
+    v = parsed(F.col("body"))
+    got = [r.n for r in spark.createDataFrame(bodies, "body string").select(as_int(whole_number_text(v, "$.h")).alias("n")).collect()]
+    assert got == [12, 12, -12, None, None, None, None]
+
+
+def test_metrics_of_any_type(spark):
+    df = spark.createDataFrame([("b", dt.date(2024, 2, 1)), ("a", dt.date(2024, 1, 1))], "s string, d date")
+    metrics = [Q.Metric("text", "a", value=F.min("s")), Q.Metric("text_range", ("a", "c"), "between", value=F.max("s")),
+               Q.Metric("date", dt.date(2024, 1, 15), "gt", value=F.max("d")), Q.Metric("text_as_number", 1, value=F.min("s")),
+               Q.Metric("number_as_text", "2", value=F.count("s")),
+               Q.Metric("row", (2, "x"), sql="SELECT 2, 'x'"), Q.Metric("other_row", (2, "y"), sql="SELECT 2, 'x'"),
+               Q.Metric("wider_row", 2, sql="SELECT 2, 'x'"), Q.Metric("no_row", 2, sql="SELECT 2 WHERE false")]
+    passed = {r.check_id for r in Q.assert_metrics(spark, df, metrics).collect() if r.passed}
+    assert passed == {"text", "text_range", "date", "row"}
+
+
+def test_partitions_are_read_and_written_whole(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(10).selectExpr("id", "if(id < 3, null, date_add(date'2024-01-01', cast(id as int))) as day")
+    replace_partitions(rows, path, "day")
+    new = rows.where("id in (1, 5)")
+    assert sorted(r.id for r in only_touched(spark.read.parquet(path), new, ["day"]).collect()) == [0, 1, 2, 5]
+    assert only_touched(spark.read.parquet(path), new.limit(0), ["day"]).count() == 0
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        rows = spark.range(0, 300_000, 1, 8).selectExpr("id", "sha2(cast(id as string), 256) as s", "date'2024-01-01' as day")
+        replace_partitions(rows, str(tmp_path / "t"), "day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "t").rglob("part-*"))) > 3
 
 
 def test_audit_columns_added_to_every_row(spark):

@@ -37,11 +37,16 @@ def rounded(c: str | Column, places: int, to_type: str) -> Column:
 def pearson_r(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both values are non-null.
 
-    NULL when fewer than two pairs exist or either side is constant, where
-    ``corr`` would divide by zero.  Clamped to [-1, 1] against rounding drift.
+    NULL when fewer than two pairs exist or either side is constant.  That is
+    told by the smallest and largest value: merged partial sums can leave a
+    tiny variance where there is none.  Clamped to [-1, 1] against rounding drift.
     """
     xd, yd = _col(x).cast("double"), _col(y).cast("double")
     r = F.try_divide(F.regr_sxy(yd, xd), F.sqrt(F.regr_sxx(yd, xd) * F.regr_syy(yd, xd)))
+    paired = xd.isNotNull() & yd.isNotNull()
+    for side in (xd, yd):
+        value = F.when(paired, side)
+        r = F.when(F.min(value) < F.max(value), r)
     # greatest/least skip NULLs, so clamp only a non-null r.
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 

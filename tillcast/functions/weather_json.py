@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A whole number, optionally signed, as JSON number text or a JSON string.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# A whole number; only a JSON number can have a sign, see ``whole_number_text``.
+WHOLE_NUMBER = r"^-?[0-9]+$"
 # ISO-8601 date-time that ends in Z or a numeric UTC offset.
 ISO_WITH_ZONE = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
@@ -33,6 +33,13 @@ def text_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def whole_number_text(v: Column, path: str) -> Column:
+    """Member at ``path`` as text, with its quotes if it is a string of anything but digits."""
+    text = text_at(v, path)
+    quoted = json_type(v, path).eqNullSafe("STRING") & ~text.rlike("^[0-9]+$")
+    return F.when(quoted, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -73,8 +80,8 @@ def reading_fields(v: Column) -> dict[str, Column]:
     """The six typed reading fields, keyed by staging column name."""
     return {
         "extracted_temperature": as_decimal(text_at(v, "$.main.temp"), 2, "decimal(5,2)"),
-        "extracted_humidity": as_int(text_at(v, "$.main.humidity")),
-        "extracted_pressure": as_int(text_at(v, "$.main.pressure")),
+        "extracted_humidity": as_int(whole_number_text(v, "$.main.humidity")),
+        "extracted_pressure": as_int(whole_number_text(v, "$.main.pressure")),
         "weather_main": text_at(v, "$.weather[0].main"),
         "weather_description": text_at(v, "$.weather[0].description"),
         "wind_speed": as_decimal(text_at(v, "$.wind.speed"), 2, "decimal(5,2)"),
@@ -98,8 +105,8 @@ def with_probes(df: DataFrame, body: str = "body") -> DataFrame:
         "_is_object": is_object(v),
         "_name_is_text": F.coalesce(json_type(v, "$.name") == "STRING", F.lit(False)),
         "_ts_text": text_at(v, "$._metadata.extraction_timestamp"),
-        "_hum": text_at(v, "$.main.humidity"),
-        "_pres": text_at(v, "$.main.pressure"),
+        "_hum": whole_number_text(v, "$.main.humidity"),
+        "_pres": whole_number_text(v, "$.main.pressure"),
     })
     return probes.withColumn("_extracted_at", utc_from_iso(F.col("_ts_text"))).drop("_ts_text")
 

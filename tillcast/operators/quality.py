@@ -7,12 +7,15 @@ the handful of verdict rows ever reach the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.functions.numeric import count_where
 from tillcast.operators.sales import raw_amount, sale_day_filter
@@ -145,8 +148,9 @@ class Metric:
     """A one-value metric to compare with an expected value.
 
     ``value`` is a Column aggregate evaluated over ``source`` (one row), or
-    ``sql`` a query text with named parameters; ``expected`` is a number or,
-    for ``between``, a (low, high) pair.
+    ``sql`` a query text with named parameters, whose whole first row counts.
+    ``expected`` is a number, text, date, time or truth value; for
+    ``between``, a (low, high) pair; for a row of several columns, a tuple.
     """
     check_id: str
     expected: object
@@ -169,16 +173,43 @@ def _validate(m: Metric) -> str:
     return op
 
 
-def _verdict(actual: Column, expected: object, op: str, tolerance: float | None) -> Column:
-    a = actual.cast("double")
-    if op == "between":
-        lo, hi = expected
-        ok = (a >= F.lit(float(lo))) & (a <= F.lit(float(hi)))
+def _same_kind(kind: T.DataType, expected: object) -> bool:
+    """Whether a value of a Spark type can be compared with a Python value."""
+    if isinstance(expected, bool) or isinstance(kind, T.BooleanType):
+        return isinstance(expected, bool) and isinstance(kind, T.BooleanType)
+    if isinstance(expected, (int, float, Decimal)):
+        return isinstance(kind, T.NumericType)
+    if isinstance(expected, dt.date):
+        return isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType))
+    return isinstance(expected, str) and isinstance(kind, T.StringType)
+
+
+def _compare(actual: Column, kind: T.DataType, expected: object, op: str, tolerance: float | None) -> Column:
+    bounds = expected if op == "between" else (expected,)
+    if not all(_same_kind(kind, bound) for bound in bounds):
+        return F.lit(False)
+    number = isinstance(kind, T.NumericType)
+    a = actual.cast("double") if number else actual
+    low, high = (F.lit(float(b) if number else b) for b in (bounds[0], bounds[-1]))
+    if op == "eq" and tolerance is not None and number:
+        return F.abs(a - low) <= F.lit(float(tolerance))
+    return {"eq": a == low, "lt": a < low, "gt": a > low, "lte": a <= low, "gte": a >= low,
+            "between": (a >= low) & (a <= high)}[op]
+
+
+def _verdict(row: DataFrame, columns: Sequence[str], m: Metric, op: str) -> Column:
+    """``check_id, actual, passed`` of one metric; types or widths that do not fit fail the check."""
+    kinds = [row.schema[c].dataType for c in columns]
+    if len(columns) == 1:
+        ok = _compare(F.col(columns[0]), kinds[0], m.expected, op, m.tolerance)
+        actual = F.col(columns[0]).cast("string")
     else:
-        e = F.lit(float(expected))
-        ok = {"eq": (F.abs(a - e) <= F.lit(float(tolerance))) if tolerance is not None else (a == e),
-              "lt": a < e, "gt": a > e, "lte": a <= e, "gte": a >= e}[op]
-    return F.coalesce(ok, F.lit(False))
+        fits = op == "eq" and isinstance(m.expected, (list, tuple)) and len(m.expected) == len(columns)
+        ok = F.lit(fits)
+        for c, kind, value in zip(columns, kinds, m.expected if fits else [None] * len(columns), strict=True):
+            ok = ok & F.coalesce(_compare(F.col(c), kind, value, op, m.tolerance), F.lit(False))
+        actual = F.concat(F.lit("("), F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in columns]), F.lit(")"))
+    return F.struct(F.lit(m.check_id).alias("check_id"), actual.alias("actual"), F.coalesce(ok, F.lit(False)).alias("passed"))
 
 
 def assert_metrics(spark: SparkSession, source: DataFrame, metrics: Sequence[Metric],
@@ -195,13 +226,14 @@ def assert_metrics(spark: SparkSession, source: DataFrame, metrics: Sequence[Met
     col_metrics = [m for m in metrics if m.value is not None]
     parts: list[DataFrame] = []
     if col_metrics:
-        row = source.agg(*[m.value.cast("string").alias(m.check_id) for m in col_metrics])
-        parts.append(row.unpivot([], [m.check_id for m in col_metrics], "check_id", "actual"))
+        row = source.agg(*[m.value.alias(f"metric_{i}") for i, m in enumerate(col_metrics)])
+        parts.append(row.select(F.inline(F.array(*[
+            _verdict(row, [f"metric_{i}"], m, m.operator.lower()) for i, m in enumerate(col_metrics)]))))
     for m in metrics:
         if m.sql is not None:
             q = spark.sql(m.sql, args=dict(m.args or {}))
-            first = q.select(F.col(q.columns[0]).cast("string").alias("actual")).limit(1)
-            one = spark.range(1).join(first, how="left").select(F.lit(m.check_id).alias("check_id"), "actual")
+            q = q.toDF(*[f"metric_{i}" for i in range(len(q.columns))]).limit(1)
+            one = q.select(F.inline(F.array(_verdict(q, q.columns, m, m.operator.lower()))))
             parts.append(one)
     actuals = parts[0]
     for p in parts[1:]:
@@ -211,12 +243,9 @@ def assert_metrics(spark: SparkSession, source: DataFrame, metrics: Sequence[Met
         exp_text = (f"[{m.expected[0]}, {m.expected[1]}]" if op == "between" else str(m.expected))
         rows.append((m.check_id, exp_text, op, None if m.tolerance is None else float(m.tolerance)))
     spec = spark.createDataFrame(rows, "check_id string, expected string, operator string, tolerance double")
-    verdict = F.lit(False)
-    for m, op in zip(metrics, ops):
-        verdict = F.when(F.col("check_id") == m.check_id,
-                         _verdict(F.col("actual"), m.expected, op, m.tolerance)).otherwise(verdict)
     out = (spec.join(actuals, "check_id", "left")
-           .select("check_id", "actual", "expected", "operator", "tolerance", verdict.alias("passed")))
+           .select("check_id", "actual", "expected", "operator", "tolerance",
+                   F.coalesce("passed", F.lit(False)).alias("passed")))
     if fail_on_error:
         verdicts = out.collect()
         for r in verdicts:
@@ -230,20 +259,35 @@ def assert_metrics(spark: SparkSession, source: DataFrame, metrics: Sequence[Met
 
 # ---------------------------------------------------------------- sales checks
 
+LIVE_CHECKS = ["negative_amounts", "null_store_ids", "future_transactions"]
+
+
+def _live_counts(now, grace_hours: float) -> list[Column]:
+    limit = _ts(now) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(grace_hours * 3600.0))
+    broken = (F.col("total_amount") < 0, F.col("store_id").isNull(), F.col("transaction_date") > limit)
+    return [count_where(cond).alias(name) for cond, name in zip(broken, LIVE_CHECKS, strict=True)]
+
+
 def live_check_counts(clean: DataFrame, now, grace_hours: float = 1.0) -> DataFrame:
     """The three blocking sales checks over cleaned lines, in one aggregate."""
-    limit = _ts(now) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(grace_hours * 3600.0))
-    counts = clean.agg(
-        count_where(F.col("total_amount") < 0).alias("negative_amounts"),
-        count_where(F.col("store_id").isNull()).alias("null_store_ids"),
-        count_where(F.col("transaction_date") > limit).alias("future_transactions"),
-    )
-    return unpivot_counts(counts, ["negative_amounts", "null_store_ids", "future_transactions"])
+    return unpivot_counts(clean.agg(*_live_counts(now, grace_hours)), LIVE_CHECKS)
 
 
 def run_checks(clean: DataFrame, now, grace_hours: float = 1.0) -> DataFrame:
     """Verdict per live check: actual count, passed, and details on failure."""
-    return (live_check_counts(clean, now, grace_hours)
+    return _with_verdicts(live_check_counts(clean, now, grace_hours))
+
+
+def run_checks_by_day(clean: DataFrame, days: Sequence[dt.date], now, grace_hours: float = 1.0) -> DataFrame:
+    """``run_checks`` for each of the sale days, with the day as ``check_day``; days without lines pass."""
+    counts = clean.groupBy(F.to_date("transaction_date").alias("check_day")).agg(*_live_counts(now, grace_hours))
+    wanted = clean.sparkSession.createDataFrame([(day,) for day in days], "check_day date")
+    return _with_verdicts(wanted.join(counts, "check_day", "left").na.fill(0)
+                          .unpivot(["check_day"], LIVE_CHECKS, "check_name", "actual"))
+
+
+def _with_verdicts(counts: DataFrame) -> DataFrame:
+    return (counts
             .withColumn("passed", F.col("actual") == 0)
             .withColumn("details", F.when(~F.col("passed"),
                                           F.format_string("%s: actual %d", F.col("check_name"),
@@ -290,10 +334,10 @@ def daily_quality_checks(staged: DataFrame, stores: DataFrame, products: DataFra
 
 def check_results_rows(verdicts: DataFrame, table_name: str, day, checked_at, batch_id: str,
                        actual: str = "actual", expected: Column | None = None) -> DataFrame:
-    """Verdicts in the stored check-results layout."""
+    """Verdicts in the stored check-results layout; without ``day``, each verdict has its own ``check_day``."""
     exp = expected if expected is not None else F.lit(0).cast("bigint")
     return verdicts.select(
-        "check_name", F.lit(table_name).alias("table_name"), F.lit(str(day)).cast("date").alias("check_day"),
+        "check_name", F.lit(table_name).alias("table_name"), F.col("check_day") if day is None else F.lit(str(day)).cast("date").alias("check_day"),
         F.lit("eq").alias("operator"), exp.alias("expected_value"),
         F.col(actual).cast("bigint").alias("actual_value"), "passed",
         (F.col("details") if "details" in verdicts.columns else F.lit(None).cast("string")).alias("details"),

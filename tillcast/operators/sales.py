@@ -102,8 +102,8 @@ def enrich_sales_lines(clean: DataFrame, stores: DataFrame, products: DataFrame)
 
 def _daily_measures(approximate: bool = False, rsd: float = 0.01) -> list[Column]:
     if approximate:
-        receipts = F.approx_count_distinct("transaction_id", rsd)
-        products = F.approx_count_distinct("product_id", rsd)
+        receipts = F.greatest(F.approx_count_distinct("transaction_id", rsd), F.lit(1))
+        products = F.greatest(F.approx_count_distinct("product_id", rsd), F.lit(1))
     else:
         receipts = F.count_distinct("transaction_id").cast("int")
         products = F.count_distinct("product_id").cast("int")
@@ -184,7 +184,7 @@ def sales_summary(clean: DataFrame) -> DataFrame:
                         F.count(F.lit(1)).alias("n_lines")))
     return per_receipt.agg(
         F.count("transaction_id").alias("receipts"),
-        F.sum("n_lines").alias("lines"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("lines"),
         F.sum("receipt_total").cast("decimal(22,2)").alias("revenue"),
         F.round(F.avg(F.when(F.col("transaction_id").isNotNull(), F.col("receipt_total")).cast(EXACT)), 2)
         .cast("decimal(22,2)").alias("mean_receipt"),

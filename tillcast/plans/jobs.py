@@ -20,7 +20,7 @@ counts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -105,10 +105,11 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _log(spark: SparkSession, wh: Warehouse, dag: str, task: str, day, status: str,
-         rows: int | None = None, error: str | None = None) -> None:
-    """Append one event of this job's own run (valid by construction)."""
-    run_log.append_job_event(spark, run_log.job_event(spark, dag, task, day, status, rows, error), wh.run_log)
+def _log(spark: SparkSession, wh: Warehouse, dag: str, task: str, days, status: str,
+         rows: Mapping[dt.date, int] | None = None, error: str | None = None) -> None:
+    """Append one event of this job's own run for each day it handles."""
+    rows_by_day = {day: (rows or {}).get(day, None if rows is None else 0) for day in _as_dates(days)}
+    run_log.append_job_event(spark, run_log.job_events(spark, dag, task, status, rows_by_day, error), wh.run_log)
 
 
 # ---------------------------------------------------------------- tables
@@ -200,13 +201,15 @@ def purge_staged_readings(spark: SparkSession, wh: Warehouse, as_of, days: int =
     """Drop readings before midnight of ``as_of - days`` from staging.
 
     The retained rows are checkpointed, then the table is overwritten as a
-    whole, which removes every expired date folder, empty ones included.
+    whole, which removes every expired date folder, empty ones included,
+    whatever overwrite mode the session has.
     Purging twice gives the same table.
     """
     if not WH.exists(spark, wh.weather_raw):
         return read_readings(spark, wh)
     kept = cut_lineage(W.purge_expired(spark.read.parquet(wh.weather_raw), as_of, days))
-    kept.repartition("reading_date").write.mode("overwrite").partitionBy("reading_date").parquet(wh.weather_raw)
+    (kept.hint("rebalance", "reading_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("reading_date").parquet(wh.weather_raw))
     drop_scratch(spark, kept)
     return read_readings(spark, wh)
 
@@ -217,7 +220,7 @@ def weather_daily_rollup_job(spark: SparkSession, wh: Warehouse, aliases: DataFr
     precipitation, then purge expired readings.  Returns the daily table."""
     now = now or _now()
     ts = F.lit(str(now)).cast("timestamp_ntz")
-    new = W.daily_weather(read_readings(spark, wh), aliases)
+    new = cut_lineage(W.daily_weather(read_readings(spark, wh), aliases))
     target = WH.read_partitions(spark, wh.weather_daily, WEATHER_DAILY, "date", new)
     merged = upsert(target, new, ["date", "city_name"],
                       update_cols=["avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
@@ -226,6 +229,7 @@ def weather_daily_rollup_job(spark: SparkSession, wh: Warehouse, aliases: DataFr
                       on_insert={"etl_created_at": ts, "total_precipitation": F.lit(0)},
                       check_unique=False)
     WH.rewrite_partitions_safely(merged, wh.weather_daily, "date")
+    drop_scratch(spark, new)
     purge_staged_readings(spark, wh, as_of, days)
     return read_weather_daily(spark, wh)
 
@@ -275,34 +279,37 @@ def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFram
     ODS table; run the blocking checks on the written rows and store the
     verdicts; if any failed, log FAILED and raise (the mart is not touched);
     else upsert the store-day totals into the mart and log SUCCESS.  A
-    multi-day run equals the single-day runs one after another.
+    multi-day run equals the single-day runs one after another: every day gets
+    its own verdicts and run events.  ``mart_rows`` counts the store-days
+    updated or inserted, not the others that their date folders hold.
     """
     days = _as_dates(days)
     label = days[0] if len(days) == 1 else f"{days[0]}..{days[-1]}"
     run = SalesRun(days)
-    _log(spark, wh, "sales_transform", "transform", days[0], "STARTED")
+    _log(spark, wh, "sales_transform", "transform", days, "STARTED")
     cleaned = S.clean_sales(lines_of_days(staged, days), source, batch_id, now) \
         .withColumn("sale_date", F.to_date("transaction_date"))
     ods_obs = Observation("ods_rows")
     WH.replace_partitions(cleaned.observe(ods_obs, F.count(F.lit(1)).alias("n")), wh.ods_sales, "sale_date")
     run.ods_rows = observed_rows(ods_obs)
     written = read_ods_days(spark, wh, days)
-    verdicts = Q.run_checks(written, now)
-    results = Q.check_results_rows(verdicts, "ods_sales", days[0], now, batch_id)
+    per_day = {r.day: r["count"] for r in written.groupBy(F.to_date("transaction_date").alias("day")).count().collect()}
+    verdicts = cut_lineage(Q.run_checks_by_day(written, days, now))
+    results = Q.check_results_rows(verdicts, "ods_sales", None, now, batch_id)
     results.write.mode("append").partitionBy("check_day").parquet(wh.check_results)
-    run.failed = Q.failed_checks(verdicts, BLOCKING)
+    run.failed = sorted(set(Q.failed_checks(verdicts, BLOCKING)), key=BLOCKING.index)
+    drop_scratch(spark, verdicts)
     if run.failed and block_on_failure:
-        _log(spark, wh, "sales_transform", "transform", days[0], "FAILED", run.ods_rows,
+        _log(spark, wh, "sales_transform", "transform", days, "FAILED", per_day,
              f"checks failed for {label}: {', '.join(run.failed)}")
         raise Q.ChecksFailed(run.failed)
-    rows = M.sales_totals_rows(written, stores)
+    rows = cut_lineage(M.sales_totals_rows(written, stores))
+    run.mart_rows = rows.count()
     target = WH.read_partitions(spark, wh.mart, MART, "report_date", rows)
     merged = M.refresh_sales_totals(target, written, stores, now)
-    mart_obs = Observation("mart_rows")
-    WH.rewrite_partitions_safely(merged.observe(mart_obs, F.count(F.lit(1)).alias("n")), wh.mart,
-                                 "report_date")
-    run.mart_rows = observed_rows(mart_obs)
-    _log(spark, wh, "sales_transform", "transform", days[0], "SUCCESS", run.ods_rows)
+    WH.rewrite_partitions_safely(merged, wh.mart, "report_date")
+    drop_scratch(spark, rows)
+    _log(spark, wh, "sales_transform", "transform", days, "SUCCESS", per_day)
     return run
 
 
@@ -339,9 +346,10 @@ def sales_weather_mart_job(spark: SparkSession, clean: DataFrame, stores: DataFr
     """Build mart rows for the given sale days (all when None) and upsert
     them, rewriting only the touched report dates.  Returns the mart."""
     lines = clean if days is None else lines_of_days(clean, _as_dates(days))
-    rows = M.build_mart_rows(lines, stores, products, weather_daily)
+    rows = cut_lineage(M.build_mart_rows(lines, stores, products, weather_daily))
     target = WH.read_partitions(spark, wh.mart, MART, "report_date", rows)
     WH.rewrite_partitions_safely(M.upsert_mart(target, rows, now), wh.mart, "report_date")
+    drop_scratch(spark, rows)
     return read_mart(spark, wh)
 
 

@@ -7,6 +7,7 @@ only events whose id is not yet in the touched log dates are appended.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.identity import EVENT_CONTENT, content_id
 from tillcast.operators.quality import enforce_constraints
 from tillcast.schemas import RUN_LOG, RUN_STATUSES
-from tillcast.sources.warehouse import append_partitioned, exists
+from tillcast.sources.warehouse import append_partitioned, exists, only_touched
 
 def run_log_rules():
     """Constraints of the run log, in reporting order."""
@@ -45,8 +46,7 @@ def append_events(spark: SparkSession, events: DataFrame, root: str) -> None:
         .withColumn("log_date", F.to_date("log_timestamp"))
     log_path, rej_path = f"{root}/events", f"{root}/rejected"
     if exists(spark, log_path):
-        dates = keyed.select("log_date").distinct()
-        seen = spark.read.parquet(log_path).join(dates, "log_date", "left_semi").select("event_id")
+        seen = only_touched(spark.read.parquet(log_path), keyed, ["log_date"]).select("event_id")
         keyed = keyed.join(seen, "event_id", "left_anti")
     append_partitioned(keyed.dropDuplicates(["event_id"]), log_path, "log_date")
     rej = rejected.withColumn("event_id", content_id(["log_id"] + EVENT_CONTENT))
@@ -68,12 +68,11 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/events").select(*RUN_LOG.fieldNames())
 
 
-def job_event(spark: SparkSession, dag_id: str, task_id: str, execution_date, status: str,
-              rows_affected: int | None = None, error: str | None = None,
-              at: dt.datetime | None = None) -> DataFrame:
-    """One run event built on the driver (a single row, not data)."""
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ex = execution_date if isinstance(execution_date, dt.datetime) else \
-        dt.datetime.combine(dt.date.fromisoformat(str(execution_date)), dt.time())
+def job_events(spark: SparkSession, dag_id: str, task_id: str, status: str,
+               rows_by_day: Mapping[dt.date, int | None], error: str | None = None) -> DataFrame:
+    """One run event for each day that a job handled (as many rows as days)."""
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log_id = int(at.timestamp() * 1_000_000)
-    return spark.createDataFrame([(log_id, dag_id, task_id, ex, status, rows_affected, error, at)], RUN_LOG)
+    return spark.createDataFrame(
+        [(log_id + i, dag_id, task_id, dt.datetime.combine(day, dt.time()), status, rows, error, at)
+         for i, (day, rows) in enumerate(rows_by_day.items())], RUN_LOG)

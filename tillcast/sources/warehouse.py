@@ -59,11 +59,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
                        max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` replacing only the partitions it contains.
 
-    Rows are clustered by partition value first so each date is written by
-    few tasks (few files), however many input partitions there are.
+    Rows are clustered by partition value, so each date has few files, and
+    adaptive execution splits a date that is large for one task over several.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
+    (df.hint("rebalance", *cols)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
@@ -73,8 +73,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
 
 def append_partitioned(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
-     .write.mode("append").partitionBy(*cols).parquet(path))
+    df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
 
 
 def rewrite_partitions_safely(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
@@ -88,26 +87,22 @@ def rewrite_partitions_safely(df: DataFrame, path: str, partition_by: str | list
     drop_scratch(df.sparkSession, staged)
 
 
-MAX_LISTED_PARTITIONS = 20_000
-
-
 def only_touched(table: DataFrame, new: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of a partitioned ``table`` in the partitions that ``new`` touches.
 
-    The distinct partition values of the batch (a few per hourly or daily
-    run) are collected and turned into a filter on the partition columns
-    alone, which Spark applies while listing files: untouched partitions are
-    never read, however large the table grows.  A batch touching more than
-    ``MAX_LISTED_PARTITIONS`` partitions falls back to a semi join.
+    The smallest and largest value of each partition column (two values per
+    column, whatever the batch) bound the folders that are listed and read; a
+    semi join then keeps exactly the touched partitions.  NULL is a partition
+    value like any other.
     """
-    values = new.select(*cols).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return table.join(new.select(*cols).distinct(), cols, "left_semi")
-    if not values:
-        return table.limit(0)
-    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in cols])
-    wanted = ["\u0001".join("" if v is None else str(v) for v in row) for row in values]
-    return table.where(key.isin(wanted))
+    bounds = new.agg(*[f(c).alias(f"{n}_{c}") for c in cols for n, f in (("low", F.min), ("high", F.max))],
+                     *[F.count_if(F.isnull(c)).alias(f"nulls_{c}") for c in cols]).first()
+    for c in cols:
+        near = F.lit(False) if bounds[f"low_{c}"] is None else F.col(c).between(bounds[f"low_{c}"], bounds[f"high_{c}"])
+        table = table.where(near | F.isnull(c) if bounds[f"nulls_{c}"] else near)
+    touched = new.select(*[F.col(c).alias(f"touched_{c}") for c in cols]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"touched_{c}")) for c in cols]
+    return table.join(touched, same, "left_semi")
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
