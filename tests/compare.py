@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["receipt_lines", "weather_payloads", "shops", "goods", "city_aliases", "shop_feed", "goods_feed",
-          "weather_daily_prior", "mart_snapshot", "task_events", "check_runs"]
+          "weather_daily_prior", "mart_snapshot", "task_events", "check_runs", "forecast_payloads"]
 
 
 def data_root() -> str:

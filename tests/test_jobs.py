@@ -111,7 +111,7 @@ def test_sequential_changes_equal_first_insert_then_last_update(spark, small):
     r = result.where("store_id = 99").first()
     assert (r.store_name, r.city_id, r.city_name, r.store_type, r.opening_date, r.is_active) == \
         ("renamed", 5, "Y", None, dt.date(2020, 1, 1), None)
-    assert rejected.first().reject_reason == "store_name_missing"
+    assert rejected.first().reject_reason == "missing_name"
 
 
 def test_stream_daily_weather_equals_batch_for_closed_days(spark, small):

@@ -33,48 +33,31 @@ class DimensionSpec:
 
 
 def _store_rules():
-    return [("store_name_missing", F.col("store_name").isNull()),
-            ("store_type_not_allowed",
+    return [("missing_name", F.col("store_name").isNull()),
+            ("unknown_store_type",
              F.col("store_type").isNotNull() & ~F.col("store_type").isin(STORE_TYPES))]
 
 
 def _product_rules():
-    return [("negative_base_price", F.coalesce(F.col("base_price") < 0, F.lit(False)))]
+    return [("negative_price", F.col("base_price") < 0)]
 
 
 STORES_SPEC = DimensionSpec("store_id", ["store_name", "city_name", "store_type"], _store_rules)
 PRODUCTS_SPEC = DimensionSpec("product_id", ["product_name", "category", "base_price"], _product_rules)
 
 
-def split_changes(feed: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
-    """Distinct changes split into (accepted, rejected with a reason)."""
-    distinct = feed.distinct()
-    reason = F.lit(None).cast("string")
-    for name, cond in reversed(list(spec.rules())):
-        reason = F.when(F.coalesce(cond, F.lit(False)), F.lit(name)).otherwise(reason)
-    tagged = distinct.withColumn("reject_reason", reason)
-    return (tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-            tagged.where(F.col("reject_reason").isNotNull()))
+def judge_changes(feed: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Distinct changes with ``reject_reason``, NULL where the change applies.
 
-
-def assert_no_conflicts(accepted: DataFrame, spec: DimensionSpec) -> None:
-    clash = (accepted.groupBy(spec.key, "changed_at").count().where(F.col("count") > 1)
-             .limit(1).count())
-    if clash:
-        raise ConflictingChanges(f"two different changes share {spec.key} and changed_at")
-
-
-def set_aside_conflicts(accepted: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
-    """Split off changes whose (key, changed_at) is shared by a different change.
-
-    Neither of two such changes can be ordered before the other, so both are
-    set aside with reason ``conflicting_change`` rather than guessing a winner.
+    Two different changes of one key at one time cannot be ordered, so both
+    are rejected as ``conflicting_change`` rather than guessing a winner.
     """
-    w_counts = accepted.groupBy(spec.key, "changed_at").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = accepted.join(w_counts, [spec.key, "changed_at"], "inner")
-    clean = tagged.where(F.col("_n") == 1).drop("_n")
-    conflicts = tagged.where(F.col("_n") > 1).drop("_n").withColumn("reject_reason", F.lit("conflicting_change"))
-    return clean, conflicts
+    reason = F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in spec.rules()])
+    changes = feed.distinct().withColumn("reject_reason", reason)
+    clashes = (changes.where(F.col("reject_reason").isNull()).groupBy(spec.key, "changed_at").count()
+               .where(F.col("count") > 1).select(spec.key, "changed_at", F.lit("conflicting_change").alias("_clash")))
+    return (changes.join(clashes, [spec.key, "changed_at"], "left")
+            .withColumn("reject_reason", F.coalesce("reject_reason", "_clash")).drop("_clash"))
 
 
 def net_changes(accepted: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -94,18 +77,20 @@ def sync_dimension(target: DataFrame, feed: DataFrame, spec: DimensionSpec, now,
     on_conflict -- ``fail`` raises when two different accepted changes share a
     key and change time; ``set_aside`` rejects both and applies the rest.
     """
-    accepted, rejected = split_changes(feed, spec)
-    if on_conflict == "fail":
-        assert_no_conflicts(accepted, spec)
-    elif on_conflict == "set_aside":
-        accepted, conflicts = set_aside_conflicts(accepted, spec)
-        rejected = rejected.unionByName(conflicts)
-    else:
+    if on_conflict not in ("fail", "set_aside"):
         raise ValueError(f"on_conflict must be 'fail' or 'set_aside', not {on_conflict!r}")
+    judged = judge_changes(feed, spec)
+    if on_conflict == "fail" and not judged.where(F.col("reject_reason") == "conflicting_change").isEmpty():
+        raise ConflictingChanges(f"two different changes share {spec.key} and changed_at")
+    return apply_changes(target, judged, spec, now), judged.where(F.col("reject_reason").isNotNull())
+
+
+def apply_changes(target: DataFrame, judged: DataFrame, spec: DimensionSpec, now) -> DataFrame:
+    """The dimension after all changes that were not rejected."""
+    accepted = judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     changes = net_changes(accepted, spec)
     ts = F.lit(str(now)).cast("timestamp_ntz")
-    result = upsert(target, changes, [spec.key], update_cols=list(spec.updated),
-                    on_update={"etl_updated_at": ts},
-                    on_insert={"etl_created_at": ts, "etl_updated_at": ts},
-                    check_unique=False)
-    return result, rejected
+    return upsert(target, changes, [spec.key], update_cols=list(spec.updated),
+                  on_update={"etl_updated_at": ts},
+                  on_insert={"etl_created_at": ts, "etl_updated_at": ts},
+                  check_unique=False)

@@ -12,13 +12,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.numeric import count_where
-from tillcast.operators.sales import raw_amount, sale_day_filter
+from tillcast.schemas import CHECK_RESULTS
+from tillcast.operators.sales import raw_amount, sale_days_filter
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +150,8 @@ class Metric:
     """A one-value metric to compare with an expected value.
 
     ``value`` is a Column aggregate evaluated over ``source`` (one row), or
-    ``sql`` a query text with named parameters, whose whole first row counts.
+    ``sql`` a query text with named parameters, or ``rows`` a DataFrame, whose
+    whole first row counts.
     ``expected`` is a number, text, date, time or truth value; for
     ``between``, a (low, high) pair; for a row of several columns, a tuple.
     """
@@ -159,6 +162,7 @@ class Metric:
     value: Column | None = None
     sql: str | None = None
     args: Mapping[str, object] | None = None
+    rows: DataFrame | None = None
 
 
 def _validate(m: Metric) -> str:
@@ -184,60 +188,66 @@ def _same_kind(kind: T.DataType, expected: object) -> bool:
     return isinstance(expected, str) and isinstance(kind, T.StringType)
 
 
-def _compare(actual: Column, kind: T.DataType, expected: object, op: str, tolerance: float | None) -> Column:
-    bounds = expected if op == "between" else (expected,)
-    if not all(_same_kind(kind, bound) for bound in bounds):
-        return F.lit(False)
-    number = isinstance(kind, T.NumericType)
-    a = actual.cast("double") if number else actual
-    low, high = (F.lit(float(b) if number else b) for b in (bounds[0], bounds[-1]))
-    if op == "eq" and tolerance is not None and number:
-        return F.abs(a - low) <= F.lit(float(tolerance))
-    return {"eq": a == low, "lt": a < low, "gt": a > low, "lte": a <= low, "gte": a >= low,
-            "between": (a >= low) & (a <= high)}[op]
-
-
-def _verdict(row: DataFrame, columns: Sequence[str], m: Metric, op: str) -> Column:
-    """``check_id, actual, passed`` of one metric; types or widths that do not fit fail the check."""
-    kinds = [row.schema[c].dataType for c in columns]
-    if len(columns) == 1:
-        ok = _compare(F.col(columns[0]), kinds[0], m.expected, op, m.tolerance)
-        actual = F.col(columns[0]).cast("string")
-    else:
-        fits = op == "eq" and isinstance(m.expected, (list, tuple)) and len(m.expected) == len(columns)
-        ok = F.lit(fits)
-        for c, kind, value in zip(columns, kinds, m.expected if fits else [None] * len(columns), strict=True):
-            ok = ok & F.coalesce(_compare(F.col(c), kind, value, op, m.tolerance), F.lit(False))
-        actual = F.concat(F.lit("("), F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in columns]), F.lit(")"))
-    return F.struct(F.lit(m.check_id).alias("check_id"), actual.alias("actual"), F.coalesce(ok, F.lit(False)).alias("passed"))
-
-
-def assert_metrics(spark: SparkSession, source: DataFrame, metrics: Sequence[Metric],
+def _order(row: DataFrame, bound: Sequence[object], tolerance: float | None) -> Column:
+    """-1, 0 or 1: how the row compares with ``bound``; the first difference decides."""
+    order = F.lit(0)
+    for field, value in reversed(list(zip(row.schema, bound, strict=True))):
+        number = isinstance(field.dataType, T.NumericType)
+        actual = F.col(field.name).cast("double") if number else F.col(field.name)
+        wanted = F.lit(float(value) if number else value)
+        same = actual == wanted if tolerance is None or not number else F.abs(actual - wanted) <= tolerance
+        order = F.when(same, order).when(actual < wanted, -1).otherwise(1)
+    return order
+
+
+def _verdict_struct(row: DataFrame, m: Metric) -> Column:
+    """``check_id, actual, passed`` of a metric whose values are the columns of ``row``.
+
+    NULLs, and types or widths that cannot be compared, fail the check.
+    """
+    op = m.operator.lower()
+    bounds = m.expected if op == "between" else (m.expected,)
+    if len(row.columns) == 1:
+        bounds = [(bound,) for bound in bounds]
+    fits = all(isinstance(bound, (list, tuple)) and len(bound) == len(row.columns)
+               and all(_same_kind(f.dataType, v) for f, v in zip(row.schema, bound, strict=True)) for bound in bounds)
+    passed = F.lit(False)
+    if fits:
+        low, high = (_order(row, bound, m.tolerance if op == "eq" else None) for bound in (bounds[0], bounds[-1]))
+        passed = {"eq": low == 0, "lt": low < 0, "gt": low > 0, "lte": low <= 0, "gte": low >= 0,
+                  "between": (low >= 0) & (high <= 0)}[op]
+        for name in row.columns:
+            passed = passed & F.col(name).isNotNull()
+    texts = [F.col(name).cast("string") for name in row.columns]
+    actual = texts[0] if len(texts) == 1 else F.concat(
+        F.lit("("), F.concat_ws(", ", *[F.coalesce(text, F.lit("NULL")) for text in texts]), F.lit(")"))
+    return F.struct(F.lit(m.check_id).alias("check_id"), actual.alias("actual"), passed.alias("passed"))
+
+
+def assert_metrics(spark: SparkSession, source: DataFrame | None, metrics: Sequence[Metric],
                    fail_on_error: bool = False) -> DataFrame:
     """Evaluate every metric and report one verdict row per check.
 
-    Column metrics over ``source`` are computed together in one aggregate; SQL
-    metrics run as parameterized queries and contribute their first row.
+    Column metrics over ``source`` are computed together in one aggregate; the
+    others contribute the first row of their query or DataFrame.  Rows compare
+    column by column, and the first difference decides.
     No row or a NULL value fails.  An unknown operator or malformed range
     raises before anything runs.  With ``fail_on_error`` the verdicts are
     computed first and a failure then raises.
     """
     ops = [_validate(m) for m in metrics]
-    col_metrics = [m for m in metrics if m.value is not None]
+    column_metrics = [m for m in metrics if m.value is not None]
     parts: list[DataFrame] = []
-    if col_metrics:
-        row = source.agg(*[m.value.alias(f"metric_{i}") for i, m in enumerate(col_metrics)])
+    if column_metrics:
+        row = source.agg(*[m.value.alias(f"metric_{i}") for i, m in enumerate(column_metrics)])
         parts.append(row.select(F.inline(F.array(*[
-            _verdict(row, [f"metric_{i}"], m, m.operator.lower()) for i, m in enumerate(col_metrics)]))))
+            _verdict_struct(row.select(f"metric_{i}"), m) for i, m in enumerate(column_metrics)]))))
     for m in metrics:
-        if m.sql is not None:
-            q = spark.sql(m.sql, args=dict(m.args or {}))
-            q = q.toDF(*[f"metric_{i}" for i in range(len(q.columns))]).limit(1)
-            one = q.select(F.inline(F.array(_verdict(q, q.columns, m, m.operator.lower()))))
-            parts.append(one)
-    actuals = parts[0]
-    for p in parts[1:]:
-        actuals = actuals.unionByName(p)
+        if m.value is None:
+            rows = m.rows if m.rows is not None else spark.sql(m.sql, args=dict(m.args or {}))
+            row = rows.toDF(*[f"metric_{i}" for i in range(len(rows.columns))]).limit(1)
+            parts.append(row.select(F.inline(F.array(_verdict_struct(row, m)))))
+    actuals = reduce(DataFrame.unionByName, parts)
     rows = []
     for m, op in zip(metrics, ops):
         exp_text = (f"[{m.expected[0]}, {m.expected[1]}]" if op == "between" else str(m.expected))
@@ -300,48 +310,65 @@ DAILY_CHECKS = ["negative_amounts", "null_store_ids", "future_transactions", "or
 
 def daily_quality_checks(staged: DataFrame, stores: DataFrame, products: DataFrame, day, now,
                          quantity_limit: int = 1000, amount_limit: int = 50000) -> DataFrame:
-    """The eight daily checks of one sale day, one verdict row each.
+    """The eight daily checks of one sale day, one verdict row each."""
+    return daily_quality_checks_by_day(staged, stores, products, [day], now, quantity_limit,
+                                       amount_limit).drop("check_day")
 
-    Two scans: the day's lines (a range filter that Parquet statistics prune)
-    feed seven counts in one aggregate, with the store and product lookups as
-    left joins against the key sets; the future-date check reads the single
-    ``transaction_date`` column of the whole table.
+
+def daily_quality_checks_by_day(staged: DataFrame, stores: DataFrame, products: DataFrame, days: Sequence, now,
+                                quantity_limit: int = 1000, amount_limit: int = 50000) -> DataFrame:
+    """The eight daily checks of each sale day in ``days``, one verdict row each.
+
+    Two scans: the lines of the days feed seven counts in one aggregate, with
+    the store and product lookups as left joins against the key sets; the
+    future-date check reads the single ``transaction_date`` column of the whole
+    table.  A day without lines fails ``has_data`` and passes what counts lines.
     """
+    days = sorted({str(day) for day in days})
     store_keys = stores.select(F.col("store_id").alias("_sk")).distinct().withColumn("_s", F.lit(True))
     product_keys = products.select(F.col("product_id").alias("_pk")).distinct().withColumn("_p", F.lit(True))
-    lines = (staged.where(sale_day_filter(day))
-             .select("store_id", "product_id", "quantity", "unit_price")
+    lines = (staged.where(sale_days_filter(days))
+             .select(F.to_date("transaction_date").alias("check_day"), "store_id", "product_id", "quantity", "unit_price")
              .join(store_keys, F.col("store_id") == F.col("_sk"), "left")
              .join(product_keys, F.col("product_id") == F.col("_pk"), "left"))
     amount = raw_amount(lines)
-    day_counts = lines.agg(
+    counts = lines.groupBy("check_day").agg(
         count_where(amount < 0).alias("negative_amounts"),
         count_where(F.col("store_id").isNull()).alias("null_store_ids"),
         count_where(F.col("_s").isNull()).alias("orphan_stores"),
         count_where(F.col("_p").isNull()).alias("orphan_products"),
         count_where(F.col("quantity") > quantity_limit).alias("large_quantities"),
         count_where(amount > amount_limit).alias("large_amounts"),
-        (F.count(F.lit(1)) > 0).cast("bigint").alias("has_data"),
+        F.lit(1).cast("bigint").alias("has_data"),
     )
-    future = staged.agg(count_where(F.col("transaction_date") > _ts(now)).alias("future_transactions"))
-    out = unpivot_counts(day_counts, [c for c in DAILY_CHECKS if c != "future_transactions"], "actual_value")
-    out = out.unionByName(unpivot_counts(future, ["future_transactions"], "actual_value"))
+    all_days = F.explode(F.array(*[F.lit(day).cast("date") for day in days])).alias("check_day")
+    future = (staged.agg(count_where(F.col("transaction_date") > _ts(now)).alias("actual_value"))
+              .select(all_days, F.lit("future_transactions").alias("check_name"), "actual_value"))
+    of_lines = [c for c in DAILY_CHECKS if c != "future_transactions"]
+    wanted = staged.sparkSession.range(1).select(all_days)
+    out = (wanted.join(counts, "check_day", "left").na.fill(0)
+           .unpivot(["check_day"], of_lines, "check_name", "actual_value").unionByName(future))
     expected = F.when(F.col("check_name") == "has_data", F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-    return (out.withColumn("actual_value", F.col("actual_value").cast("bigint"))
-            .withColumn("expected_value", expected)
+    return (out.withColumn("expected_value", expected)
             .withColumn("passed", F.col("actual_value") == F.col("expected_value")))
 
 
 def check_results_rows(verdicts: DataFrame, table_name: str, day, checked_at, batch_id: str,
-                       actual: str = "actual", expected: Column | None = None) -> DataFrame:
-    """Verdicts in the stored check-results layout; without ``day``, each verdict has its own ``check_day``."""
-    exp = expected if expected is not None else F.lit(0).cast("bigint")
-    return verdicts.select(
-        "check_name", F.lit(table_name).alias("table_name"), F.col("check_day") if day is None else F.lit(str(day)).cast("date").alias("check_day"),
-        F.lit("eq").alias("operator"), exp.alias("expected_value"),
-        F.col(actual).cast("bigint").alias("actual_value"), "passed",
-        (F.col("details") if "details" in verdicts.columns else F.lit(None).cast("string")).alias("details"),
-        _ts(checked_at).alias("checked_at"), F.lit(batch_id).alias("batch_id"))
+                       actual: str = "actual") -> DataFrame:
+    """Verdicts in the stored check-results layout; without ``day``, each verdict has its own ``check_day``.
+
+    ``result_id`` is the same whenever the same check of a day is stored for the same batch and time.
+    """
+    rows = verdicts.withColumns({
+        "table_name": F.lit(table_name), "operator": F.lit("eq"), "actual_value": F.col(actual).cast("bigint"),
+        "checked_at": _ts(checked_at), "batch_id": F.lit(batch_id)})
+    if day is not None:
+        rows = rows.withColumn("check_day", F.lit(str(day)).cast("date"))
+    for name, default in (("expected_value", F.lit(0).cast("bigint")), ("details", F.lit(None).cast("string"))):
+        if name not in verdicts.columns:
+            rows = rows.withColumn(name, default)
+    result_id = F.xxhash64("table_name", "check_name", "check_day", "checked_at", "batch_id")
+    return rows.withColumn("result_id", result_id).select(*CHECK_RESULTS.fieldNames())
 
 
 def failed_checks(verdicts: DataFrame, blocking: Sequence[str] | None = None) -> list[str]:

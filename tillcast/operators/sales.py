@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ def sale_day_filter(day: dt.date | str, column: str = "transaction_date") -> Col
     return (F.col(column) >= start) & (F.col(column) < start + F.expr("INTERVAL 1 DAY"))
 
 
+def sale_days_filter(days: Sequence[dt.date | str], column: str = "transaction_date") -> Column:
+    """``column`` on one of ``days``; Parquet can skip on the range from the first day to the last."""
+    first, last = (F.lit(str(day)).cast("date").cast("timestamp_ntz") for day in (min(days), max(days)))
+    span = (F.col(column) >= first) & (F.col(column) < last + F.expr("INTERVAL 1 DAY"))
+    return span & F.to_date(column).isin([F.lit(str(day)).cast("date") for day in days])
+
+
 def scan_sales_day(staged: DataFrame, day: dt.date | str) -> DataFrame:
     """The six business columns of the staged lines sold on ``day``."""
     return staged.where(sale_day_filter(day)).select(*SALES_BUSINESS_COLUMNS)
@@ -217,6 +225,35 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return frames[0]
 
 
+LINE_KEY = SALES_BUSINESS_COLUMNS
+LINE_SOURCE = ["_imported_at", "_batch_id", "_source_file"]
+
+
+def line_copies(staged: DataFrame) -> DataFrame:
+    """Distinct staged lines by import: the six business columns, where the
+    line came from, and ``held``, how often it came from there."""
+    return staged.groupBy(*LINE_KEY, *LINE_SOURCE).agg(F.count(F.lit(1)).alias("held"))
+
+
+def one_line_each(copies: DataFrame) -> DataFrame:
+    """Each line of ``line_copies`` once, with the number of its copies, its
+    earliest import time and the import it is kept from (``kept_from``)."""
+    source = F.struct(F.isnull("_imported_at").alias("undated"), *LINE_SOURCE)
+    return copies.groupBy(*LINE_KEY).agg(F.sum("held").alias("copies"),
+                                         F.min("_imported_at").alias("first_imported_at"),
+                                         F.min(source).alias("kept_from"))
+
+
+def removed_copies(copies: DataFrame, lines: DataFrame) -> DataFrame:
+    """The copies that ``one_line_each`` left out, with their import and their number (``removed``)."""
+    repeated = lines.where(F.col("copies") > 1).select(*[F.col(c).alias(f"k_{c}") for c in LINE_KEY], "kept_from")
+    same_line = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in LINE_KEY]
+    kept = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"kept_from.{c}")) for c in LINE_SOURCE])
+    return (copies.join(repeated, same_line)
+            .withColumn("removed", F.col("held") - kept.cast("bigint")).where(F.col("removed") > 0)
+            .select(*LINE_KEY, *LINE_SOURCE, "removed"))
+
+
 def late_line_days(staged: DataFrame) -> DataFrame:
     """Sale days that got lines after their nightly load (02:00 the next day)."""
     sale_date = F.to_date("transaction_date")

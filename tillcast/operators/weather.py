@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import weather_json as wj
@@ -65,14 +66,14 @@ def quarantine(payloads: DataFrame) -> DataFrame:
             .select("payload_id", "object_key", "reason"))
 
 
-def typed_documents(payloads: DataFrame) -> DataFrame:
+def typed_documents(payloads: DataFrame, keep: Sequence[str] = ("payload_id", "object_key")) -> DataFrame:
     """Every landed document with its rejection reason and typed reading
-    fields, from a single parse of each body."""
+    fields, from a single parse of each body; of the other columns, those in ``keep``."""
     classified = classify_payloads(payloads)
     doc = F.col("_doc")
     fields = wj.reading_fields(doc)
     return classified.select(
-        *[c for c in ("payload_id", "object_key") if c in payloads.columns],
+        *[c for c in keep if c in payloads.columns],
         "body", "reason",
         wj.text_at(doc, "$.name").alias("city_name"),
         *[fields[k].alias(k) for k in ["extracted_temperature", "extracted_humidity",
@@ -113,6 +114,96 @@ def stage_readings(payloads: DataFrame, ingested_at: dt.datetime | str) -> DataF
     return readings_from_typed(typed_documents(bodies), ingested_at, bodies_distinct=True)
 
 
+def reading_arrivals(payloads: DataFrame) -> DataFrame:
+    """One row per distinct valid body: its typed fields, without the text, and
+    when its first copy landed (``arrived_at``).
+
+    Documents are parsed where they are read and made distinct by the hash of
+    their text, so no text is shuffled.
+    """
+    typed = typed_documents(payloads, keep=["landed_at"]).where(F.col("reason").isNull())
+    return (typed.withColumn("ingestion_id", body_identity(F.col("body")))
+            .groupBy("ingestion_id", "city_name", "extracted_temperature", "extracted_humidity",
+                     "extracted_pressure", "weather_main", "extraction_timestamp")
+            .agg(F.min("landed_at").alias("arrived_at")))
+
+
+def late_days(arrivals: DataFrame, lateness_hours: int = 1) -> DataFrame:
+    """UTC days with readings that arrived more than ``lateness_hours`` after the day's end."""
+    day = F.to_date("extraction_timestamp")
+    closes = F.date_add(day, 1).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
+    return (arrivals.where(F.col("arrived_at") > closes)
+            .groupBy(day.alias("reading_date"))
+            .agg(F.count(F.lit(1)).alias("late_readings"), F.max("arrived_at").alias("last_arrived_at")))
+
+
+def missing_hours(readings: DataFrame, aliases: DataFrame, stores: DataFrame, start: dt.date | str,
+                  end: dt.date | str) -> DataFrame:
+    """Gaps of whole UTC hours without any reading, per store city, from the
+    first hour of ``start`` to the last of ``end``.
+
+    Hours are numbered from the start of the span.  Each city gets a closing
+    mark one hour past the span, so a gap is the distance between two
+    neighbouring hours that the city has; a city's hours are bounded by the span.
+    """
+    first = F.lit(str(start)).cast("date")
+    hours = F.date_diff(F.date_add(F.lit(str(end)).cast("date"), 1), first) * 24
+    cities = stores.select("city_name").distinct()
+    at = F.col("extraction_timestamp")
+    present = (normalize_city(readings.select("city_name", "extraction_timestamp"), aliases)
+               .select("city_name", (F.date_diff(F.to_date(at), first) * 24 + F.hour(at)).alias("hour"))
+               .where((F.col("hour") >= 0) & (F.col("hour") < hours)).distinct()
+               .join(cities, "city_name", "left_semi"))
+    marks = present.unionByName(cities.withColumn("hour", hours))
+    before = F.lag("hour", 1, -1).over(Window.partitionBy("city_name").orderBy("hour"))
+
+    def start_of(hour: Column) -> Column:
+        return first.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour)
+
+    return (marks.withColumn("before", before).where(F.col("hour") > F.col("before") + 1)
+            .select("city_name", start_of(F.col("before") + 1).alias("gap_start"),
+                    start_of(F.col("hour") - 1).alias("gap_end"),
+                    (F.col("hour") - F.col("before") - 1).cast("bigint").alias("missing_hours")))
+
+
+def archive_differences(readings: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per UTC day, staged readings without an archived line and archived lines
+    without a staged reading; days on which both agree give no row.
+
+    ``archived`` holds the stored lines (``value``) and their date folders.
+    Both sides are reduced to the hash of the line as the archive stores it,
+    and meet in one aggregate.
+    """
+    staged = archive_rows(readings)
+    day = F.make_date(*[F.col(part).cast("int") for part in ("year", "month", "day")])
+    sides = [side.select(day.alias("reading_date"), F.sha2("value", 256).alias("line"),
+                         F.lit(i == 0).alias("staged"), F.lit(i == 1).alias("archived"))
+             for i, side in enumerate((staged, archived))]
+    lines = (sides[0].unionByName(sides[1]).groupBy("reading_date", "line")
+             .agg(F.count_if("staged").alias("staged"), F.count_if("archived").alias("archived")))
+    only_staged, only_archived = (F.sum(F.when(F.col(other) == 0, F.col(own)).otherwise(0))
+                                  for own, other in (("staged", "archived"), ("archived", "staged")))
+    return (lines.groupBy("reading_date")
+            .agg(only_staged.alias("staged_not_archived"), only_archived.alias("archived_not_staged"))
+            .where((F.col("staged_not_archived") > 0) | (F.col("archived_not_staged") > 0)))
+
+
+def archive_rows(readings: DataFrame) -> DataFrame:
+    """Readings as single-line documents with their UTC hour partition values.
+
+    A document already on one line is stored as received; a pretty-printed
+    one is re-serialized on one line (values and non-ASCII text kept), so
+    only those are parsed again.
+    """
+    ts = F.col("extraction_timestamp")
+    raw = F.col("raw_json")
+    one_line = F.when(raw.contains("\n") | raw.contains("\r"), F.to_json(wj.parsed(raw))).otherwise(raw)
+    return readings.select(
+        one_line.alias("value"),
+        F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"),
+        F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH").alias("hour"))
+
+
 def normalize_city(df: DataFrame, aliases: DataFrame, column: str = "city_name",
                    out: str | None = None) -> DataFrame:
     """Map ``column`` to the canonical store-table spelling by exact alias match.

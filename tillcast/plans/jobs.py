@@ -6,6 +6,7 @@ Layout under ``warehouse``:
     staging/quarantine       documents that could not be staged
     archive/weather          JSON lines, year=/month=/day=/hour=
     ods/sales                cleaned lines, partitioned by sale_date
+    ods/stores, ods/products dimensions, written as whole versions
     ods/weather_daily        city-days, partitioned by date
     mart/daily_sales_weather store-days, partitioned by report_date
     audit/run_log            run events, partitioned by log_date
@@ -64,6 +65,14 @@ class Warehouse:
     def ods_sales(self) -> str:
         return self.path("ods/sales")
 
+    @property
+    def stores(self) -> str:
+        return self.path("ods/stores")
+
+    @property
+    def products(self) -> str:
+        return self.path("ods/products")
+
     @property
     def weather_daily(self) -> str:
         return self.path("ods/weather_daily")
@@ -105,8 +114,8 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _log(spark: SparkSession, wh: Warehouse, dag: str, task: str, days, status: str,
-         rows: Mapping[dt.date, int] | None = None, error: str | None = None) -> None:
+def log_run(spark: SparkSession, wh: Warehouse, dag: str, task: str, days, status: str,
+            rows: Mapping[dt.date, int] | None = None, error: str | None = None) -> None:
     """Append one event of this job's own run for each day it handles."""
     rows_by_day = {day: (rows or {}).get(day, None if rows is None else 0) for day in _as_dates(days)}
     run_log.append_job_event(spark, run_log.job_events(spark, dag, task, status, rows_by_day, error), wh.run_log)
@@ -162,6 +171,15 @@ def merge_into_partitions(spark: SparkSession, new: DataFrame, path: str, schema
     WH.append_partitioned(new, path, partition_by)
 
 
+def set_aside(spark: SparkSession, judged: DataFrame, key: str, path: str, now) -> None:
+    """Append the rows that have a ``reason`` to a quarantine table, each ``key`` once."""
+    rejected = (judged.where(F.col("reason").isNotNull())
+                .withColumn("set_aside_at", F.lit(str(now)).cast("timestamp_ntz")))
+    if WH.exists(spark, path):
+        rejected = rejected.join(spark.read.parquet(path).select(key), key, "left_anti")
+    rejected.write.mode("append").parquet(path)
+
+
 def weather_ingestion_job(spark: SparkSession, payloads: DataFrame, wh: Warehouse,
                           now: dt.datetime | str | None = None) -> DataFrame:
     """Archive and stage each valid landed document once; set the rest aside.
@@ -187,11 +205,7 @@ def stage_weather(spark: SparkSession, payloads: DataFrame, wh: Warehouse,
     if archive:
         WF.write_archive(spark, staged, wh.archive)
     merge_into_partitions(spark, staged, wh.weather_raw, WEATHER_RAW, "reading_date", "ingestion_id")
-    rejected = (typed.where(F.col("reason").isNotNull()).select("payload_id", "object_key", "reason")
-                .withColumn("set_aside_at", F.lit(str(now)).cast("timestamp_ntz")))
-    if WH.exists(spark, wh.quarantine):
-        rejected = rejected.join(spark.read.parquet(wh.quarantine).select("payload_id"), "payload_id", "left_anti")
-    rejected.write.mode("append").parquet(wh.quarantine)
+    set_aside(spark, typed.select("payload_id", "object_key", "reason"), "payload_id", wh.quarantine, now)
     drop_scratch(spark, staged)
     drop_scratch(spark, typed)
     return read_readings(spark, wh)
@@ -253,23 +267,37 @@ def _as_dates(days) -> list[dt.date]:
     return sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
 
 
-def _days_filter(days: Sequence[dt.date], column: str = "transaction_date"):
-    cond = F.lit(False)
-    for d in days:
-        cond = cond | S.sale_day_filter(d, column)
-    return cond
-
-
 def lines_of_days(lines: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """Lines sold on ``days``.  A range on the sale time reaches the Parquet
     scan; when the table is partitioned by ``sale_date`` (staging is), that
     column is filtered too, so only those folders are read."""
-    out = lines.where(_days_filter(days))
+    out = lines.where(S.sale_days_filter(days))
     if "sale_date" in lines.columns:
         out = out.where(F.col("sale_date").isin(list(days)))
     return out
 
 
+def load_sale_days(spark: SparkSession, staged: DataFrame, wh: Warehouse, days, batch_id: str, now,
+                   source: str = "sales_transform") -> tuple[dict[dt.date, int], list[str]]:
+    """Clean the staged lines of ``days``, replace those days in the ODS table
+    and store each day's verdicts of the blocking checks.
+
+    Returns the lines written per day and the names of failed checks.
+    """
+    days = _as_dates(days)
+    cleaned = S.clean_sales(lines_of_days(staged, days), source, batch_id, now) \
+        .withColumn("sale_date", F.to_date("transaction_date"))
+    WH.replace_partitions(cleaned, wh.ods_sales, "sale_date")
+    written = read_ods_days(spark, wh, days)
+    per_day = {r.day: r["count"] for r in written.groupBy(F.to_date("transaction_date").alias("day")).count().collect()}
+    verdicts = cut_lineage(Q.run_checks_by_day(written, days, now))
+    results = Q.check_results_rows(verdicts, "ods_sales", None, now, batch_id)
+    results.write.mode("append").partitionBy("check_day").parquet(wh.check_results)
+    failed = sorted(set(Q.failed_checks(verdicts, BLOCKING)), key=BLOCKING.index)
+    drop_scratch(spark, verdicts)
+    return per_day, failed
+
+
 def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFrame, wh: Warehouse,
                         days, batch_id: str, now, source: str = "sales_transform",
                         block_on_failure: bool = True) -> SalesRun:
@@ -286,30 +314,21 @@ def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFram
     days = _as_dates(days)
     label = days[0] if len(days) == 1 else f"{days[0]}..{days[-1]}"
     run = SalesRun(days)
-    _log(spark, wh, "sales_transform", "transform", days, "STARTED")
-    cleaned = S.clean_sales(lines_of_days(staged, days), source, batch_id, now) \
-        .withColumn("sale_date", F.to_date("transaction_date"))
-    ods_obs = Observation("ods_rows")
-    WH.replace_partitions(cleaned.observe(ods_obs, F.count(F.lit(1)).alias("n")), wh.ods_sales, "sale_date")
-    run.ods_rows = observed_rows(ods_obs)
-    written = read_ods_days(spark, wh, days)
-    per_day = {r.day: r["count"] for r in written.groupBy(F.to_date("transaction_date").alias("day")).count().collect()}
-    verdicts = cut_lineage(Q.run_checks_by_day(written, days, now))
-    results = Q.check_results_rows(verdicts, "ods_sales", None, now, batch_id)
-    results.write.mode("append").partitionBy("check_day").parquet(wh.check_results)
-    run.failed = sorted(set(Q.failed_checks(verdicts, BLOCKING)), key=BLOCKING.index)
-    drop_scratch(spark, verdicts)
+    log_run(spark, wh, "sales_transform", "transform", days, "STARTED")
+    per_day, run.failed = load_sale_days(spark, staged, wh, days, batch_id, now, source)
+    run.ods_rows = sum(per_day.values())
     if run.failed and block_on_failure:
-        _log(spark, wh, "sales_transform", "transform", days, "FAILED", per_day,
+        log_run(spark, wh, "sales_transform", "transform", days, "FAILED", per_day,
              f"checks failed for {label}: {', '.join(run.failed)}")
         raise Q.ChecksFailed(run.failed)
+    written = read_ods_days(spark, wh, days)
     rows = cut_lineage(M.sales_totals_rows(written, stores))
     run.mart_rows = rows.count()
     target = WH.read_partitions(spark, wh.mart, MART, "report_date", rows)
     merged = M.refresh_sales_totals(target, written, stores, now)
     WH.rewrite_partitions_safely(merged, wh.mart, "report_date")
     drop_scratch(spark, rows)
-    _log(spark, wh, "sales_transform", "transform", days, "SUCCESS", per_day)
+    log_run(spark, wh, "sales_transform", "transform", days, "SUCCESS", per_day)
     return run
 
 

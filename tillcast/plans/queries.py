@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import analytics as A
 from tillcast.operators import dimensions as D
+from tillcast.operators import forecasts as FC
 from tillcast.operators import identity as ID
 from tillcast.operators import mart as M
 from tillcast.operators import monitoring as MON
@@ -25,7 +26,8 @@ from tillcast.operators import quality as Q
 from tillcast.operators import sales as S
 from tillcast.operators import weather as W
 from tillcast.plans import jobs as J
-from tillcast.schemas import MART, STORES, PRODUCTS, SALES_EXPORT
+from tillcast.plans import upkeep as U
+from tillcast.schemas import MART, STORES, PRODUCTS, SALES_EXPORT, WEATHER_DAILY
 from tillcast.session import read_table, run_folder
 from tillcast.sources import jdbc as JD
 from tillcast.sources import run_log
@@ -35,6 +37,8 @@ NIGHTLY_RUN_AT = dt.datetime(2024, 5, 1, 2, 0, 0)
 SALE_DAY = dt.date(2024, 4, 15)
 AS_OF = dt.date(2024, 4, 30)
 MONITOR_NOW = dt.datetime(2024, 4, 30, 23, 0, 0)
+SPAN = dt.date(2024, 1, 1), dt.date(2024, 4, 30)
+LAST_RUN = dt.datetime(2024, 4, 30, 2, 0, 0)
 SOURCE = "sales_transform"
 
 
@@ -52,7 +56,7 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _daily_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return W.daily_weather(_readings(spark, folder), _t(spark, folder, "city_aliases"))
+    return W.daily_weather(W.reading_arrivals(_t(spark, folder, "weather_payloads")), _t(spark, folder, "city_aliases"))
 
 
 def _warehouse(spark: SparkSession, name: str) -> J.Warehouse:
@@ -161,7 +165,6 @@ def purge_expired_readings(spark, folder):
 
 def weather_daily_rollup_job(spark, folder):
     wh = _warehouse(spark, "weather_daily_rollup_job")
-    from tillcast.schemas import WEATHER_DAILY
     J.seed_table(_t(spark, folder, "weather_daily_prior"), wh.weather_daily, "date", WEATHER_DAILY)
     J.stage_weather(spark, _t(spark, folder, "weather_payloads"), wh, NIGHTLY_RUN_AT, archive=False)
     return J.weather_daily_rollup_job(spark, wh, _t(spark, folder, "city_aliases"), AS_OF, NIGHTLY_RUN_AT)
@@ -336,10 +339,8 @@ def daily_quality_checks(spark, folder):
     wh = _warehouse(spark, "daily_quality_checks")
     verdicts = Q.daily_quality_checks(_t(spark, folder, "receipt_lines"), _t(spark, folder, "shops"),
                                       _t(spark, folder, "goods"), SALE_DAY, NIGHTLY_RUN_AT)
-    stored = verdicts.select("check_name", "actual_value", "expected_value", "passed",
-                             F.lit(str(NIGHTLY_RUN_AT)).cast("timestamp_ntz").alias("checked_at"),
-                             F.lit(SALE_DAY).alias("check_day"))
-    stored.write.mode("append").partitionBy("check_day").parquet(wh.check_results)
+    (Q.check_results_rows(verdicts, "ods_sales", SALE_DAY, NIGHTLY_RUN_AT, "ods_20240415", "actual_value")
+     .write.mode("append").partitionBy("check_day").parquet(wh.check_results))
     return spark.read.parquet(wh.check_results).select("check_name", "actual_value", "expected_value", "passed")
 
 
@@ -439,3 +440,95 @@ def sale_calendar(spark, folder):
 def archive_paths(spark, folder):
     from tillcast.operators import calendar as C
     return C.archive_paths(_t(spark, folder, "weather_payloads"))
+
+
+# ---------------------------------------------------------------- upkeep
+
+def weather_late_days(spark, folder):
+    return W.late_days(W.reading_arrivals(_t(spark, folder, "weather_payloads")))
+
+
+def weather_gap_report(spark, folder):
+    return W.missing_hours(W.reading_arrivals(_t(spark, folder, "weather_payloads")), _t(spark, folder, "city_aliases"),
+                           _t(spark, folder, "shops"), *SPAN)
+
+
+def dimension_sync_job(spark, folder):
+    wh = _warehouse(spark, "dimension_sync_job")
+    WH.write_version(_t(spark, folder, "shops"), wh.stores)
+    WH.write_version(_t(spark, folder, "goods"), wh.products)
+    return U.dimension_sync_job(spark, _t(spark, folder, "shop_feed"), _t(spark, folder, "goods_feed"), wh,
+                                NIGHTLY_RUN_AT)
+
+
+def daily_checks_job(spark, folder):
+    wh = _warehouse(spark, "daily_checks_job")
+    results = U.daily_checks_job(spark, _t(spark, folder, "receipt_lines"), _t(spark, folder, "shops"),
+                                 _t(spark, folder, "goods"), wh, *SPAN, NIGHTLY_RUN_AT, "daily_checks_20240501")
+    return results.select("check_day", "check_name", "table_name", "operator", "expected_value", "actual_value",
+                          "passed", "checked_at")
+
+
+def late_data_repair_job(spark, folder):
+    wh = _warehouse(spark, "late_data_repair_job")
+    J.seed_table(_t(spark, folder, "mart_snapshot"), wh.mart, "report_date", MART)
+    tables = [_t(spark, folder, name) for name in ("receipt_lines", "weather_payloads", "shops", "goods", "city_aliases")]
+    return U.late_data_repair_job(spark, *tables, wh, LAST_RUN, NIGHTLY_RUN_AT).drop("etl_created_at", "etl_updated_at")
+
+
+def _filled_weather(spark, folder, name):
+    """The daily weather table after a roll-up over its earlier state and the precipitation fill."""
+    wh = _warehouse(spark, name)
+    prior, aliases = _t(spark, folder, "weather_daily_prior"), _t(spark, folder, "city_aliases")
+    J.seed_table(prior, wh.weather_daily, "date", WEATHER_DAILY)
+    J.stage_weather(spark, _t(spark, folder, "weather_payloads"), wh, NIGHTLY_RUN_AT, archive=False)
+    J.weather_daily_rollup_job(spark, wh, aliases, AS_OF, NIGHTLY_RUN_AT)
+    return U.precipitation_fill_job(spark, _t(spark, folder, "forecast_payloads"), aliases, prior, wh, NIGHTLY_RUN_AT)
+
+
+def precipitation_fill_job(spark, folder):
+    return _filled_weather(spark, folder, "precipitation_fill_job").drop("etl_created_at")
+
+
+def precipitation_sales_report(spark, folder):
+    return FC.precipitation_sales(_t(spark, folder, "mart_snapshot"),
+                                  _filled_weather(spark, folder, "precipitation_sales_report"))
+
+
+def weather_sales_forecast_job(spark, folder):
+    slots = FC.forecast_slots(_t(spark, folder, "forecast_payloads"), _t(spark, folder, "city_aliases"))
+    return FC.forecast_sales(_t(spark, folder, "mart_snapshot"), _t(spark, folder, "shops"), slots, AS_OF)
+
+
+def resent_line_cleanup_job(spark, folder):
+    return U.resent_line_cleanup_job(spark, _t(spark, folder, "receipt_lines"),
+                                     _warehouse(spark, "resent_line_cleanup_job"))
+
+
+def weather_impact_export_job(spark, folder):
+    return U.weather_impact_export_job(spark, _t(spark, folder, "mart_snapshot"), AS_OF,
+                                       _warehouse(spark, "weather_impact_export_job"))
+
+
+def warehouse_rebuild_job(spark, folder):
+    names = ("receipt_lines", "shops", "shop_feed", "goods", "goods_feed", "weather_payloads", "forecast_payloads",
+             "city_aliases", "weather_daily_prior")
+    mart = U.warehouse_rebuild_job(spark, {name: _t(spark, folder, name) for name in names},
+                                   _warehouse(spark, "warehouse_rebuild_job"), *SPAN, AS_OF, NIGHTLY_RUN_AT)
+    return mart.drop("etl_created_at", "etl_updated_at")
+
+
+def typed_metric_checks(spark, folder):
+    """Metrics that are dates, texts or whole rows, some of them meant to fail."""
+    mart, shops, goods = (_t(spark, folder, name) for name in ("mart_snapshot", "shops", "goods"))
+    dates = F.min("report_date").alias("first"), F.max("report_date").alias("last")
+    checks = [
+        Q.Metric("last_report_date", (dt.date(2024, 4, 1), dt.date(2024, 4, 30)), "between", rows=mart.agg(dates[1])),
+        Q.Metric("first_city", "B", "LT", rows=shops.agg(F.min("city_name"))),
+        Q.Metric("report_range", (dt.date(2024, 1, 1), dt.date(2024, 4, 19)), "eq", rows=mart.agg(*dates)),
+        Q.Metric("store_counts", (60, 99), "gte",
+                 rows=shops.agg(F.count(F.lit(1)), F.count_distinct("city_name"))),
+        Q.Metric("product_name_type", 100, "gt", rows=goods.agg(F.max("product_name"))),
+        Q.Metric("unknown_store", "none", "eq", rows=shops.where(F.col("store_id") == -5).select("store_name")),
+    ]
+    return Q.assert_metrics(spark, None, checks).select("check_id", "operator", "passed")

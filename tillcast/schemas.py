@@ -87,7 +87,7 @@ RUN_LOG = _ddl(
 )
 
 CHECK_RESULTS = _ddl(
-    "check_name string, table_name string, check_day date, operator string, "
+    "result_id bigint, check_name string, table_name string, check_day date, operator string, "
     "expected_value bigint, actual_value bigint, passed boolean, details string, "
     "checked_at timestamp_ntz, batch_id string"
 )
