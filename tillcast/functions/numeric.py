@@ -29,11 +29,6 @@ def rounded_mean(c: str | Column, places: int, to_type: str) -> Column:
     return F.round(exact_mean(c), places).cast(to_type)
 
 
-def rounded(c: str | Column, places: int, to_type: str) -> Column:
-    """Round half away from zero and cast."""
-    return F.round(_col(c), places).cast(to_type)
-
-
 def pearson_r(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both values are non-null.
 

@@ -9,14 +9,14 @@ inside each task before the shuffle; exact distinct counts go through the
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import EXACT, rounded_mean
-from tillcast.schemas import SALES_BUSINESS_COLUMNS, STAGING_SALES
+from tillcast.schemas import SALES_BUSINESS_COLUMNS
 
 
 def _ts(value: dt.datetime | str) -> Column:
@@ -209,22 +209,6 @@ def store_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate batches by column name, keeping duplicates.
-
-    The union is balanced (pairs, then pairs of pairs) so that a long list of
-    batches gives a shallow plan.  Output columns follow the staging order.
-    """
-    frames = [b.select(*[F.col(f.name).cast(f.dataType) for f in STAGING_SALES.fields
-                         if f.name in b.columns]) for b in batches]
-    if not frames:
-        raise ValueError("union_batches needs at least one batch")
-    while len(frames) > 1:
-        frames = [frames[i].unionByName(frames[i + 1], allowMissingColumns=True)
-                  if i + 1 < len(frames) else frames[i] for i in range(0, len(frames), 2)]
-    return frames[0]
-
-
 LINE_KEY = SALES_BUSINESS_COLUMNS
 LINE_SOURCE = ["_imported_at", "_batch_id", "_source_file"]
 

@@ -34,16 +34,6 @@ def shared_root(spark: SparkSession) -> str:
     return _fallback_root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(conf_dir)
-        return
-    shared_root(spark)
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a named job."""
     return f"{shared_root(spark)}/tillcast-runs/{name}/{uuid.uuid4().hex}"

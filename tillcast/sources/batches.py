@@ -20,5 +20,6 @@ from tillcast.schemas import STAGING_SALES
 def read_batch_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType = STAGING_SALES) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(*paths)
+    # Listing folders recursively leaves their names out: a batch is its files, however they are nested.
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
