@@ -15,6 +15,14 @@ def test_article_without_its_frame():
     assert main_text("plain < text &eacute;") == "plain < text é"
 
 
+def test_elements_inside_an_article_do_not_end_it():
+    wrapped = '<div id="wrap"><article><p>one<div class="figure-7">two</div><p>three</p></article><p>after</p></div>'
+    assert main_text(page(wrapped), frozenset(('<div wrap>', "</div>"))) == main_text(page(wrapped)) == "one two three"
+    stray = '<div id="wrap"><p>before<article>one</div></p><i>two<b>thr</i>ee</b></span> four</article><p>after</p></div>'
+    assert main_text(page(stray)) == "one twothree four"
+    assert main_text(page('<div id="wrap"><main>one<p>two</div><p>after</p>')) == "one two"
+
+
 def test_template_texts_are_dropped_where_no_article_is_marked(spark):
     rows = [(i, f"https://a.example/{i}", page(f"<div>Read our magazine</div><div><p>Story {i} begins</p></div>")) for i in range(8)]
     rows += [(8, None, None), (9, "https://b.example/", page("<p>Lone page</p>")), (9, "https://b.example/", page("<p>Lone page</p>"))]

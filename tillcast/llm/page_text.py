@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 import xxhash
@@ -93,42 +94,80 @@ def templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
             .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
 
 
+def _ends(pieces: list[str], names: list[str]) -> dict[int, int]:
+    """Where each element ends, by where it starts.
+
+    A closing tag also ends what was left open inside its element.  If that
+    is an article with a closing tag of its own, the outer tag is a stray one
+    and ends nothing.  Inline tags end only themselves, and a new block ends
+    an open paragraph.
+    """
+    closed, waiting = set(), {name: [] for name in CONTENT}
+    for at, name in enumerate(names):
+        if name in CONTENT:
+            if pieces[at][1] != "/":
+                waiting[name].append(at)
+            elif waiting[name]:
+                closed.add(waiting[name].pop())
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    count: Counter[str] = Counter()
+
+    def end(first: int, last: int, at: int) -> None:
+        for start in opened[first:last]:
+            ends[start] = at
+            count[names[start]] -= 1
+        del opened[first:last]
+
+    for at, name in enumerate(names):
+        if not name or name in VOID or pieces[at].endswith("/>"):
+            continue
+        place = len(opened) - 1
+        if pieces[at][1] != "/":
+            if name not in INLINE and count["p"]:
+                while place >= 0 and names[opened[place]] in INLINE:
+                    place -= 1
+                if place >= 0 and names[opened[place]] == "p":
+                    end(place, len(opened), at)
+            opened.append(at)
+            count[name] += 1
+        elif count[name]:
+            while names[opened[place]] != name and (name in INLINE or name in CONTENT or opened[place] not in closed):
+                place -= 1
+            if names[opened[place]] == name:
+                end(place, place + 1 if name in INLINE else len(opened), at)
+    end(0, len(opened), len(pieces))
+    return ends
+
+
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     """Text of the slots that hold the article; '' if there is none.
 
-    Template elements nest into each other and cut the page into slots, so a
-    tag left open inside a slot ends with it.  Slots in menus, headers,
-    footers, sidebars, notices, adverts, forms and comments are dropped.  If
-    the page has an article or main element, the rest of it is the text;
-    otherwise it is every other slot without the texts that the template holds.
+    Menus, headers, footers, sidebars, notices, adverts, forms and comments
+    are dropped.  If the page has an article or main element, the rest of it
+    is the text; otherwise it is the rest of the page without the texts that
+    the template holds.
     """
     pieces = _pieces(page)
-    tokens = [_token(piece) for piece in pieces]
-    marked = any(token[1:].split(" ")[0].rstrip(">") in CONTENT for token in tokens if token[:1] == "<" and token[1:2] != "/")
+    names = [_name(piece) if piece[0] == "<" else "" for piece in pieces]
+    ends = _ends(pieces, names)
+    marked = any(names[start] in CONTENT for start in ends)
     blocks, current = [], []
-    opened: list[tuple[str, bool, bool]] = []
-    inside, framed = not marked, False
-    for piece, token in zip(pieces, tokens, strict=True):
-        name = _name(piece) if piece[0] == "<" else ""
+    inside = framed = 0
+    for at, (piece, name) in enumerate(zip(pieces, names, strict=True)):
         if not name:
-            if inside and not framed and (marked or token not in template):
+            if at >= framed and (at < inside if marked else _token(piece) not in template):
                 current.append(piece)
             continue
         if name not in INLINE:
             blocks.append("".join(current))
             current = []
-        if name in VOID or piece.endswith("/>"):
+        if at not in ends:
             continue
-        if piece[1] != "/":
-            frame = name in FRAME or (name not in ("html", "body") and bool(FRAME_LABEL.search(_labels(piece))))
-            if frame or name in CONTENT or token in template or framed:
-                opened.append((name, inside, framed))
-                inside, framed = inside or name in CONTENT, framed or (frame and name not in CONTENT)
-        elif any(name == other for other, _, _ in opened):
-            while opened:
-                other, inside, framed = opened.pop()
-                if other == name:
-                    break
+        if name in CONTENT:
+            inside = max(inside, ends[at])
+        elif name in FRAME or (name not in ("html", "body") and FRAME_LABEL.search(_labels(piece))):
+            framed = max(framed, ends[at])
     blocks.append("".join(current))
     return " ".join(text for block in blocks if (text := " ".join(html.unescape(block).split())))
 
