@@ -23,6 +23,13 @@ def test_elements_inside_an_article_do_not_end_it():
     assert main_text(page('<div id="wrap"><main>one<p>two</div><p>after</p>')) == "one two"
 
 
+def test_elements_around_the_article_are_no_frames():
+    for around in ('div class="content has-sidebar"', 'div class="widget"', 'form id="search"', 'aside'):
+        body = f'<{around}><article>Long story<p class="notice-text">noted</p></article><div class="site-footer">x</div></{around.split()[0]}>'
+        assert main_text(page(body + '<div class="related-posts"><article>Other</article></div>')) == "Long story noted"
+        assert main_text(page(body.replace("article>", "main>"))) == "Long story noted"
+
+
 def test_template_texts_are_dropped_where_no_article_is_marked(spark):
     rows = [(i, f"https://a.example/{i}", page(f"<div>Read our magazine</div><div><p>Story {i} begins</p></div>")) for i in range(8)]
     rows += [(8, None, None), (9, "https://b.example/", page("<p>Lone page</p>")), (9, "https://b.example/", page("<p>Lone page</p>"))]

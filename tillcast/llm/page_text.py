@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -22,11 +24,13 @@ LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and labels that frame an article.
+#: Elements that frame an article, and the class names, ids and roles that do.  A name counts as a whole: "site-footer", but not "has-sidebar".
 FRAME = frozenset("nav header footer aside form button dialog menu iframe".split())
-FRAME_LABEL = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|side"
-                         r"|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|social"
-                         r"|related|recommended|widget|search|pagination|contentinfo|complementary|navigation)(?:$|[\s_-])", re.IGNORECASE)
+FRAME_WORD = (r"(?:ads?|advert[^\W_]*|banner|sponsor[^\W_]*|promo[^\W_]*|nav[^\W_]*|menu[^\W_]*|breadcrumbs?|header|masthead|footer|sidebar|side"
+              r"|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|social"
+              r"|related|recommended|widget|search|pagination|contentinfo|complementary)")
+FRAME_LABEL = re.compile(rf"(?:(?:site|page|top|bottom|left|right|main)[_-]+)?{FRAME_WORD}"
+                         rf"(?:[_-]+(?:{FRAME_WORD}|area|bar|bottom|box|buttons?|form|icons|left|links|list|posts|right|section|top|\d+))*", re.IGNORECASE)
 CONTENT = frozenset(("article", "main"))
 LEAST_PAGES = 3
 
@@ -140,6 +144,22 @@ def _ends(pieces: list[str], names: list[str]) -> dict[int, int]:
     return ends
 
 
+def _frames(pieces: list[str], names: list[str], ends: dict[int, int]) -> set[int]:
+    """Starts of the elements that hold no article: menus, headers, footers, sidebars, notices, adverts, forms and comments.
+
+    An element around the main element or the page's longest article is none
+    of these, whatever its name.  Shorter articles may be comments or teasers.
+    """
+    lengths = list(accumulate((0 if name else len(piece.strip()) for piece, name in zip(pieces, names, strict=True)), initial=0))
+    articles = [start for start in ends if names[start] == "article"]
+    kept = sorted([start for start in ends if names[start] == "main"]
+                  + sorted(articles, key=lambda start: (lengths[start] - lengths[ends[start]], start))[:1])
+    return {start for start, end in ends.items()
+            if names[start] not in CONTENT and names[start] not in ("html", "body")
+            and (names[start] in FRAME or any(map(FRAME_LABEL.fullmatch, _labels(pieces[start]).split())))
+            and bisect_left(kept, start) == bisect_left(kept, end)}
+
+
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     """Text of the slots that hold the article; '' if there is none.
 
@@ -151,6 +171,7 @@ def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     pieces = _pieces(page)
     names = [_name(piece) if piece[0] == "<" else "" for piece in pieces]
     ends = _ends(pieces, names)
+    frames = _frames(pieces, names, ends)
     marked = any(names[start] in CONTENT for start in ends)
     blocks, current = [], []
     inside = framed = 0
@@ -162,11 +183,9 @@ def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
         if name not in INLINE:
             blocks.append("".join(current))
             current = []
-        if at not in ends:
-            continue
-        if name in CONTENT:
+        if at in ends and name in CONTENT:
             inside = max(inside, ends[at])
-        elif name in FRAME or (name not in ("html", "body") and FRAME_LABEL.search(_labels(piece))):
+        if at in frames:
             framed = max(framed, ends[at])
     blocks.append("".join(current))
     return " ".join(text for block in blocks if (text := " ".join(html.unescape(block).split())))
