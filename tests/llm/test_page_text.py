@@ -17,7 +17,7 @@ def test_article_without_its_frame():
 
 def test_elements_inside_an_article_do_not_end_it():
     wrapped = '<div id="wrap"><article><p>one<div class="figure-7">two</div><p>three</p></article><p>after</p></div>'
-    assert main_text(page(wrapped), frozenset(('<div wrap>', "</div>"))) == main_text(page(wrapped)) == "one two three"
+    assert main_text(page(wrapped), frozenset(("<div wrap>", "</div>"))) == main_text(page(wrapped)) == "one two three"
     stray = '<div id="wrap"><p>before<article>one</div></p><i>two<b>thr</i>ee</b></span> four</article><p>after</p></div>'
     assert main_text(page(stray)) == "one twothree four"
     assert main_text(page('<div id="wrap"><main>one<p>two</div><p>after</p>')) == "one two"
@@ -37,3 +37,9 @@ def test_template_texts_are_dropped_where_no_article_is_marked(spark):
     got = sorted((r.page_id, r.text) for r in extract(pages).collect())
     assert got == [*((i, f"Story {i} begins") for i in range(8)), (8, ""), (9, "Lone page"), (9, "Lone page")]
     assert extract(pages.limit(0)).count() == 0
+
+
+def test_words_between_links_are_no_template(spark):
+    body = "<p><a>Story {0}</a> and <a>its end {0}</a></p>"
+    pages = spark.createDataFrame([(i, "//a.example/", page(body.format(i))) for i in range(4)], "page_id int, url string, html string")
+    assert sorted(r.text for r in extract(pages).collect()) == [f"Story {i} and its end {i}" for i in range(4)]

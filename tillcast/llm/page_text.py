@@ -1,4 +1,4 @@
-"""Main text of web pages, by deducing each host's template from the tokens its pages share."""
+"""Main text of web pages: the marked article, or what is left without menus, adverts and the texts that a host's pages share."""
 
 from __future__ import annotations
 
@@ -44,60 +44,15 @@ def _labels(tag: str) -> str:
     return " ".join(a or b or c for a, b, c in LABEL.findall(tag))
 
 
-def _token(piece: str) -> str:
-    """What makes two pieces of markup the same token: a tag's name and labels, or a hash of a text's words."""
-    if piece[0] == "<" and (name := _name(piece)):
-        return f"</{name}>" if piece[1] == "/" else f"<{name} {_labels(piece)}".strip() + ">"
-    words = " ".join(html.unescape(piece).split())
-    return xxhash.xxh3_128_hexdigest(words.encode("utf-8", "replace")) if words else ""
-
-
 def _pieces(page: str | None) -> list[str]:
     return [match[0] for match in TOKEN.finditer(page or "") if not match[1] and not match[0].startswith(("<!", "<?"))]
 
 
-def page_tokens(page: Column | str) -> Column:
-    """Distinct tokens of a page with the number of times each occurs."""
-    @F.pandas_udf("map<string,int>")
-    def tokens(pages: pd.Series) -> pd.Series:
-        found = []
-        for page in pages:
-            counts: dict[str, int] = {}
-            for piece in _pieces(page):
-                if token := _token(piece):
-                    counts[token] = counts.get(token, 0) + 1
-            found.append(counts)
-        return pd.Series(found, dtype="object")
-
-    return tokens(page)
-
-
 def host(url: Column | str) -> Column:
     """Host of a page's address; pages without one share the host ''."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
-def templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """``host, template``: the tokens that make up each host's template.
-
-    Tokens with the same number of occurrences on every page of a host form
-    an equivalence class.  Their occurrence vectors are compared by a sum of
-    hashes over the pages, which adds up in parts, so a host with a third of
-    all pages is never gathered anywhere.  Classes found on ``least_share`` of
-    a host's pages are valid; copies of a page count once.
-    """
-    distinct = pages.select(host("url").alias("host"), F.xxhash64("html").alias("page"), "html").where("html is not null")
-    counted = distinct.select("host", "page", F.explode(page_tokens("html")).alias("token", "times"))
-    tokens = (counted.groupBy("host", "token", "page").agg(F.max("times").alias("times"))
-              .groupBy("host", "token").agg(F.count("*").alias("pages"),
-                                            F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector")))
-    sizes = distinct.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
-    classes = (tokens.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "pages", "vector")
-               .agg(F.collect_set("token").alias("tokens")))
-    return (classes.join(sizes, "host").where(F.col("pages") >= F.col("all_pages") * least_share)
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
-
-
 def _ends(pieces: list[str], names: list[str]) -> dict[int, int]:
     """Where each element ends, by where it starts.
 
@@ -160,35 +115,67 @@ def _frames(pieces: list[str], names: list[str], ends: dict[int, int]) -> set[in
             and bisect_left(kept, start) == bisect_left(kept, end)}
 
 
-def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
-    """Text of the slots that hold the article; '' if there is none.
-
-    Menus, headers, footers, sidebars, notices, adverts, forms and comments
-    are dropped.  If the page has an article or main element, the rest of it
-    is the text; otherwise it is the rest of the page without the texts that
-    the template holds.
-    """
+def _blocks(page: str | None) -> tuple[list[tuple[str, bool]], bool]:
+    """Texts outside frames, each with whether it is in an article or main element, and whether the page has one."""
     pieces = _pieces(page)
     names = [_name(piece) if piece[0] == "<" else "" for piece in pieces]
     ends = _ends(pieces, names)
     frames = _frames(pieces, names, ends)
-    marked = any(names[start] in CONTENT for start in ends)
     blocks, current = [], []
     inside = framed = 0
-    for at, (piece, name) in enumerate(zip(pieces, names, strict=True)):
+    for at, (piece, name) in enumerate(zip([*pieces, ""], [*names, "html"], strict=True)):
         if not name:
-            if at >= framed and (at < inside if marked else _token(piece) not in template):
+            if at >= framed:
                 current.append(piece)
             continue
         if name not in INLINE:
-            blocks.append("".join(current))
+            if text := " ".join(html.unescape("".join(current)).split()):
+                blocks.append((text, at <= inside))
             current = []
         if at in ends and name in CONTENT:
             inside = max(inside, ends[at])
         if at in frames:
             framed = max(framed, ends[at])
-    blocks.append("".join(current))
-    return " ".join(text for block in blocks if (text := " ".join(html.unescape(block).split())))
+    return blocks, any(names[start] in CONTENT for start in ends)
+
+
+def _text_key(text: str) -> str:
+    return xxhash.xxh3_128_hexdigest(text.encode("utf-8", "replace"))
+
+
+def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
+    """Text of the page's article; '' if there is none.
+
+    Menus, headers, footers, sidebars, notices, adverts, forms and comments
+    are dropped.  If the page has an article or main element, the rest of it
+    is the text; otherwise it is the rest of the page without the texts whose
+    keys the template holds.
+    """
+    blocks, marked = _blocks(page)
+    return " ".join(text for text, inside in blocks if (inside if marked else not template or _text_key(text) not in template))
+
+
+def page_texts(page: Column | str) -> Column:
+    """Keys of the distinct texts that a page has outside frames, with their lengths."""
+    @F.pandas_udf("map<string,int>")
+    def texts(pages: pd.Series) -> pd.Series:
+        return pd.Series([{_text_key(text): len(text) for text, _ in _blocks(page)[0]} for page in pages], dtype="object")
+
+    return texts(page)
+
+
+def templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
+    """``host, template``: keys of the texts that each host repeats around its articles.
+
+    These are texts found on at least three pages and on ``least_share`` of the host's pages.
+    """
+    distinct = pages.select(host("url").alias("host"), F.xxhash64("html").alias("page"), "html").where("html is not null")
+    texts = (distinct.select("host", "page", F.explode(page_texts("html")).alias("text", "chars"))
+             .groupBy("host", "text", "page").agg(F.max("chars").alias("chars")))
+    sizes = distinct.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    shared = texts.groupBy("host", "text").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    return (shared.join(sizes, "host").where(F.col("pages") >= F.col("all_pages") * least_share)
+            .groupBy("host").agg(F.collect_list("text").alias("template")))
 
 
 def extract(pages: DataFrame) -> DataFrame:
