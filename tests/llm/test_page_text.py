@@ -43,3 +43,16 @@ def test_words_between_links_are_no_template(spark):
     body = "<p><a>Story {0}</a> and <a>its end {0}</a></p>"
     pages = spark.createDataFrame([(i, "//a.example/", page(body.format(i))) for i in range(4)], "page_id int, url string, html string")
     assert sorted(r.text for r in extract(pages).collect()) == [f"Story {i} and its end {i}" for i in range(4)]
+
+
+def test_near_copies_do_not_make_their_story_a_template(spark):
+    story = "<p>The old mill by the river burned down last night.</p><p>Nobody was hurt, and the owner wants to build it again.</p>"
+    told = "The old mill by the river burned down last night. Nobody was hurt, and the owner wants to build it again."
+    rows = [(i, f"//{name}.example/", page(f"<div>Our magazine</div>{story}<p>Offer {i}</p>"))
+            for name, count in (("few", 3), ("mixed", 3), ("many", 12)) for i in range(count)]
+    rows += [(20 + i, f"//{name}.example/", page(f"<div>Our magazine</div><p>Another day, another story: number {i} of them.</p>"))
+             for name, count in (("mixed", 1), ("many", 5)) for i in range(count)]
+    got = extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert len(got) == len(rows)
+    assert all(told in r.text for r in got if r.page_id < 20)
+    assert all(("Our magazine" in r.text) == ("many" not in r.url) for r in got)

@@ -10,7 +10,7 @@ from itertools import accumulate
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.session import cut_lineage
@@ -164,17 +164,35 @@ def page_texts(page: Column | str) -> Column:
     return texts(page)
 
 
-def templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
+def templates(pages: DataFrame, least_share: float = 0.5, own_share: float = 0.25) -> DataFrame:
     """``host, template``: keys of the texts that each host repeats around its articles.
 
-    These are texts found on at least three pages and on ``least_share`` of the host's pages.
+    These are texts found with at least three different contents and with
+    ``least_share`` of the host's contents.  The content that a page shows
+    around a text is its longest text among those on fewer pages of the host,
+    if these make up ``own_share`` of the page; otherwise the text itself is
+    the content.  So near copies of a story, which differ in an advert or a
+    comment, count once and cannot make the story a template.
     """
     distinct = pages.select(host("url").alias("host"), F.xxhash64("html").alias("page"), "html").where("html is not null")
-    texts = (distinct.select("host", "page", F.explode(page_texts("html")).alias("text", "chars"))
-             .groupBy("host", "text", "page").agg(F.max("chars").alias("chars")))
-    sizes = distinct.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
-    shared = texts.groupBy("host", "text").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    return (shared.join(sizes, "host").where(F.col("pages") >= F.col("all_pages") * least_share)
+    texts = cut_lineage(distinct.select("host", "page", F.explode(page_texts("html")).alias("text", "chars")))
+    texts = texts.groupBy("host", "text", "page").agg(F.max("chars").alias("chars"))
+    shared = texts.groupBy("host", "text").agg(F.count("*").alias("pages")).where(F.col("pages") >= 2)
+    spread = texts.join(shared, ["host", "text"], "left").select("host", "page", "text", "chars", F.coalesce("pages", F.lit(1)).alias("pages"))
+    whole = Window.partitionBy("host", "page")
+    rarer = whole.orderBy("pages").rangeBetween(Window.unboundedPreceding, -1)
+    shown = spread.select(
+        "host", "text", "pages",
+        F.when(F.sum("chars").over(rarer) >= F.sum("chars").over(whole) * own_share,
+               F.max(F.struct("chars", "text")).over(rarer)["text"]).otherwise(F.col("text")).alias("content"),
+        (F.struct("pages", "chars", "text") == F.max(F.struct("pages", "chars", "text")).over(whole)).alias("widest"))
+    # The content around a page's most shared text stands for the page; it is counted under the text ''.
+    counts = cut_lineage(shown.where(F.col("widest") | (F.col("pages") >= LEAST_PAGES))
+                         .select("host", "content", F.explode(F.when(F.col("widest"), F.array("text", F.lit(""))).otherwise(F.array("text"))).alias("text"))
+                         .groupBy("host", "text").agg(F.count_distinct("content").alias("contents"))
+                         .where((F.col("text") == "") | (F.col("contents") >= LEAST_PAGES)))
+    sizes = counts.where("text = ''").select("host", F.col("contents").alias("all_contents"))
+    return (counts.where("text <> ''").join(sizes, "host").where(F.col("contents") >= F.col("all_contents") * least_share)
             .groupBy("host").agg(F.collect_list("text").alias("template")))
 
 
@@ -183,7 +201,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Null pages and addresses are allowed, repeated rows stay repeated, and
     other columns are ignored.  A page whose host has fewer than three
-    different pages is read without a template.
+    different contents is read without a template.
     """
     @F.pandas_udf("string")
     def text(html_pages: pd.Series, found: pd.Series) -> pd.Series:
