@@ -1,4 +1,6 @@
-from tillcast.llm.mixing import block_schedule, in_mixed_order, mix
+from pyspark.sql import functions as F
+
+from tillcast.llm.mixing import in_mixed_order, lanes, mix, turn_of
 
 
 def stream(rows, block_rows):
@@ -12,24 +14,36 @@ def stream(rows, block_rows):
     return [(turn, blocks[turn][0].source) for turn in sorted(blocks)]
 
 
-def test_no_source_is_a_block_away_from_its_share(spark):
-    weights = {"a": 0.41, "b": 0.3, "c": 0.17, "d": 0.07, "e": 0.049, "f": 0.001}
+def furthest_off(spark, weights, turns):
+    """Most blocks that any source is away from its target weight, after any of the turns."""
     table = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    for cycle in (10, 97, 1000):
-        turns = block_schedule(table, cycle).orderBy("turn").collect()
-        total = turns[0].turns
-        assert [r.turn for r in turns] == list(range(total))
-        parts, done = {r.source: r.parts for r in turns}, dict.fromkeys(weights, 0)
-        for count, turn in enumerate(turns, 1):
-            done[turn.source] += 1
-            assert all(abs(done[s] - parts[s] * count / total) < 1 for s in parts)
+    total = sum(weights.values())
+    blocks = lanes(table).join(table, "source").withColumn("nth", F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") / total * turns + 2))))
+    order = [(r.turn, r.source) for r in blocks.select("source", turn_of(F.col("nth")).alias("turn")).where(F.col("turn") < turns).collect()]
+    assert sorted(turn for turn, _ in order) == list(range(turns))
+    done, off = dict.fromkeys(weights, 0), 0
+    for turn, source in sorted(order):
+        share = weights[source] / total
+        off = max(off, abs(done[source] - share * turn), abs(done[source] + 1 - share * (turn + 1)))
+        done[source] += 1
+    return max(off, *(abs(done[s] - weights[s] / total * turns) for s in weights))
+
+
+def test_no_source_is_a_block_away_from_its_share(spark):
+    assert furthest_off(spark, {"a": 0.41, "b": 0.3, "c": 0.17, "d": 0.07, "e": 0.049, "f": 0.001}, 5000) < 1
+
+
+def test_many_sources_keep_their_target_weights(spark):
+    for sources in (20, 5000):
+        sizes = {"large": 3_000_000} | {f"s{i}": 6_000_000 // sources + i % 7 for i in range(1, sources)}
+        assert furthest_off(spark, {source: size ** 0.7 for source, size in sizes.items()}, 50_000) < 1
 
 
 def test_all_documents_follow_the_weights(spark):
     rows = [(i, f"text {i}", "big" if i % 3 else "small", 5) for i in range(3000)] + [(9000, None, None, 5), (1, "text 1", "big", 5)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_turn int")
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("", 0.01), ("absent", 2.0)], "source string, weight double")
-    mixed = mix(documents, weights, block_rows=10, cycle=100).collect()
+    mixed = mix(documents, weights, block_rows=10).collect()
     assert sorted((r.doc_id, r.text or "") for r in mixed) == sorted((r[0], r[1] or "") for r in rows)
     blocks = stream(mixed, 10)
     early = [source for turn, source in blocks if turn < 300]

@@ -5,12 +5,18 @@ Everything here is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from heapq import heapify, heappop, heappush
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.common import ROW_KEY, free_names, row_key
+from tillcast.session import cut_lineage
 
 PARTS = 1024
+#: Shares are whole multiples of 1 / SCALE, which shifts no block in a stream of less than 10^10 blocks.
+SCALE = 1 << 36
+FORKS = "array<struct<total: decimal(12,0), own: decimal(12,0), early: int>>"
 
 
 def size_weights(documents: DataFrame, temperature: float = 0.7) -> DataFrame:
@@ -22,42 +28,78 @@ def size_weights(documents: DataFrame, temperature: float = 0.7) -> DataFrame:
             .agg(F.pow(F.count("*"), F.lit(temperature)).alias("weight")))
 
 
-def block_schedule(weights: DataFrame, cycle: int = 1000) -> DataFrame:
-    """One cycle of turns: ``source, parts, turns, nth, turn``.
-
-    Each source gets ``parts`` of the cycle's ``turns`` in proportion to its
-    weight (one at least, so a cycle may be a little longer than asked).  Its
-    nth block is released at floor(n * turns / parts) and due at
-    ceil((n + 1) * turns / parts); every turn goes to the released block with
-    the earliest deadline.  All deadlines are met, so after any number of
-    turns each source is less than one block away from its share.
+def _forks(shares: list[int], tail: int) -> list[list[tuple[int, int, int]]]:
+    """For each share its way through a tree: ``(total, own, early)`` of every fork from the leaf to the root.
 
-    The fold over the turns takes time in proportion to turns x sources, which
-    the cycle bounds whatever the number of documents.
+    The ``tail`` smallest shares and the others form a Huffman tree each, joined at the root.
+    """
+    parents: list[tuple[int, int, int, int] | None] = [None] * len(shares)
+
+    def join(heap: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        heapify(heap)
+        while len(heap) > 1:
+            (less, a), (more, b) = heappop(heap), heappop(heap)
+            parents[a], parents[b] = (len(parents), less + more, less, 0), (len(parents), less + more, more, 1)
+            heappush(heap, (less + more, len(parents)))
+            parents.append(None)
+        return heap
+
+    ordered = sorted((share, node) for node, share in enumerate(shares))
+    join(join(ordered[:tail]) + join(ordered[tail:]))
+    ways = []
+    for node in range(len(shares)):
+        way = []
+        while fork := parents[node]:
+            node = fork[0]
+            way.append(fork[1:])
+        ways.append(way)
+    return ways
+
+
+def _best_forks(shares: list[int]) -> list[list[tuple[int, int, int]]]:
+    """The tree that keeps every share closest to its target: a tiny share next to a leaf would push that leaf about."""
+    trees = [_forks(shares, tail) for tail in (0, *(1 << i for i in range(len(shares).bit_length()) if 1 << i < len(shares)))]
+    return min(trees, key=lambda ways: max((sum(share / own for _, own, _ in way) for share, way in zip(shares, ways, strict=True)), default=0))
+
+
+def lanes(weights: DataFrame) -> DataFrame:
+    """``source, peers, place, forks``: what ``turn_of`` needs to know of each source with a positive weight.
+
+    Sources of equal weight take turns, ``place`` among ``peers``.  Groups of
+    them are the leaves of a tree that is built on the driver.  By default a
+    weight depends on a source's number of documents alone, so n documents
+    give at most sqrt(2 n) groups, however many sources there are.
+    """
+    known = cut_lineage(weights.where("weight > 0").select("source", F.col("weight").cast("double").alias("weight")))
+    groups = known.groupBy("weight").agg(F.count("*").alias("peers")).orderBy("weight").collect()
+    total = sum(row.weight * row.peers for row in groups)
+    ways = _best_forks([max(1, round(row.weight * row.peers / total * SCALE)) for row in groups])
+    tree = known.sparkSession.createDataFrame([(row.weight, row.peers, str(way)) for row, way in zip(groups, ways, strict=True)],
+                                              "weight double, peers long, way string")
+    numbers = F.transform(F.regexp_extract_all("way", F.lit(r"\((\d+, \d+, \d+)\)")), lambda fork: F.split(fork, ", "))
+    forks = F.transform(numbers, lambda n: F.struct(n[0].alias("total"), n[1].alias("own"), n[2].alias("early"))).cast(FORKS)
+    place = F.row_number().over(Window.partitionBy("weight").orderBy("source")) - 1
+    return known.withColumn("place", place).join(tree.select("weight", "peers", forks.alias("forks")), "weight").drop("weight")
+
+
+def turn_of(nth: Column, peers: Column | str = "peers", place: Column | str = "place", forks: Column | str = "forks") -> Column:
+    """Turn of a source's nth block (from 0) in the endless stream of all sources.
+
+    Each fork merges two streams.  With the share own / total, the nth block of
+    one is released at n * total / own and due at (n + 1) * total / own; it gets
+    the turn in the middle, which the other stream always leaves free.  A
+    stream is at most half a block off at a fork, and what comes from the forks
+    above shrinks with its share there.  So a source stays about one block from
+    its share at most, and never gets two away, whatever the number of turns.
     """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    lanes = (weights.where("weight > 0").select(F.greatest(F.lit(1), F.round(share * cycle).cast("int")).alias("parts"), "source")
-             .agg(F.array_sort(F.collect_list(F.struct("parts", "source"))).alias("lanes"), F.sum("parts").cast("int").alias("turns"))
-             .where("turns > 0"))
-    order = F.expr("""
-        aggregate(sequence(0, turns - 1),
-            struct(transform(lanes, l -> 0) as done, cast(array() as array<struct<lane: int, nth: int>>) as order),
-            (state, turn) -> element_at(transform(
-                array(array_min(transform(
-                    filter(sequence(0, size(lanes) - 1), k ->
-                        state.done[k] < lanes[k].parts and (state.done[k] * turns) div lanes[k].parts <= turn),
-                    k -> struct(((state.done[k] + 1) * turns + lanes[k].parts - 1) div lanes[k].parts as due, k as lane))).lane),
-                next -> struct(
-                    transform(state.done, (n, k) -> if(k = next, n + 1, n)) as done,
-                    array_append(state.order, struct(next as lane, state.done[next] as nth)) as order)), 1),
-            state -> state.order)""")
-    return (lanes.select("lanes", "turns", order.alias("order"))
-            .select("lanes", "turns", F.posexplode("order").alias("turn", "block"))
-            .select(F.expr("lanes[block.lane].source").alias("source"), F.expr("lanes[block.lane].parts").alias("parts"),
-                    "turns", F.col("block.nth").alias("nth"), F.col("turn").cast("long").alias("turn")))
-
-
-def mix(documents: DataFrame, weights: DataFrame | None = None, block_rows: int = 16, cycle: int = 1000) -> DataFrame:
+    def merged(n: Column, fork: Column) -> Column:
+        middle = (n.cast("decimal(19,0)") * 2 + 1).cast("decimal(20,0)") * fork["total"] - fork["early"]
+        return F.call_function("div", middle, fork["own"] * 2)
+
+    return F.aggregate(forks, nth * F.col(peers) + F.col(place), merged)
+
+
+def mix(documents: DataFrame, weights: DataFrame | None = None, block_rows: int = 16) -> DataFrame:
     """Give every document its place in a stream that mixes the sources to their weights.
 
     Adds ``mix_turn`` (the turn of the document's block) and ``mix_row`` (its
@@ -73,32 +115,26 @@ def mix(documents: DataFrame, weights: DataFrame | None = None, block_rows: int
     spread over many tasks.
     """
     rows = documents.drop("mix_turn", "mix_row")
-    lane, part, first, number, *keys = free_names(rows, "lane", "part", "first", "number", *ROW_KEY)
-    schedule = block_schedule(size_weights(documents) if weights is None else weights, cycle)
+    lane, part, first, number, way, *keys = free_names(rows, "lane", "part", "first", "number", "way", *ROW_KEY)
+    known = lanes(size_weights(documents) if weights is None else weights)
     keyed = (rows.withColumns({lane: F.coalesce("source", F.lit(""))} | dict(zip(keys, row_key(), strict=True)))
              .withColumn(part, F.pmod(F.col(keys[0]), F.lit(PARTS))))
     earlier = Window.partitionBy(lane).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     starts = (keyed.groupBy(lane, part).agg(F.count("*").alias("rows"))
               .select(lane, part, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(first)))
-    shares = schedule.select(F.col("source").alias(lane), "parts", "turns").distinct()
-    starts = starts.join(shares, lane).select(lane, part, first, F.col("parts").alias("mix_parts"), F.col("turns").alias("mix_turns"))
+    starts = starts.join(known.withColumnRenamed("source", lane), lane).select(
+        lane, part, first, F.struct("peers", "place", "forks").alias(way))
     numbered = (keyed.withColumn(number, F.row_number().over(Window.partitionBy(lane, part).orderBy(*keys)) - 1)
                 .join(starts, [lane, part]).withColumn(number, F.col(number) + F.col(first)))
-    block = f"{number} div {block_rows}"
-    turns = schedule.select(F.col("source").alias(lane), F.col("nth").alias(part), F.col("turn").alias(first))
-    return (numbered.drop(part, first)
-            .withColumn(part, F.expr(f"cast(({block}) % mix_parts as int)"))
-            .join(F.broadcast(turns), [lane, part])
-            .withColumn("mix_turn", F.expr(f"({block}) div mix_parts * mix_turns + {first}"))
+    return (numbered.withColumn("mix_turn", turn_of(F.expr(f"{number} div {block_rows}"), f"{way}.peers", f"{way}.place", f"{way}.forks"))
             .withColumn("mix_row", F.expr(f"cast({number} % {block_rows} as int)"))
             .select(*rows.columns, "mix_turn", "mix_row"))
 
 
-def in_mixed_order(documents: DataFrame, weights: DataFrame | None = None, block_rows: int = 16,
-                   cycle: int = 1000) -> DataFrame:
+def in_mixed_order(documents: DataFrame, weights: DataFrame | None = None, block_rows: int = 16) -> DataFrame:
     """The documents in the order of the mixed stream, with their own columns.
 
     Written to files, the stream reads on from row to row and from part to part.
     """
-    mixed = mix(documents, weights, block_rows, cycle)
+    mixed = mix(documents, weights, block_rows)
     return mixed.repartitionByRange("mix_turn", "mix_row").sortWithinPartitions("mix_turn", "mix_row").select(*documents.columns)
