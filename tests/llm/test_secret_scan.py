@@ -1,3 +1,6 @@
+import random
+import string
+
 import pytest
 
 from tillcast.llm.secret_scan import find_secrets, guess_cost, secrets, word_guesses
@@ -29,6 +32,17 @@ def test_hard_values_near_credential_words_are_added():
     assert spans("Number v9$Kq2!xZ# is no credential") == []
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters])
+def test_short_random_passwords_are_found_and_words_are_not(letters):
+    draw = random.Random(3)
+    found = lambda value: bool(find_secrets(f"The password is {value} for now", WORDS))
+    for length, least in ((6, 0.85), (7, 0.97), (8, 0.99), (9, 0.99), (10, 0.99), (11, 0.99)):
+        made_up = ["".join(draw.choices(letters + string.digits, k=length)) for _ in range(500)]
+        assert sum(map(found, made_up)) >= least * len(made_up)
+    words = "required missing invalid optional expired encrypted rotated Summer2024 password1 localhost unchanged forgotten generated"
+    assert not any(map(found, words.split()))
+
+
 def test_column_handles_odd_rows(documents_of):
     rows = documents_of([(1, None), (2, ""), (None, "passwd=abcdefghijkl9"), (3, "x" * 200_000 + " token=abcdefghijkl9")])
     found = {r.doc_id: r.found for r in rows.select("doc_id", secrets("text", RANKS).alias("found")).collect()}

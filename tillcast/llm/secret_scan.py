@@ -32,6 +32,12 @@ WALKS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefgh
 NEXT_KEYS = {pair for walk in WALKS for line in (walk, walk[::-1]) for pair in zip(line, line[1:], strict=False)}
 SWAPS = str.maketrans("013457@$!", "oieastasi")
 LONGEST_WORD = 20
+#: Guesses (log10) from which an announced value counts: most random passwords of six characters take more, most ordinary words fewer.
+LEAST_GUESSES = 6.5
+
+
+def _one_case(value: str) -> bool:
+    return value in (value.lower(), value.upper(), value.capitalize())
 
 
 @lru_cache(maxsize=2)
@@ -45,11 +51,11 @@ def word_guesses(ranks: bytes) -> dict[str, float]:
     return found
 
 
-def _alphabet(char: str) -> float:
+def _alphabet(char: str, letters: int) -> float:
     """Guesses (log10) for one character that follows no pattern."""
     if char.isdigit():
         return 1.0
-    return log10(26) if char.isalpha() and char.isascii() else log10(33)
+    return log10(letters) if char.isalpha() and char.isascii() else log10(33)
 
 
 def guess_cost(value: str, words: dict[str, float]) -> float:
@@ -58,13 +64,15 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
     The value is cut into words, dates, repeats of a character, keyboard walks
     and single characters; costs add up, and dynamic programming finds the cut
     with the smallest sum.  Capitals and digits for letters double a word's cost.
+    Single letters are one of 52 in a value that mixes both cases.
     """
     lower = value.lower() if len(value.lower()) == len(value) else value
     plain = lower.translate(SWAPS)
+    letters = 26 if _one_case(value) else 52
     best = [0.0] + [float("inf")] * len(value)
     for start in range(len(value)):
         here = best[start]
-        options = [(start + 1, _alphabet(value[start]))]
+        options = [(start + 1, _alphabet(value[start], letters))]
         for end in range(start + 3, min(len(value), start + LONGEST_WORD) + 1):
             for form in (lower, plain):
                 if (guesses := words.get(form[start:end])) is not None:
@@ -83,12 +91,13 @@ def guess_cost(value: str, words: dict[str, float]) -> float:
     return best[-1]
 
 
-def find_secrets(text: str | None, words: dict[str, float], least_guesses: float = 10.0) -> list[tuple[str, int, int, float]]:
+def find_secrets(text: str | None, words: dict[str, float], least_guesses: float = LEAST_GUESSES) -> list[tuple[str, int, int, float]]:
     """Spans ``(kind, start, end, guesses)`` in code points, by start and then kind.
 
     Every match of a pattern counts whatever its value.  A value announced by
     a credential word is added as kind ``guess`` if it takes at least
-    10 ** ``least_guesses`` guesses and no pattern covers it yet.
+    10 ** ``least_guesses`` guesses and no pattern covers it yet.  Letters of
+    one case may be a word that the vocabulary lacks, so they need ten times as many.
     """
     text = text or ""
     spans = []
@@ -101,16 +110,18 @@ def find_secrets(text: str | None, words: dict[str, float], least_guesses: float
                   for match in pattern.finditer(text) if len(match[group]) >= least]
     known = list(spans)
     for match in CONTEXT.finditer(text) if hinted else ():
+        while inner := CONTEXT.match(text, *match.span(1)):
+            match = inner
         value = match[1].rstrip(".,;:!?)")
         start, end = match.start(1), match.start(1) + len(value)
         if len(value) < 6 or any(a < end and start < b for _, a, b, _ in known):
             continue
-        if (guesses := guess_cost(value, words)) >= least_guesses:
+        if (guesses := guess_cost(value, words)) >= least_guesses + (value.isalpha() and _one_case(value)):
             spans.append(("guess", start, end, guesses))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def secrets(text: Column | str, ranks: bytes, least_guesses: float = 10.0) -> Column:
+def secrets(text: Column | str, ranks: bytes, least_guesses: float = LEAST_GUESSES) -> Column:
     """``find_secrets`` as a column: an array of structs, empty for null and empty texts."""
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,guesses:double>>")
     def scan(texts: pd.Series) -> pd.Series:
