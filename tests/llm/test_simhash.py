@@ -2,7 +2,7 @@ import random
 
 import xxhash
 
-from tillcast.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_of, near_duplicates
+from tillcast.llm.simhash import _links, covering_masks, drop_near_duplicates, fingerprint_of, near_duplicates
 
 
 def slow_fingerprint(text):
@@ -77,3 +77,10 @@ def test_one_document_of_each_group_stays(documents_of):
 def test_empty_table(documents_of):
     assert near_duplicates(documents_of([])).count() == 0
     assert drop_near_duplicates(documents_of([])).count() == 0
+
+
+def test_links_of_one_bit_are_those_of_brute_force(spark):
+    draw = random.Random(5)
+    prints = sorted({3, 4, 6, 7, -1, -2, -(1 << 63), 0} | {draw.randrange(64) << 20 for _ in range(30)})
+    links = _links(spark.createDataFrame([(p,) for p in prints], "print long"), 1).collect()
+    assert sorted((r.a, r.b) for r in links) == sorted((a, b) for a in prints for b in prints if a > b and ((a ^ b) % 2**64).bit_count() == 1)

@@ -74,6 +74,7 @@ def _links(prints: DataFrame, radius: int) -> DataFrame:
     reaches by changing at most half of the radius (rounded up) of the bits
     outside the mask.  Those around one centre are linked to the smallest of
     them, so a large group gives links in proportion to its size, not pairs.
+    With a radius of 1 the centre is one of the two fingerprints itself.
     """
     if radius not in (1, 2):
         raise ValueError("the maximum bit distance is 1 or 2")
@@ -88,10 +89,10 @@ def _links(prints: DataFrame, radius: int) -> DataFrame:
     around = (candidates.select("print", F.explode(steps).alias("step"))
               .select("print", F.col("print").bitwiseXOR(F.col("step")).alias("centre"))
               .groupBy("centre").agg(F.collect_set("print").alias("prints")).where(F.size("prints") > 1))
-    linked = around.select(F.explode("prints").alias("a"), F.array_min("prints").alias("b")).where("a <> b")
     if radius == 1:
-        linked = linked.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 1)
-    return linked.distinct()
+        return (around.where(F.array_contains("prints", F.col("centre")))
+                .select(F.explode("prints").alias("a"), F.col("centre").alias("b")).where("a > b"))
+    return around.select(F.explode("prints").alias("a"), F.array_min("prints").alias("b")).where("a <> b").distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
