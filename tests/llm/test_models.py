@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.llm import quality_model, toxicity_model
-from tillcast.llm.common import in_fold
+from tillcast.llm.common import in_fold, training_sample
 
 GOOD = "the river ran past old stone houses while people carried bread and talked about rain in early spring".split()
 
@@ -63,3 +63,9 @@ def test_fit_on_tables(spark, documents_of, model, label, column):
         fitted = model.fit(documents, labels, in_fold("doc_id", 3, 1))
         scores = [r.score for r in documents.select(column(F.col("text"), fitted).alias("score")).collect()]
         assert len(scores) == 32 and all(0 <= score <= 1 for score in scores)
+
+
+def test_a_repeated_id_gives_one_text(spark, documents_of):
+    documents = documents_of([(1, f"text {i}") for i in range(50)] + [(2, "other")])
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int")
+    assert training_sample(documents, labels, "quality", F.lit(False), 10, 100) == [("text 0", 0), ("other", 1)]

@@ -49,6 +49,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
 
     The rows are drawn from ``labels`` first, in the order of a hash of their
     ids, so the documents are only scanned and joined with a few thousand ids.
+    An id that several documents share gives one text, the first in order.
     Rows in ``held_out`` never take part, nor do texts over ``max_chars``
     (their number is unbounded memory on the driver) or null labels.
     """
@@ -59,7 +60,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
     chosen = drawn[0].unionByName(drawn[1])
     rows = (documents.select("doc_id", "text").where(F.length("text") <= max_chars)
             .join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", "label").collect())
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect())
     rows.sort(key=lambda row: (row.doc_id, row.text))
     return [(row.text, row.label) for row in rows]
 
