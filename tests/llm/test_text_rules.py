@@ -1,8 +1,11 @@
 import random
 
+import pytest
+import tiktoken
+
 from tillcast.llm.text_rules import RESULT, main_script, measure, repeated_words, text_rules
 from tillcast.llm.token_lengths import context_limits, length_histogram
-from tillcast.llm.tokenizers import encoding, read_ranks
+from tillcast.llm.tokenizers import SPLIT, encoder, parse_ranks, read_ranks
 
 RANKS = read_ranks("byte_bpe_multi_50k.tiktoken")
 NAMES = [field.split()[0] for field in RESULT.split(", ")]
@@ -43,7 +46,7 @@ def test_column_handles_odd_rows(documents_of):
 def test_context_limits_equal_brute_force(documents_of):
     draw = random.Random(4)
     texts = [None, "", "", *(" ".join(draw.choice(["tree", "xylophones", "ß"]) for _ in range(draw.choice([3, 40, 2000]))) for _ in range(80))]
-    lengths = [len(encoding(RANKS).encode_ordinary(text or "")) for text in texts]
+    lengths = [len(encoder(RANKS).encode(text or "")) for text in texts]
     rows = context_limits(length_histogram(documents_of(list(enumerate(texts))), RANKS)).collect()
     assert sorted(r.n_tokens for r in rows) == sorted(set(lengths))
     for r in rows:
@@ -52,3 +55,15 @@ def test_context_limits_equal_brute_force(documents_of):
         assert r.truncated_tokens == sum(min(n, r.n_tokens) for n in lengths)
         assert abs(r.quantile - (1 - len(over) / len(lengths))) < 1e-9
     assert context_limits(length_histogram(documents_of([]), RANKS)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 3000 + "b", " " * 3000, "x\n" + "\n" * 3000, "a" + "　 " * 2000 + "\tb " + " \n" * 900 + "é", "a" + "\x1c" * 2000 + " b"])
+def test_long_white_space_has_the_tokens_of_the_pattern(text):
+    ranks = read_ranks("byte_bpe_multi_50k.tiktoken")
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=parse_ranks(ranks), special_tokens={})
+    assert encoder(ranks).encode(text) == plain.encode_ordinary(text)
+
+
+def test_millions_of_blanks_can_be_read():
+    for sign in (" ", "\n"):
+        assert len(encoder(read_ranks("byte_bpe_50k.tiktoken")).encode("a" + sign * 5_000_000 + "b")) > 1000

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,3 +71,10 @@ def class_odds(labels: DataFrame, label: str, held_out: Column) -> float:
     known = labels.where(~held_out & F.col(label).isin(0, 1))
     ones, rows = known.agg(F.count_if(F.col(label) == 1), F.count("*")).first()
     return (ones + 1) / (rows - ones + 1)
+
+
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Ranges of neighbouring rows whose sizes add up to about ``limit``; a larger row has a range of its own."""
+    block = np.cumsum(sizes, dtype=np.int64) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)] if len(sizes) else []
+    return (slice(first, last) for first, last in zip(cuts, cuts[1:], strict=False))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import (decontamination, mixing, page_text, quality_model, secret_scan, sharding, simhash, text_rules,
-                          token_lengths, toxicity_model)
+from tillcast.llm import (decontamination, mixing, page_text, quality_model, secret_scan, sharding, simhash, source_terms,
+                          text_rules, token_alignment, token_lengths, toxicity_model)
 from tillcast.llm.common import in_fold, row_key
 from tillcast.llm.tokenizers import read_ranks
 from tillcast.session import cut_lineage, read_table, run_folder
@@ -91,3 +91,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity_model.fit(documents, read_table(spark, folder, "labels"), held_out)
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_model.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary correspond in every document."""
+    aligned = token_alignment.align(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_corpus_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each apart."""
+    return source_terms.divergence(read_table(spark, folder, "documents"))

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.llm.tokenizers import clean, encoding, parse_ranks
+from tillcast.llm.tokenizers import clean, encoder, parse_ranks
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -70,7 +70,7 @@ def repeated_words(words: list[bytes]) -> int:
 
 def fertility(text: str, ranks: bytes) -> tuple[int, float, float, float]:
     """Tokens, characters per token, share of tokens that are parts of a character, and entropy of the tokens in bits."""
-    tokens = np.array(encoding(ranks).encode_ordinary(text), np.int64)
+    tokens = np.array(encoder(ranks).encode(text), np.int64)
     if not len(tokens):
         return 0, 0.0, 0.0, 0.0
     kinds, counts = np.unique(tokens, return_counts=True)

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.tokenizers import clean, encoding
+from tillcast.llm.tokenizers import clean, encoder
 
 BAND = 1024
 
@@ -15,7 +15,7 @@ def token_count(text: Column | str, ranks: bytes) -> Column:
     """Number of tokens of the whole text; null and empty texts have none."""
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoding(ranks).encode_ordinary
+        encode = encoder(ranks).encode
         return pd.Series([len(encode(clean(text))) for text in texts], dtype="int64")
 
     return count(text)
