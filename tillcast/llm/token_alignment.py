@@ -27,7 +27,7 @@ WORD_END = re.compile(r"(?<=\S) ")
 #: Where none of these occur, every space is such an end.
 WIDER_SPACES = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
 BLOCK_WORDS = 256
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: Groups with more links than this are summed up by token before the links are made.
 WIDE = 64
 HOT_PAIRS = 1 << 16
