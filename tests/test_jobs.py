@@ -78,7 +78,78 @@ def test_weather_ingest_rerun_adds_nothing_and_purge_is_stable(spark, small):
     once = rows_of(J.purge_staged_readings(spark, wh, "2024-04-30"))
     twice = rows_of(J.purge_staged_readings(spark, wh, "2024-04-30"))
     assert not diff(once, twice)
-    assert all(r[9] >= dt.datetime(2024, 3, 31) for r in once)
+    assert once and all(r[9] >= dt.datetime(2024, 3, 31) for r in once)
+
+
+def files_of(folder):
+    return {os.path.join(top, name): os.stat(os.path.join(top, name)).st_mtime_ns for top, _, names in os.walk(folder) for name in names}
+
+
+def test_broken_purge_leaves_kept_files_as_they_were(spark, small, monkeypatch):
+    wh = fresh_warehouse()
+    J.stage_weather(spark, small["weather_payloads"], wh, NOW, archive=False)
+    os.makedirs(f"{wh.weather_raw}/reading_date=2024-01-02", exist_ok=True)
+    before = files_of(wh.weather_raw)
+    kept = {path: time for path, time in before.items() if path.partition("reading_date=")[2][:10] >= "2024-03-31"}
+    run, calls = spark.sql, []
+
+    def breaks(statement, *args, **named):
+        calls.append(statement)
+        if sum("DROP PARTITION" in call for call in calls) > 3:
+            raise RuntimeError("stopped")
+        return run(statement, *args, **named)
+
+    monkeypatch.setattr(spark, "sql", breaks)
+    with pytest.raises(RuntimeError):
+        J.purge_staged_readings(spark, wh, "2024-04-30")
+    monkeypatch.undo()
+    halfway = files_of(wh.weather_raw)
+    assert kept.items() <= halfway.items() and len(halfway) < len(before)
+    J.purge_staged_readings(spark, wh, "2024-04-30")
+    after = files_of(wh.weather_raw)
+    assert kept and {p: t for p, t in after.items() if "reading_date=" in p} == kept
+    assert min(name for name in os.listdir(wh.weather_raw) if name.startswith("reading_date=")) >= "reading_date=2024-03-31"
+
+
+def made_up_document(city, day, hour, temperature, condition="Rain", text=""):
+    """A made-up landed document; ``text`` makes its body differ."""
+    body = (f'{{"name": "{city}", "main": {{"temp": {temperature}, "humidity": {hour}}}, "weather": [{{"main": "{condition}"}}], '
+            f'"_metadata": {{"extraction_timestamp": "2024-{day}T{hour:02d}:30:00Z"}}}}{text}')
+    return (f"{day}-{hour}-{temperature}-{len(text)}", "key", body)
+
+
+def test_late_readings_join_days_that_were_purged(spark, monkeypatch):
+    aliases = spark.createDataFrame([("velmora", "Velmora")], "alias string, city_name string")
+    first = [made_up_document("velmora", "01-10", 5, 1.5), made_up_document("Velmora", "01-10", 6, 2.5, "Snow"), made_up_document("velmora", "04-20", 7, 9)]
+    second = [made_up_document("Velmora", "01-10", 9, 8.01, "Snow"), first[0], first[2], made_up_document("velmora", "04-20", 8, 4, "Fog")]
+    table = lambda rows: spark.createDataFrame(rows, "payload_id string, object_key string, body string")
+    whole, wh = fresh_warehouse(), fresh_warehouse()
+    expected = rows_of(J.weather_job(spark, table(first + second), whole, aliases, "2024-04-30", NOW))
+    J.weather_job(spark, table(first), wh, aliases, "2024-04-30", NOW)
+
+    written = J.WH.rewrite_partitions_safely
+    monkeypatch.setattr(J.WH, "rewrite_partitions_safely", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):  # the day's sums are stored, the daily table isn't written
+        J.weather_job(spark, table(second), wh, aliases, "2024-04-30", NOW)
+    monkeypatch.setattr(J.WH, "rewrite_partitions_safely", written)
+    for batch in (second, second, first):
+        got = J.weather_job(spark, table(batch), wh, aliases, "2024-04-30", NOW)
+        assert not diff(rows_of(got), expected)
+    days = {(r.date.month, r.measurements_count, r.dominant_weather, r.avg_temperature) for r in got.collect()}
+    assert days == {(1, 3, "Snow", D("4.00")), (4, 2, "Fog", D("6.50"))}
+    coverage = {r.date.month: (r.archived_documents, r.staged_readings) for r in J.weather_coverage(spark, wh, aliases).collect()}
+    assert coverage == {1: (3, 0), 4: (2, 2)}
+
+
+def test_rollup_reads_only_new_loads(spark, monkeypatch):
+    aliases = spark.createDataFrame([], "alias string, city_name string")
+    table = lambda rows: spark.createDataFrame(rows, "payload_id string, object_key string, body string")
+    wh, seen, summed = fresh_warehouse(), [], W.day_parts
+    monkeypatch.setattr(W, "day_parts", lambda readings: seen.append(readings.count()) or summed(readings))
+    for hour in (5, 6, 7):
+        J.weather_job(spark, table([made_up_document("Velmora", "04-20", hour, hour)]), wh, aliases, "2024-04-30", NOW)
+    assert seen == [1, 1, 1]
+    assert J.read_weather_daily(spark, wh).first().measurements_count == 3
 
 
 def test_daily_report_without_rows_is_no_data(spark, small):
@@ -168,12 +239,12 @@ def test_weather_chain_from_landed_files(spark, small):
             fh.write(body)
     wh = fresh_warehouse()
     aliases = spark.createDataFrame([("velmora", "Velmora")], "alias string, city_name string")
-    daily = J.weather_job(spark, base, wh, aliases, "2024-04-30", NOW).collect()
+    daily = J.weather_job(spark, J.landed_payloads(spark, base), wh, aliases, "2024-04-30", NOW).collect()
     assert [(r.city_name, r.date, r.avg_temperature, r.dominant_weather, r.measurements_count) for r in daily] == \
         [("Velmora", dt.date(2024, 4, 29), D("10.50"), "Rain", 1)]
     reasons = {r.reason for r in spark.read.parquet(wh.quarantine).collect()}
     assert reasons == {"invalid_json"}
-    again = J.weather_job(spark, base, wh, aliases, "2024-04-30", NOW).collect()
+    again = J.weather_job(spark, J.landed_payloads(spark, base), wh, aliases, "2024-04-30", NOW).collect()
     assert len(again) == 1 and J.read_readings(spark, wh).count() == 1
 
 

@@ -29,6 +29,11 @@ def rounded_mean(c: str | Column, places: int, to_type: str) -> Column:
     return F.round(exact_mean(c), places).cast(to_type)
 
 
+def rounded_share(total: str | Column, count: str | Column, places: int, to_type: str) -> Column:
+    """A mean from its stored sum and count, rounded as ``rounded_mean`` does; NULL for a count of 0."""
+    return F.round(F.try_divide(_col(total).cast("decimal(28,4)"), _col(count).cast("decimal(10,0)")), places).cast(to_type)
+
+
 def pearson_r(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both values are non-null.
 

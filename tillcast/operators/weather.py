@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import weather_json as wj
-from tillcast.functions.numeric import rounded_mean
+from tillcast.functions.numeric import rounded_mean, rounded_share
 
 READING_COLUMNS = [
     "ingestion_id", "city_name", "raw_json", "extracted_temperature", "extracted_humidity",
@@ -104,6 +104,24 @@ def readings_from_typed(typed: DataFrame, ingested_at: dt.datetime | str, bodies
     )
 
 
+def distinct_documents(payloads: DataFrame, ingested_at: dt.datetime | str) -> DataFrame:
+    """Staging rows of the valid documents, one per distinct body, and the
+    rejected documents, told apart by ``reason``.
+
+    Each body is parsed and hashed where it is read.  Its text is shuffled once,
+    to meet its copies; rejected documents go without their text.
+    """
+    valid = F.isnull("reason")
+    rows = typed_documents(payloads).select(
+        "payload_id", "object_key", "reason", F.when(valid, body_identity(F.col("body"))).alias("ingestion_id"),
+        "city_name", F.when(valid, F.col("body")).alias("raw_json"), "extracted_temperature", "extracted_humidity",
+        "extracted_pressure", "weather_main", "weather_description", "wind_speed", "extraction_timestamp",
+        F.lit(str(ingested_at)).cast("timestamp_ntz").alias("ingested_at"), F.to_date("extraction_timestamp").alias("reading_date"),
+        F.date_trunc("hour", "extraction_timestamp").alias("reading_hour"))
+    key = F.coalesce("ingestion_id", "payload_id")
+    return rows.withColumn("document_key", key).dropDuplicates(["document_key"]).drop("document_key")
+
+
 def stage_readings(payloads: DataFrame, ingested_at: dt.datetime | str) -> DataFrame:
     """Valid documents as staging rows, one per distinct body text.
 
@@ -188,8 +206,8 @@ def archive_differences(readings: DataFrame, archived: DataFrame) -> DataFrame:
             .where((F.col("staged_not_archived") > 0) | (F.col("archived_not_staged") > 0)))
 
 
-def archive_rows(readings: DataFrame) -> DataFrame:
-    """Readings as single-line documents with their UTC hour partition values.
+def archive_rows(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Readings as single-line documents with their UTC hour partition values and the columns in ``keep``.
 
     A document already on one line is stored as received; a pretty-printed
     one is re-serialized on one line (values and non-ASCII text kept), so
@@ -199,7 +217,7 @@ def archive_rows(readings: DataFrame) -> DataFrame:
     raw = F.col("raw_json")
     one_line = F.when(raw.contains("\n") | raw.contains("\r"), F.to_json(wj.parsed(raw))).otherwise(raw)
     return readings.select(
-        one_line.alias("value"),
+        *keep, one_line.alias("value"),
         F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"),
         F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH").alias("hour"))
 
@@ -251,6 +269,39 @@ def daily_weather(readings: DataFrame, aliases: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("measurements_count")))
 
 
+PART_KEY = ["load_id", "date", "city_name", "weather_main"]
+
+
+def day_parts(readings: DataFrame) -> DataFrame:
+    """Sums from which daily weather can be put together, whatever else arrives later.
+
+    One row per load, UTC day, city as written and condition, so that parts of
+    several loads add up and a changed alias table applies to old days too.
+    ``readings`` are staging rows with their ``load_id``.
+    """
+    sums = {"temperature": "extracted_temperature", "humidity": "extracted_humidity", "pressure": "extracted_pressure"}
+    return (readings.withColumn("date", F.to_date("extraction_timestamp")).groupBy(*PART_KEY)
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 *(f(column).alias(f"{name}_{kind}") for name, column in sums.items() for kind, f in (("sum", F.sum), ("count", F.count))),
+                 F.min("extracted_temperature").alias("min_temperature"), F.max("extracted_temperature").alias("max_temperature")))
+
+
+def daily_weather_from_parts(parts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The rows of ``daily_weather`` from the stored ``day_parts``; a part stored twice counts once."""
+    columns = [c for c in parts.columns if c not in PART_KEY and not c.startswith(("min_", "max_"))]
+    extremes = [F.min("min_temperature").alias("min_temperature"), F.max("max_temperature").alias("max_temperature")]
+    conditions = (normalize_city(parts.dropDuplicates(PART_KEY), aliases).groupBy("date", "city_name", "weather_main")
+                  .agg(*(F.sum(c).alias(c) for c in columns), *extremes))
+    most = F.min(F.when(F.isnotnull("weather_main"), F.struct((-F.col("readings")).alias("n"), "weather_main")))
+    days = conditions.groupBy("date", "city_name").agg(*(F.sum(c).alias(c) for c in columns), *extremes, most.alias("most"))
+    return days.select(
+        "date", "city_name", rounded_share("temperature_sum", "temperature_count", 2, "decimal(5,2)").alias("avg_temperature"),
+        "min_temperature", "max_temperature", rounded_share("humidity_sum", "humidity_count", 0, "int").alias("avg_humidity"),
+        rounded_share("pressure_sum", "pressure_count", 0, "int").alias("avg_pressure"),
+        F.lit(0).cast("decimal(6,2)").alias("total_precipitation"), F.col("most.weather_main").alias("dominant_weather"),
+        F.col("readings").cast("int").alias("measurements_count"))
+
+
 def dominant_weather(readings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Most frequent condition per city and day, with how often it occurs.
 

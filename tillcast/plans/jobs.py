@@ -8,8 +8,10 @@ Layout under ``warehouse``:
     ods/sales                cleaned lines, partitioned by sale_date
     ods/stores, ods/products dimensions, written as whole versions
     ods/weather_daily        city-days, partitioned by date
+    ods/weather_day_parts    sums per load, day, city and condition, partitioned by date
     mart/daily_sales_weather store-days, partitioned by report_date
     audit/run_log            run events, partitioned by log_date
+    audit/weather_loads      dates of each ingestion run; those rolled up are listed beside it
     audit/check_results      check verdicts, partitioned by check_day
     reports/daily            CSV per date, year=/month=/day=
 
@@ -21,6 +23,7 @@ counts reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -77,6 +80,18 @@ class Warehouse:
     def weather_daily(self) -> str:
         return self.path("ods/weather_daily")
 
+    @property
+    def weather_parts(self) -> str:
+        return self.path("ods/weather_day_parts")
+
+    @property
+    def weather_loads(self) -> str:
+        return self.path("audit/weather_loads")
+
+    @property
+    def weather_rolled(self) -> str:
+        return self.path("audit/weather_loads_rolled_up")
+
     @property
     def mart(self) -> str:
         return self.path("mart/daily_sales_weather")
@@ -190,60 +205,105 @@ def weather_ingestion_job(spark: SparkSession, payloads: DataFrame, wh: Warehous
     return stage_weather(spark, payloads, wh, now, archive=True)
 
 
+def _unarchived(spark: SparkSession, readings: DataFrame, archive: str) -> DataFrame:
+    """Readings whose document is not in the archive yet."""
+    if not WH.exists(spark, archive):
+        return readings
+    lines = W.archive_rows(readings, keep=["ingestion_id"]).withColumn("line_id", F.sha2("value", 256))
+    stored = WH.only_touched(WF.read_lines(spark, archive), lines, WF.ARCHIVE_PARTS)
+    known = cut_lineage(lines.select("ingestion_id", "line_id")
+                        .join(stored.select(F.sha2("value", 256).alias("line_id")), "line_id", "left_semi").select("ingestion_id"))
+    return readings.join(known, "ingestion_id", "left_anti")
+
+
 def stage_weather(spark: SparkSession, payloads: DataFrame, wh: Warehouse,
                   now: dt.datetime | str | None = None, archive: bool = True) -> DataFrame:
     """Stage valid documents (and archive them unless ``archive`` is false);
     set invalid ones aside in the quarantine table with their reason.
 
-    Each body is parsed once: the typed documents are written to a scratch
-    table, from which staging, archive and quarantine are all derived.
+    Documents are made distinct by the hash of their text and clustered by
+    hour in one scratch table, from which staging, archive and quarantine are
+    written without another shuffle.  What the archive holds is not staged
+    again, even after staging was purged.  Staging is written before the
+    archive, so a run that stopped between both is completed by the next.
+
+    The readings of a run share a ``load_id``.  It is logged with their dates
+    before they are written, so the daily roll-up finds them all.
     """
     now = now or _now()
-    typed = cut_lineage(W.typed_documents(payloads))
-    staged = cut_lineage(W.readings_from_typed(typed, now)
-                         .withColumn("reading_date", F.to_date("extraction_timestamp")))
+    judged = cut_lineage(W.distinct_documents(payloads, now).hint("rebalance", "reading_hour"))
+    valid = judged.where("reason is null").select(*WEATHER_RAW.fieldNames(), "reading_date")
+    new = _unarchived(spark, valid, wh.archive) if archive else valid
+    unstaged = new
+    if WH.exists(spark, wh.weather_raw):
+        unstaged = WH.without_stored(new, WH.only_touched(spark.read.parquet(wh.weather_raw), new, ["reading_date"]), "ingestion_id")
+    load_id = uuid.uuid4().hex
+    dates = unstaged.select(F.lit(load_id).alias("load_id"), "reading_date").distinct()
+    dates.coalesce(1).write.mode("append").parquet(wh.weather_loads)
+    unstaged.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("reading_date").parquet(wh.weather_raw)
     if archive:
-        WF.write_archive(spark, staged, wh.archive)
-    merge_into_partitions(spark, staged, wh.weather_raw, WEATHER_RAW, "reading_date", "ingestion_id")
-    set_aside(spark, typed.select("payload_id", "object_key", "reason"), "payload_id", wh.quarantine, now)
-    drop_scratch(spark, staged)
-    drop_scratch(spark, typed)
+        WF.write_archive(spark, new, wh.archive, clustered=True)
+    set_aside(spark, judged.select("payload_id", "object_key", "reason"), "payload_id", wh.quarantine, now)
+    drop_scratch(spark, judged)
     return read_readings(spark, wh)
 
 
 def purge_staged_readings(spark: SparkSession, wh: Warehouse, as_of, days: int = 30) -> DataFrame:
     """Drop readings before midnight of ``as_of - days`` from staging.
 
-    The retained rows are checkpointed, then the table is overwritten as a
-    whole, which removes every expired date folder, empty ones included,
-    whatever overwrite mode the session has.
-    Purging twice gives the same table.
+    That time is a midnight, so whole dates expire and their partitions are
+    dropped; the files of other dates are not touched.  Purging twice gives
+    the same table.
     """
-    if not WH.exists(spark, wh.weather_raw):
-        return read_readings(spark, wh)
-    kept = cut_lineage(W.purge_expired(spark.read.parquet(wh.weather_raw), as_of, days))
-    (kept.hint("rebalance", "reading_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("reading_date").parquet(wh.weather_raw))
-    drop_scratch(spark, kept)
+    if WH.exists(spark, wh.weather_raw):
+        WH.drop_partitions_before(spark, wh.weather_raw, "reading_date", _as_dates(as_of)[0] - dt.timedelta(days=days))
     return read_readings(spark, wh)
 
 
+def _add_day_parts(spark: SparkSession, wh: Warehouse) -> tuple[list[str], DataFrame | None]:
+    """Sum up the readings of all loads that the daily table lacks.
+
+    Returns the loads and the dates they touch.  Only files of these loads are
+    read: a file holds one load, which its statistics show.
+    """
+    if not WH.exists(spark, wh.weather_loads):
+        return [], None
+    loads = spark.read.parquet(wh.weather_loads)
+    if WH.exists(spark, wh.weather_rolled):
+        loads = loads.join(spark.read.parquet(wh.weather_rolled), "load_id", "left_anti")
+    dates = cut_lineage(loads.distinct())
+    new = [row.load_id for row in dates.select("load_id").distinct().collect()]
+    if new:
+        readings = WH.only_touched(spark.read.parquet(wh.weather_raw), dates, ["reading_date"]).where(F.col("load_id").isin(new))
+        WH.append_partitioned(W.day_parts(readings), wh.weather_parts, "date")
+    return new, dates.select(F.col("reading_date").alias("date")).distinct()
+
+
 def weather_daily_rollup_job(spark: SparkSession, wh: Warehouse, aliases: DataFrame, as_of,
                              now: dt.datetime | str | None = None, days: int = 30) -> DataFrame:
-    """Roll staged readings up per city-day, upsert the daily table keeping
-    precipitation, then purge expired readings.  Returns the daily table."""
-    now = now or _now()
-    ts = F.lit(str(now)).cast("timestamp_ntz")
-    new = cut_lineage(W.daily_weather(read_readings(spark, wh), aliases))
-    target = WH.read_partitions(spark, wh.weather_daily, WEATHER_DAILY, "date", new)
-    merged = upsert(target, new, ["date", "city_name"],
-                      update_cols=["avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
-                                   "avg_pressure", "dominant_weather", "measurements_count"],
-                      on_update={"etl_created_at": ts},
-                      on_insert={"etl_created_at": ts, "total_precipitation": F.lit(0)},
-                      check_unique=False)
-    WH.rewrite_partitions_safely(merged, wh.weather_daily, "date")
-    drop_scratch(spark, new)
+    """Add readings staged since the last run to the daily table, keeping its
+    precipitation, then purge expired readings.  Returns the daily table.
+
+    Sums of each day are stored and outlive the purge, so a late reading is
+    added to all earlier ones of its day without reading them again.  A load
+    counts as done once the daily table is written; after a stop before that,
+    its sums may be stored twice but count once.
+    """
+    ts = F.lit(str(now or _now())).cast("timestamp_ntz")
+    loads, dates = _add_day_parts(spark, wh)
+    if loads:
+        parts = WH.only_touched(spark.read.parquet(wh.weather_parts), dates, ["date"])
+        new = cut_lineage(W.daily_weather_from_parts(parts, aliases))
+        target = WH.read_partitions(spark, wh.weather_daily, WEATHER_DAILY, "date", new)
+        merged = upsert(target, new, ["date", "city_name"],
+                        update_cols=["avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
+                                     "avg_pressure", "dominant_weather", "measurements_count"],
+                        on_update={"etl_created_at": ts},
+                        on_insert={"etl_created_at": ts, "total_precipitation": F.lit(0)},
+                        check_unique=False)
+        WH.rewrite_partitions_safely(merged, wh.weather_daily, "date")
+        spark.createDataFrame([(load,) for load in loads], "load_id string").coalesce(1).write.mode("append").parquet(wh.weather_rolled)
+        drop_scratch(spark, new)
     purge_staged_readings(spark, wh, as_of, days)
     return read_weather_daily(spark, wh)
 
@@ -446,17 +506,41 @@ def load_ods_batches(spark: SparkSession, batches: Sequence[DataFrame], wh: Ware
     return read_ods_sales(spark, wh)
 
 
-def weather_job(spark: SparkSession, landing: str, wh: Warehouse, aliases: DataFrame, as_of,
+def weather_job(spark: SparkSession, payloads: DataFrame, wh: Warehouse, aliases: DataFrame, as_of,
                 now: dt.datetime | str | None = None, days: int = 30) -> DataFrame:
-    """Whole weather chain for one run: read the landed files, archive and
-    stage them, roll staged readings up into the daily table (keeping its
-    precipitation), and purge readings past retention.  Returns the daily
-    weather table.  Every step is idempotent, so the chain can be rerun."""
-    payloads = WF.read_landed(spark, landing).withColumn("payload_id", F.col("object_key"))
+    """Whole weather chain for one run: archive and stage the landed documents,
+    add them to the daily table (keeping its precipitation), and purge readings
+    past retention.  Returns the daily weather table.
+
+    ``payloads`` is a table of documents, or ``landed_payloads`` of a folder.
+    How documents are split over runs doesn't change the result, and a run
+    without new ones changes nothing.
+    """
     stage_weather(spark, payloads, wh, now, archive=True)
     return weather_daily_rollup_job(spark, wh, aliases, as_of, now, days)
 
 
+def landed_payloads(spark: SparkSession, landing: str) -> DataFrame:
+    """Landed files as documents; the path below ``landing`` is the document's id."""
+    return WF.read_landed(spark, landing).withColumn("payload_id", F.col("object_key"))
+
+
+def weather_coverage(spark: SparkSession, wh: Warehouse, aliases: DataFrame) -> DataFrame:
+    """The daily weather table with the documents behind each city-day: how many
+    are archived, and how many of them are still staged."""
+    archived = WF.read_archive(spark, wh.archive).select(
+        F.make_date(*(F.col(part).cast("int") for part in ("year", "month", "day"))).alias("date"), F.col("city").alias("city_name"),
+        F.lit(1).alias("archived_documents"), F.lit(0).alias("staged_readings"))
+    staged = read_readings(spark, wh).select(F.to_date("extraction_timestamp").alias("date"), "city_name",
+                                             F.lit(0).alias("archived_documents"), F.lit(1).alias("staged_readings"))
+    counts = (archived.unionByName(staged).groupBy("date", "city_name").agg(F.sum("archived_documents").alias("archived_documents"),
+                                                                           F.sum("staged_readings").alias("staged_readings")))
+    counts = W.normalize_city(counts, aliases).groupBy("date", "city_name").agg(
+        *(F.sum(c).alias(c) for c in ("archived_documents", "staged_readings")))
+    return (read_weather_daily(spark, wh).join(counts, ["date", "city_name"], "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("archived_documents", "staged_readings")}))
+
+
 def backfill_weather_job(spark: SparkSession, wh: Warehouse, weather_daily: DataFrame, now) -> list[dt.date]:
     """Fill late or renamed weather into existing mart rows, inserting nothing.
 

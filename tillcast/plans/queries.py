@@ -39,6 +39,7 @@ AS_OF = dt.date(2024, 4, 30)
 MONITOR_NOW = dt.datetime(2024, 4, 30, 23, 0, 0)
 SPAN = dt.date(2024, 1, 1), dt.date(2024, 4, 30)
 LAST_RUN = dt.datetime(2024, 4, 30, 2, 0, 0)
+SECOND_WEATHER_RUN = "2024-03-15 12:00:00"
 SOURCE = "sales_transform"
 
 
@@ -170,6 +171,17 @@ def weather_daily_rollup_job(spark, folder):
     return J.weather_daily_rollup_job(spark, wh, _t(spark, folder, "city_aliases"), AS_OF, NIGHTLY_RUN_AT)
 
 
+def weather_job(spark, folder):
+    """The weather chain in two runs, split by landing time, with the documents behind each city-day."""
+    wh = _warehouse(spark, "weather_job")
+    J.seed_table(_t(spark, folder, "weather_daily_prior"), wh.weather_daily, "date", WEATHER_DAILY)
+    payloads, aliases = _t(spark, folder, "weather_payloads"), _t(spark, folder, "city_aliases")
+    first = F.col("landed_at") < F.lit(SECOND_WEATHER_RUN).cast("timestamp_ntz")
+    for landed in (payloads.where(first), payloads.where(~first)):
+        J.weather_job(spark, landed, wh, aliases, AS_OF, NIGHTLY_RUN_AT)
+    return J.weather_coverage(spark, wh, aliases).drop("etl_created_at")
+
+
 # ---------------------------------------------------------------- mart
 
 def attach_weather(spark, folder):

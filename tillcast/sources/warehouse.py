@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,6 +116,38 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column
     return only_touched(table, values, [column])
 
 
+def without_stored(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` whose ``key`` is not among the stored ones.
+
+    Only keys are shuffled to find those that both sides have.  Their list is
+    written, so Spark knows its size and can send it to the rows instead of
+    shuffling them, as long as few of them are stored already.
+    """
+    known = cut_lineage(new.select(key).join(stored.select(key), key, "left_semi"))
+    return new.join(known, key, "left_anti")
+
+
+def drop_partitions_before(spark: SparkSession, path: str, column: str, first_kept) -> list[str]:
+    """Drop the date partitions before ``first_kept`` from the table at ``path``.
+
+    Only expired folders, empty ones too, become partitions of a managed
+    catalog table, from which Spark drops them one by one.  The catalog never
+    knows the others, so a run that fails midway leaves every kept file as it
+    was and the rest for the next run.  Returns the dropped dates.
+    """
+    table, prefix = f"tillcast_expired_{uuid.uuid4().hex}", f"{column}="
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    dates = [name.removeprefix(prefix) for name in (entry.getPath().getName() for entry in entries) if name.startswith(prefix)]
+    expired = sorted(date for date in dates if date[:1].isdigit() and date < str(first_kept))
+    spark.sql(f"CREATE TABLE {table} (stored_row string, {column} date) USING parquet PARTITIONED BY ({column})")
+    for date in expired:
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({column} = DATE'{date}') LOCATION '{path}/{prefix}{date}'")
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({column} = DATE'{date}')")
+    spark.sql(f"DROP TABLE {table}")
+    return expired
+
+
 # ---------------------------------------------------------------- versioned tables
 
 def _commits(path: str) -> str:
