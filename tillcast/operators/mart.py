@@ -83,12 +83,11 @@ def sales_totals_rows(clean: DataFrame, stores: DataFrame) -> DataFrame:
     return S.daily_store_sales(clean, dims).join(dims, "store_id", "inner")
 
 
-def refresh_sales_totals(target: DataFrame, clean_day: DataFrame, stores: DataFrame,
-                         now: dt.datetime | str) -> DataFrame:
-    """Sales-only refresh: matched rows take only total_sales and
+def refresh_sales_totals(target: DataFrame, totals: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """Sales-only refresh by the stored rows of ``sales_totals_rows``: matched rows take only total_sales and
     total_transactions; new store-days come in with all four measures,
     category 'undetermined' and no weather."""
-    rows = sales_totals_rows(clean_day, stores).withColumn("top_category", F.lit("undetermined"))
+    rows = totals.withColumn("top_category", F.lit("undetermined"))
     return upsert(target, rows, ["report_date", "store_id"],
                   update_cols=["total_sales", "total_transactions"],
                   on_update={"etl_updated_at": _ts(now)},

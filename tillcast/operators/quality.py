@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tillcast.functions.numeric import count_where
 from tillcast.schemas import CHECK_RESULTS
 from tillcast.operators.sales import raw_amount, sale_days_filter
+from tillcast.session import cut_lineage, drop_scratch
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,16 @@ def find_orphans(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Da
 
 
 def expect_unique(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Key values occurring more than once (NULL equals NULL)."""
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
+    """Key values occurring more than once (NULL equals NULL).
+
+    Hashes of the keys are counted first.  Only rows whose hash occurs again
+    are then grouped by the key itself, so keys that occur once, nearly all of
+    them, are never shuffled.  The list of repeated hashes is stored: Spark
+    knows its size and broadcasts it if it is small.
+    """
+    hashed = df.select(*cols).withColumn("key_hash", F.xxhash64(*cols))
+    repeated = cut_lineage(hashed.groupBy("key_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key_hash"))
+    return (hashed.join(repeated, "key_hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1))
 
 
@@ -122,12 +131,14 @@ def load_with_constraints(df: DataFrame, accepted_path: str, rejected_path: str,
     In strict mode nothing is written when any row breaks a rule; the run
     fails with the number of offending rows.  Returns the number of rejects.
     """
-    tagged = with_violations(df, rules)
-    rejects = tagged.where(F.size("violations") > 0).count()
+    broken = F.size("violations") > 0
+    rejected = cut_lineage(with_violations(df, rules).where(broken))
+    rejects = rejected.count()
     if strict and rejects:
         raise ConstraintViolations(f"{rejects} rows break table constraints")
-    tagged.where(F.size("violations") == 0).drop("violations").write.mode("append").parquet(accepted_path)
-    tagged.where(F.size("violations") > 0).write.mode("append").parquet(rejected_path)
+    with_violations(df, rules).where(~broken).drop("violations").write.mode("append").parquet(accepted_path)
+    rejected.write.mode("append").parquet(rejected_path)
+    drop_scratch(df.sparkSession, rejected)
     return rejects
 
 

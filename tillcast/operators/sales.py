@@ -12,11 +12,13 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions import labels as L
 from tillcast.functions.numeric import EXACT, rounded_mean
 from tillcast.schemas import SALES_BUSINESS_COLUMNS
+from tillcast.session import cut_lineage
 
 
 def _ts(value: dt.datetime | str) -> Column:
@@ -148,6 +150,123 @@ def approx_daily_store_sales(clean: DataFrame, stores: DataFrame, rsd: float = 0
             .agg(*_daily_measures(approximate=True, rsd=rsd)))
 
 
+SKETCH_BITS = 14
+
+
+def store_day_sketches(clean: DataFrame, stores: DataFrame) -> DataFrame:
+    """One summary per known store and sale day, from which distinct receipts and
+    products of any longer period can be told.
+
+    Distinct counts don't add up, but these sketches can be merged.
+    """
+    known = clean.join(stores.select("store_id"), "store_id", "left_semi")
+    return (known.groupBy("store_id", F.to_date("transaction_date").alias("sale_date"))
+            .agg(F.hll_sketch_agg("transaction_id", SKETCH_BITS).alias("receipts"), F.hll_sketch_agg("product_id", SKETCH_BITS).alias("products")))
+
+
+def period_reach(sketches: DataFrame) -> DataFrame:
+    """Distinct receipts and products per store for each month and quarter, within a few percent."""
+    periods = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("sale_date", p).alias("period_start")) for p in ("month", "quarter"))))
+    counts = [F.hll_sketch_estimate(F.hll_union_agg(c)).alias(name) for c, name in (("receipts", "receipts"), ("products", "unique_products"))]
+    return (sketches.select("store_id", periods.alias("p"), "receipts", "products").select("store_id", "p.*", "receipts", "products")
+            .groupBy("store_id", "period", "period_start").agg(*counts))
+
+
+def return_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Returned lines (negative quantity) per store and category, from lines as staged.
+
+    Lines are summed per store and product before they meet the product table.
+    A product that isn't in it has the category NULL.
+    """
+    returned = F.col("quantity") < 0
+    amount = -F.col("quantity").cast("decimal(10,0)") * F.greatest("unit_price", F.lit(0).cast("decimal(10,2)"))
+    per_product = (lines.where(F.isnotnull("quantity")).groupBy("store_id", "product_id")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.count_if(returned).alias("return_lines"),
+                        F.sum(F.when(returned & F.isnotnull("unit_price"), amount)).alias("amount")))
+    return (per_product.join(products.select("product_id", "category"), "product_id", "left").groupBy("store_id", "category")
+            .agg(F.sum("lines").alias("lines"), F.sum("return_lines").alias("return_lines"),
+                 (F.sum("return_lines") / F.sum("lines")).alias("return_share"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("returned_amount")))
+
+
+def price_outliers(lines: DataFrame, products: DataFrame, factor: int = 10) -> DataFrame:
+    """Lines of known products priced at least ``factor`` times the product's median price, or at most that part of it.
+
+    Lines are counted per product and price first, so the exact median comes
+    from the distinct prices.
+    """
+    priced = lines.where("unit_price > 0").join(products.select("product_id"), "product_id", "left_semi")
+    usual = (priced.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n")).groupBy("product_id")
+             .agg(F.percentile("unit_price", F.lit(0.5), F.col("n")).cast("decimal(11,3)").alias("usual_price")))
+    far = (F.col("unit_price") >= F.col("usual_price") * factor) | (F.col("unit_price") * factor <= F.col("usual_price"))
+    return priced.join(usual, "product_id").where(far).select(*SALES_BUSINESS_COLUMNS, "usual_price")
+
+
+def product_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products on the same receipt, and how much more often than by chance.
+
+    A receipt's products are gathered once, and pairs are made where they are.
+    """
+    sold = lines.where("transaction_id is not null and quantity > 0").join(products.select("product_id"), "product_id", "left_semi")
+    receipts = cut_lineage(sold.groupBy("transaction_id").agg(F.array_sort(F.collect_set("product_id")).alias("products")).select("products"))
+    total = receipts.count()
+    held = receipts.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("receipts"))
+    pairs = F.flatten(F.transform("products", lambda a, i: F.transform(
+        F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
+    together = receipts.select(F.inline(pairs)).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts_together"))
+    of = {side: held.select(F.col("product").alias(f"product_{side}"), F.col("receipts").alias(f"with_{side}")) for side in "ab"}
+    lift = F.col("receipts_together").cast("double") * total / (F.col("with_a").cast("double") * F.col("with_b"))
+    return together.join(of["a"], "product_a").join(of["b"], "product_b").select("product_a", "product_b", "receipts_together", lift.alias("lift"))
+
+
+def price_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Periods of one price per product: ``valid_from`` (NULL for the price that
+    ``products`` holds), ``valid_to`` (NULL for the last) and ``base_price``.
+
+    ``changes`` are the applied changes with ``changed_at``, at most one per
+    product and time.  One that keeps the price starts no period.
+    """
+    own = Window.partitionBy("product_id").orderBy(F.col("changed_at").asc_nulls_first())
+    prices = products.select("product_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), "base_price").unionByName(
+        changes.select("product_id", "changed_at", "base_price"))
+    first, same = F.row_number().over(own) == 1, F.lag("base_price").over(own).eqNullSafe(F.col("base_price"))
+    starts = prices.withColumn("starts", first | ~same).where("starts")
+    return starts.select("product_id", F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(own).alias("valid_to"), "base_price")
+
+
+def sales_by_price(clean: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each price period with the lines sold in it; periods without lines stay."""
+    sold = F.col("transaction_date")
+    inside = ((F.col("product_id") == F.col("of_product")) & (F.isnull("valid_from") | (sold >= F.col("valid_from")))
+              & (F.isnull("valid_to") | (sold < F.col("valid_to"))))
+    keys = periods.select(F.col("product_id").alias("of_product"), "valid_from", "valid_to")
+    sums = (clean.select("product_id", "transaction_date", "quantity", "total_amount").join(keys, inside)
+            .groupBy("of_product", F.col("valid_from").alias("since"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue")))
+    same = (F.col("product_id") == F.col("of_product")) & F.col("valid_from").eqNullSafe(F.col("since"))
+    return periods.join(sums, same, "left").select(*periods.columns, F.coalesce("lines", F.lit(0)).alias("lines"), "units", "revenue")
+
+
+def monthly_digest(clean: DataFrame, stores: DataFrame) -> DataFrame:
+    """Receipts, lines, revenue and mean receipt per month for each store, each city and the whole chain.
+
+    Lines are summed per receipt and store first.  A receipt without id counts
+    towards lines and revenue only; lines of unknown stores belong to the city 'unknown'.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    receipts = clean.groupBy(month, "store_id", "transaction_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("amount"))
+    placed = receipts.join(stores.select("store_id", "city_name"), "store_id", "left").withColumn("city_name", F.coalesce("city_name", F.lit("unknown")))
+    every = {"chain": (F.lit(None), F.lit(None)), "city": (F.col("city_name"), F.lit(None)), "store": (F.col("city_name"), F.col("store_id"))}
+    levels = F.explode(F.array(*(F.struct(F.lit(level).alias("level"), city.cast("string").alias("city"), store.cast("int").alias("store"))
+                                 for level, (city, store) in every.items())))
+    per_receipt = (placed.select("month", levels.alias("g"), "transaction_id", "lines", "amount")
+                   .groupBy("month", "g.level", "g.city", "g.store", "transaction_id").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount")))
+    named = F.when(F.isnotnull("transaction_id"), F.col("amount"))
+    return (per_receipt.groupBy("level", "month", F.col("city").alias("city_name"), F.col("store").alias("store_id"))
+            .agg(F.count("transaction_id").alias("receipts"), F.sum("lines").alias("lines"), L.money_text(F.sum("amount")).alias("revenue"),
+                 L.money_text(F.try_divide(F.sum(named).cast("decimal(28,4)"), F.count(named).cast("decimal(10,0)"))).alias("mean_receipt")))
+
+
 def category_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per store, sale day and category, for lines of known products.
 

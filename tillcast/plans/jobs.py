@@ -385,7 +385,7 @@ def sales_transform_job(spark: SparkSession, staged: DataFrame, stores: DataFram
     rows = cut_lineage(M.sales_totals_rows(written, stores))
     run.mart_rows = rows.count()
     target = WH.read_partitions(spark, wh.mart, MART, "report_date", rows)
-    merged = M.refresh_sales_totals(target, written, stores, now)
+    merged = M.refresh_sales_totals(target, rows, now)
     WH.rewrite_partitions_safely(merged, wh.mart, "report_date")
     drop_scratch(spark, rows)
     log_run(spark, wh, "sales_transform", "transform", days, "SUCCESS", per_day)
@@ -460,7 +460,7 @@ REPORT_SCHEMA = ("report_date date, city_name string, store_name string, total_s
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
-    return (spark.read.schema(REPORT_SCHEMA).option("header", "true")
+    return (spark.read.schema(REPORT_SCHEMA).option("header", "true").option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(location))
 

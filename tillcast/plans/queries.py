@@ -23,12 +23,13 @@ from tillcast.operators import identity as ID
 from tillcast.operators import mart as M
 from tillcast.operators import monitoring as MON
 from tillcast.operators import quality as Q
+from tillcast.operators import sale_weather as SW
 from tillcast.operators import sales as S
 from tillcast.operators import weather as W
 from tillcast.plans import jobs as J
 from tillcast.plans import upkeep as U
 from tillcast.schemas import MART, STORES, PRODUCTS, SALES_EXPORT, WEATHER_DAILY
-from tillcast.session import read_table, run_folder
+from tillcast.session import cut_lineage, read_table, run_folder
 from tillcast.sources import jdbc as JD
 from tillcast.sources import run_log
 from tillcast.sources import warehouse as WH
@@ -212,9 +213,9 @@ def refresh_sales_totals(spark, folder):
     day = S.clean_sales(S.scan_sales_day(_t(spark, folder, "receipt_lines"), SALE_DAY), SOURCE,
                         "ods_20240415", NIGHTLY_RUN_AT)
     shops = _t(spark, folder, "shops")
-    rows = M.sales_totals_rows(day, shops)
+    rows = cut_lineage(M.sales_totals_rows(day, shops))
     target = WH.read_partitions(spark, wh.mart, MART, "report_date", rows)
-    merged = M.refresh_sales_totals(target, day, shops, NIGHTLY_RUN_AT)
+    merged = M.refresh_sales_totals(target, rows, NIGHTLY_RUN_AT)
     WH.rewrite_partitions_safely(merged, wh.mart, "report_date")
     return J.read_mart(spark, wh)
 
@@ -435,8 +436,7 @@ def jdbc_table_exchange(spark, folder):
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     JD.write_table(lines, url, "sales_lines", mode="overwrite", batch_size=1000, properties=props)
     read_props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "preferTimestampNTZ": "true"}
-    lo, hi = JD.split_bounds(lines, "store_id")
-    back = JD.read_table(spark, url, "sales_lines", "store_id", lo, hi + 1, 4, read_props)
+    back = JD.read_table(spark, url, "sales_lines", JD.time_ranges(lines, "transaction_date", 4), read_props)
     return back.select(*[F.col(f.name.upper()).cast(f.dataType).alias(f.name)
                          if f.name.upper() in back.columns else F.col(f.name).cast(f.dataType)
                          for f in SALES_EXPORT.fields])
@@ -512,6 +512,55 @@ def weather_sales_forecast_job(spark, folder):
     return FC.forecast_sales(_t(spark, folder, "mart_snapshot"), _t(spark, folder, "shops"), slots, AS_OF)
 
 
+def forecast_accuracy_report(spark, folder):
+    return FC.forecast_accuracy(_t(spark, folder, "forecast_payloads"), W.reading_arrivals(_t(spark, folder, "weather_payloads")),
+                                _t(spark, folder, "city_aliases"))
+
+
+def price_outlier_report(spark, folder):
+    return S.price_outliers(_t(spark, folder, "receipt_lines"), _t(spark, folder, "goods"))
+
+
+def product_pairs_report(spark, folder):
+    return S.product_pairs(_t(spark, folder, "receipt_lines"), _t(spark, folder, "goods"))
+
+
+def category_weather_report(spark, folder):
+    return SW.category_weather(enrich_sales_lines(spark, folder), _daily_weather(spark, folder))
+
+
+def sale_weather_job(spark, folder):
+    """Every line of a known store with the weather at its moment of sale, stored by sale date."""
+    wh = _warehouse(spark, "sale_weather_job")
+    lines = (_clean(spark, folder).join(_t(spark, folder, "shops").select("store_id", "city_name"), "store_id")
+             .select("transaction_id", "store_id", "product_id", "transaction_date", "total_amount", "city_name"))
+    documents = W.typed_documents(_t(spark, folder, "weather_payloads"))
+    stored = SW.weather_at_sale(lines, SW.readings_by_time(documents, _t(spark, folder, "city_aliases")))
+    WH.replace_partitions(stored.withColumn("sale_date", F.to_date("transaction_date")), wh.path("ods/sales_with_weather"), "sale_date")
+    return spark.read.parquet(wh.path("ods/sales_with_weather")).drop("sale_date")
+
+
+def product_price_history_job(spark, folder):
+    return U.product_price_history_job(spark, _clean(spark, folder), _t(spark, folder, "goods"), _t(spark, folder, "goods_feed"),
+                                       _warehouse(spark, "product_price_history_job"))
+
+
+def return_rate_report(spark, folder):
+    return S.return_rates(_t(spark, folder, "receipt_lines"), _t(spark, folder, "goods"))
+
+
+def store_period_reach(spark, folder):
+    """Distinct receipts and products per month and quarter, from stored store-day summaries."""
+    wh = _warehouse(spark, "store_period_reach")
+    sketches = wh.path("ods/store_day_sketches")
+    WH.replace_partitions(S.store_day_sketches(_clean(spark, folder), _t(spark, folder, "shops")), sketches, "sale_date")
+    return S.period_reach(spark.read.parquet(sketches))
+
+
+def monthly_sales_digest_job(spark, folder):
+    return U.monthly_sales_digest_job(spark, _clean(spark, folder), _t(spark, folder, "shops"), _warehouse(spark, "monthly_sales_digest_job"))
+
+
 def resent_line_cleanup_job(spark, folder):
     return U.resent_line_cleanup_job(spark, _t(spark, folder, "receipt_lines"),
                                      _warehouse(spark, "resent_line_cleanup_job"))

@@ -26,6 +26,7 @@ from tillcast.session import cut_lineage, drop_scratch
 from tillcast.sources import reports as R
 from tillcast.sources import warehouse as WH
 from tillcast.sources import weather_files as WF
+from tillcast.sources.compaction import PackedTable, pack_folders
 
 
 def dimension_sync_job(spark: SparkSession, store_feed: DataFrame, product_feed: DataFrame, wh: J.Warehouse,
@@ -123,6 +124,44 @@ def archive_reconciliation(spark: SparkSession, wh: J.Warehouse) -> DataFrame:
     return W.archive_differences(J.read_readings(spark, wh), WF.read_lines(spark, wh.archive))
 
 
+def product_price_history_job(spark: SparkSession, clean: DataFrame, products: DataFrame, feed: DataFrame, wh: J.Warehouse) -> DataFrame:
+    """Store every product's price periods with their sales, and the rejected changes with their reason."""
+    judged = cut_lineage(D.judge_changes(feed, D.PRODUCTS_SPEC))
+    WH.write_version(judged.where("reject_reason is not null"), wh.path("ods/price_changes_rejected"))
+    periods = S.price_history(products, judged.where("reject_reason is null"))
+    history, path = S.sales_by_price(clean, periods), wh.path("ods/price_history")
+    WH.write_version(history, path)
+    drop_scratch(spark, judged)
+    return WH.read_current(spark, path, history.schema)
+
+
+def monthly_sales_digest_job(spark: SparkSession, clean: DataFrame, stores: DataFrame, wh: J.Warehouse) -> DataFrame:
+    """Write the monthly digest as one CSV file per month, replacing earlier ones, and read it back."""
+    path, digest = wh.path("reports/monthly_digest"), S.monthly_digest(clean, stores)
+    options = {"header": "true", "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    (digest.withColumn("digest_month", F.date_format("month", "yyyy-MM")).repartition(WH.writer_tasks(spark), "digest_month")
+     .sortWithinPartitions("digest_month", "level", "city_name", "store_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**options).partitionBy("digest_month").csv(path))
+    return spark.read.schema(digest.schema).options(**options).csv(path).select(*digest.columns)
+
+
+def storage_compaction_job(spark: SparkSession, wh: J.Warehouse) -> DataFrame:
+    """Pack the small files that hourly runs leave in the weather archive and the run log.
+
+    Returns one row per packed folder: the dataset, the start of the folder's
+    hour or date, its rows, and its files before and after.  A second run finds
+    nothing to pack.
+    """
+    archive = PackedTable(wh.archive, WF.ARCHIVE_PARTS, "value", "text", WF.ARCHIVE_READ_SCHEMA)
+    run_log = PackedTable(f"{wh.run_log}/events", ["log_date"], "event_id")
+    hour = F.make_timestamp_ntz(*(F.col(part).cast("int") for part in WF.ARCHIVE_PARTS), F.lit(0), F.lit(0))
+    packed = []
+    for name, table, start in (("weather_archive", archive, hour), ("run_log", run_log, F.col("log_date").cast("timestamp_ntz"))):
+        packed.append(pack_folders(spark, table).select(F.lit(name).alias("dataset"), start.alias("folder_start"), "stored_rows",
+                                                        "files_before", "files_after"))
+    return packed[0].unionByName(packed[1])
+
+
 def weather_impact_export_job(spark: SparkSession, mart: DataFrame, as_of: dt.date, wh: J.Warehouse,
                               texts: Mapping[str, str] = L.REPORT_TEXTS) -> DataFrame:
     """Export the weather impact report of ``as_of`` with display text in place

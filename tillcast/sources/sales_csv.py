@@ -14,8 +14,11 @@ CORRUPT = "_corrupt_record"
 
 
 def write_sales_csv(df: DataFrame, path: str) -> None:
-    """Write the six business columns as CSV with a header; NULL is an empty field."""
-    (df.select(*SALES_EXPORT.fieldNames()).write.mode("overwrite")
+    """Write the six business columns as CSV with a header; NULL is an empty field.
+
+    Files stay small, as a file whose texts may hold line breaks is read by one task.
+    """
+    (df.select(*SALES_EXPORT.fieldNames()).write.mode("overwrite").option("maxRecordsPerFile", 1_000_000)
      .option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
@@ -28,7 +31,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     ``_corrupt_record`` (PERMISSIVE mode) instead of failing the load.
     """
     schema = T.StructType(SALES_EXPORT.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    df = (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+    df = (spark.read.schema(schema).option("header", "true").option("multiLine", "true").option("mode", "PERMISSIVE")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("columnNameOfCorruptRecord", CORRUPT)
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")

@@ -73,6 +73,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
      .parquet(path))
 
 
+def save_bucketed(df: DataFrame, table: str, bucket_by: str, buckets: int, partition_by: str) -> None:
+    """Replace the partitions of ``df`` in a catalog table whose rows are kept in buckets by a join key.
+
+    Aggregates and joins on that key then read each bucket in one task and
+    don't shuffle the table.  Each partition gets one file per bucket.
+    """
+    rows = df.repartition(buckets, bucket_by)
+    if df.sparkSession.catalog.tableExists(table):
+        rows.select(*df.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
+    else:
+        (rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+         .bucketBy(buckets, bucket_by).sortBy(bucket_by).saveAsTable(table))
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
