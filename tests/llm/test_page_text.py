@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from tillcast.llm.page_text import extract, main_text
 
 
@@ -56,3 +60,35 @@ def test_near_copies_do_not_make_their_story_a_template(spark):
     assert len(got) == len(rows)
     assert all(told in r.text for r in got if r.page_id < 20)
     assert all(("Our magazine" in r.text) == ("many" not in r.url) for r in got)
+
+
+STORY = "The harbour opened again after the storm and the first boats went out before noon. " * 3
+
+
+@pytest.mark.parametrize("page", [
+    f"<div><p>{STORY}</p></div><section class=comments><article>Nice story, thanks a lot!</article></section>",
+    f"<div><p>{STORY}</p></div><article>Nice story, thanks a lot!</article>",
+    *(f"<article><p>{STORY}</p></article><div class='{name}'><article>{STORY * 2}</article></div>" for name in ("reader-comments", "user-comments", "comment-thread")),
+    f"<article><p>{STORY}</p><div class='ad-slot'>Buy now</div><div id=google_ads_1>Buy more</div></article>",
+    f"<main><article><p>{STORY}</p></article><article><h3>Another story</h3>Read on</article></main>",
+    f"<article class='comment'>{STORY * 2}</article><article>{STORY}</article>",
+])
+def test_only_the_story_is_kept(page):
+    assert main_text(page) == STORY.strip()
+
+
+@pytest.mark.parametrize("part", ["<a ", "<", "<a href='", '<a "x', "<!", "<i>", "<b><i></b>", "<p><b>", "<li>x</div>"])
+def test_long_broken_pages_are_read_in_linear_time(part):
+    pages = [f"<article>{STORY}</article>" + part * (size // len(part)) for size in (125_000, 1_000_000)]
+    took = []
+    for page in pages:
+        start = time.process_time()
+        assert main_text(page).startswith(STORY.strip()) or part in ("<", "<li>x</div>")
+        took.append(time.process_time() - start)
+    assert took[1] < 30 * max(took[0], 0.05)
+
+
+def test_misnested_inline_tags_are_read_in_linear_time():
+    start = time.process_time()
+    main_text("<i>" * 50_000 + "<b>" * 50_000 + "</i>" * 50_000 + "<div></div>" * 50_000)
+    assert time.process_time() - start < 20

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from itertools import accumulate
 
 import pandas as pd
@@ -18,6 +18,7 @@ from tillcast.session import cut_lineage
 #: Comments, elements whose content is no markup, tags, and text.
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                    r"|<[/!?]?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|<[/!?]?[a-zA-Z][^>]*>|[^<]+|<", re.DOTALL | re.IGNORECASE)
+TAG_START = re.compile(r"<[/!?]?[a-zA-Z]|<!")
 NAME = re.compile(r"</?([a-zA-Z][\w:-]*)")
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements that run on with the text around them; all others end a block.
@@ -29,8 +30,9 @@ FRAME = frozenset("nav header footer aside form button dialog menu iframe".split
 FRAME_WORD = (r"(?:ads?|advert[^\W_]*|banner|sponsor[^\W_]*|promo[^\W_]*|nav[^\W_]*|menu[^\W_]*|breadcrumbs?|header|masthead|footer|sidebar|side"
               r"|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|social"
               r"|related|recommended|widget|search|pagination|contentinfo|complementary)")
-FRAME_LABEL = re.compile(rf"(?:(?:site|page|top|bottom|left|right|main)[_-]+)?{FRAME_WORD}"
-                         rf"(?:[_-]+(?:{FRAME_WORD}|area|bar|bottom|box|buttons?|form|icons|left|links|list|posts|right|section|top|\d+))*", re.IGNORECASE)
+FRAME_LABEL = re.compile(rf"(?:(?:site|page|top|bottom|left|right|main|reader|user|google|dfp|gpt)[_-]+)*{FRAME_WORD}"
+                         rf"(?:[_-]+(?:{FRAME_WORD}|area|bar|bottom|box|buttons?|form|icons|left|links|list|posts|right|section|slot|thread|top|unit|\d+))*", re.IGNORECASE)
+COMMENT_LABEL = re.compile(r"(?:[a-z]+[_-]+)?(?:comments?|replies|disqus)(?:[_-]+(?:area|body|box|item|list|section|text|thread|\d+))*", re.IGNORECASE)
 CONTENT = frozenset(("article", "main"))
 LEAST_PAGES = 3
 
@@ -45,7 +47,16 @@ def _labels(tag: str) -> str:
 
 
 def _pieces(page: str | None) -> list[str]:
-    return [match[0] for match in TOKEN.finditer(page or "") if not match[1] and not match[0].startswith(("<!", "<?"))]
+    """Tags and texts of the page, in time proportional to its length.
+
+    An unfinished tag at the end is left out: without that, every ``<`` of a
+    broken page would be followed to its end.
+    """
+    page = page or ""
+    last = page.rfind(">") + 1
+    unfinished = TAG_START.search(page, last)
+    whole = page[:unfinished.start()] if unfinished else page
+    return [match[0] for match in TOKEN.finditer(whole) if not match[1] and not match[0].startswith(("<!", "<?"))]
 
 
 def host(url: Column | str) -> Column:
@@ -69,50 +80,90 @@ def _ends(pieces: list[str], names: list[str]) -> dict[int, int]:
             elif waiting[name]:
                 closed.add(waiting[name].pop())
     ends: dict[int, int] = {}
+    #: Open elements, innermost last: all, by name, those that aren't inline, and the articles that an outer tag can't end.
     opened: list[int] = []
-    count: Counter[str] = Counter()
+    named: defaultdict[str, list[int]] = defaultdict(list)
+    blocks: list[int] = []
+    walls: list[int] = []
+
+    def innermost(stack: list[int]) -> int:
+        while stack and stack[-1] in ends:
+            stack.pop()
+        return stack[-1] if stack else -1
 
-    def end(first: int, last: int, at: int) -> None:
-        for start in opened[first:last]:
-            ends[start] = at
-            count[names[start]] -= 1
-        del opened[first:last]
+    def end_from(start: int, at: int) -> None:
+        while opened and opened[-1] >= start:
+            ends.setdefault(opened.pop(), at)
 
     for at, name in enumerate(names):
         if not name or name in VOID or pieces[at].endswith("/>"):
             continue
-        place = len(opened) - 1
         if pieces[at][1] != "/":
-            if name not in INLINE and count["p"]:
-                while place >= 0 and names[opened[place]] in INLINE:
-                    place -= 1
-                if place >= 0 and names[opened[place]] == "p":
-                    end(place, len(opened), at)
+            if name not in INLINE:
+                if (block := innermost(blocks)) >= 0 and names[block] == "p":
+                    end_from(block, at)
+                blocks.append(at)
+            if at in closed:
+                walls.append(at)
             opened.append(at)
-            count[name] += 1
-        elif count[name]:
-            while names[opened[place]] != name and (name in INLINE or name in CONTENT or opened[place] not in closed):
-                place -= 1
-            if names[opened[place]] == name:
-                end(place, place + 1 if name in INLINE else len(opened), at)
-    end(0, len(opened), len(pieces))
+            named[name].append(at)
+        elif (start := innermost(named[name])) >= 0:
+            if name in INLINE:
+                ends[start] = at
+            elif name in CONTENT or innermost(walls) < start:
+                end_from(start, at)
+    end_from(0, len(pieces))
     return ends
 
 
 def _frames(pieces: list[str], names: list[str], ends: dict[int, int]) -> set[int]:
     """Starts of the elements that hold no article: menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
-    An element around the main element or the page's longest article is none
-    of these, whatever its name.  Shorter articles may be comments or teasers.
+    The page's article is its longest article element outside comments, if
+    that has most of the text that the page shows.  Other articles, which may
+    be teasers or comments, are left out.  An element around the article or
+    the main element is no frame, whatever its name.
     """
     lengths = list(accumulate((0 if name else len(piece.strip()) for piece, name in zip(pieces, names, strict=True)), initial=0))
+    length = lambda start: lengths[ends[start]] - lengths[start]
+    labels = {start: _labels(pieces[start]).split() for start in ends}
+    frames = {start for start in ends if names[start] not in CONTENT and names[start] not in ("html", "body")
+              and (names[start] in FRAME or any(map(FRAME_LABEL.fullmatch, labels[start])))}
+    comments = {start for start in ends if any(map(COMMENT_LABEL.fullmatch, labels[start]))}
+    mains = [start for start in ends if names[start] == "main"]
     articles = [start for start in ends if names[start] == "article"]
-    kept = sorted([start for start in ends if names[start] == "main"]
-                  + sorted(articles, key=lambda start: (lengths[start] - lengths[ends[start]], start))[:1])
-    return {start for start, end in ends.items()
-            if names[start] not in CONTENT and names[start] not in ("html", "body")
-            and (names[start] in FRAME or any(map(FRAME_LABEL.fullmatch, _labels(pieces[start]).split())))
-            and bisect_left(kept, start) == bisect_left(kept, end)}
+    commented = _inside(comments, ends)
+    own = sorted((start for start in articles if start not in commented), key=lambda start: (-length(start), start))[:1]
+    around = lambda start, kept: bisect_left(kept, start) != bisect_left(kept, ends[start])
+    if own and not mains:
+        shown = lengths[-1] - sum(length(start) for start in _outermost({f for f in frames if not around(f, own)} | comments, ends))
+        if 5 * length(own[0]) < shown:
+            own = []
+    kept = sorted(mains + own)
+    others = {start for start in articles if own and not around(start, own) and not own[0] < start < ends[own[0]]
+              or not own and not around(start, mains)}
+    return {start for start in frames | comments if not around(start, kept)} | others
+
+
+def _outermost(starts: set[int], ends: dict[int, int]) -> list[int]:
+    """Those of the elements that are in no other of them."""
+    found, reached = [], -1
+    for start in sorted(starts):
+        if start >= reached:
+            found.append(start)
+            reached = ends[start]
+    return found
+
+
+def _inside(outer: set[int], ends: dict[int, int]) -> set[int]:
+    """Elements that are among ``outer`` or in one of them."""
+    found, reached = set(), -1
+    for start in sorted(ends):
+        if start in outer:
+            reached = max(reached, ends[start])
+        if start < reached:
+            found.add(start)
+    return found
 
 
 def _blocks(page: str | None) -> tuple[list[tuple[str, bool]], bool]:
@@ -121,6 +172,7 @@ def _blocks(page: str | None) -> tuple[list[tuple[str, bool]], bool]:
     names = [_name(piece) if piece[0] == "<" else "" for piece in pieces]
     ends = _ends(pieces, names)
     frames = _frames(pieces, names, ends)
+    content = {start for start in ends if names[start] in CONTENT and start not in frames}
     blocks, current = [], []
     inside = framed = 0
     for at, (piece, name) in enumerate(zip([*pieces, ""], [*names, "html"], strict=True)):
@@ -132,11 +184,11 @@ def _blocks(page: str | None) -> tuple[list[tuple[str, bool]], bool]:
             if text := " ".join(html.unescape("".join(current)).split()):
                 blocks.append((text, at <= inside))
             current = []
-        if at in ends and name in CONTENT:
+        if at in content:
             inside = max(inside, ends[at])
         if at in frames:
             framed = max(framed, ends[at])
-    return blocks, any(names[start] in CONTENT for start in ends)
+    return blocks, bool(content)
 
 
 def _text_key(text: str) -> str:
