@@ -95,7 +95,7 @@ def test_broken_purge_leaves_kept_files_as_they_were(spark, small, monkeypatch):
 
     def breaks(statement, *args, **named):
         calls.append(statement)
-        if sum("DROP PARTITION" in call for call in calls) > 3:
+        if sum("DROP PARTITION" in call for call in calls) > 2:
             raise RuntimeError("stopped")
         return run(statement, *args, **named)
 

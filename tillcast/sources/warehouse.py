@@ -141,11 +141,14 @@ def without_stored(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return new.join(known, key, "left_anti")
 
 
+DROPPED_AT_ONCE = 25
+
+
 def drop_partitions_before(spark: SparkSession, path: str, column: str, first_kept) -> list[str]:
     """Drop the date partitions before ``first_kept`` from the table at ``path``.
 
     Only expired folders, empty ones too, become partitions of a managed
-    catalog table, from which Spark drops them one by one.  The catalog never
+    catalog table, from which Spark drops them.  The catalog never
     knows the others, so a run that fails midway leaves every kept file as it
     was and the rest for the next run.  Returns the dropped dates.
     """
@@ -155,9 +158,10 @@ def drop_partitions_before(spark: SparkSession, path: str, column: str, first_ke
     dates = [name.removeprefix(prefix) for name in (entry.getPath().getName() for entry in entries) if name.startswith(prefix)]
     expired = sorted(date for date in dates if date[:1].isdigit() and date < str(first_kept))
     spark.sql(f"CREATE TABLE {table} (stored_row string, {column} date) USING parquet PARTITIONED BY ({column})")
-    for date in expired:
-        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({column} = DATE'{date}') LOCATION '{path}/{prefix}{date}'")
-        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({column} = DATE'{date}')")
+    for start in range(0, len(expired), DROPPED_AT_ONCE):
+        specs = {date: f"PARTITION ({column} = DATE'{date}')" for date in expired[start:start + DROPPED_AT_ONCE]}
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"{spec} LOCATION '{path}/{prefix}{date}'" for date, spec in specs.items()))
+        spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(specs.values()))
     spark.sql(f"DROP TABLE {table}")
     return expired
 
