@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import decontamination, mixing, quality_model, sharding, simhash
-from tillcast.session import cut_lineage, read_table, run_folder
+from tillcast.session import cut_lineage, drop_scratch, read_table, run_folder
 
 SHARDS = 40
 
@@ -63,8 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, each to all that the one before it kept."""
+    """Apply all stages to the table ``documents``, each to all that the one before it kept.
+
+    The copy that a stage read is deleted once the next one is written.
+    """
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, folder))
+        kept = cut_lineage(stage(spark, docs, folder))
+        drop_scratch(spark, docs)
+        docs = kept
     return docs
