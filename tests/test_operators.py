@@ -377,8 +377,10 @@ def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     assert len(list((tmp_path / "t").rglob("part-*"))) > 3
 
 
-def test_audit_columns_added_to_every_row(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "value int")
-    out = S.add_audit_columns(df, "src", "batch_1", NOW_F).collect()
-    assert len(out) == 3 and all(r.etl_source == "src" and r.etl_batch_id == "batch_1" and r.etl_created_at == NOW_F
-                                 for r in out)
+def test_lines_loaded_again_carry_the_new_load(spark):
+    first = S.add_audit_columns(spark.createDataFrame([("r1", D("2.50")), (None, None)], "transaction_id string, unit_price decimal(10,2)"),
+                                "nightly", "ods_20240415", "2024-04-16 02:00:00")
+    again = S.add_audit_columns(first, "repair", "repair_20240501", NOW_F)
+    assert again.columns == first.columns
+    assert {(r.transaction_id, r.etl_source, r.etl_batch_id, r.etl_created_at) for r in again.collect()} == {
+        ("r1", "repair", "repair_20240501", NOW_F), (None, "repair", "repair_20240501", NOW_F)}
