@@ -1,6 +1,8 @@
 import random
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tillcast.llm.simhash import _links, covering_masks, drop_near_duplicates, fingerprint_of, near_duplicates
 
@@ -84,3 +86,43 @@ def test_links_of_one_bit_are_those_of_brute_force(spark):
     prints = sorted({3, 4, 6, 7, -1, -2, -(1 << 63), 0} | {draw.randrange(64) << 20 for _ in range(30)})
     links = _links(spark.createDataFrame([(p,) for p in prints], "print long"), 1).collect()
     assert sorted((r.a, r.b) for r in links) == sorted((a, b) for a in prints for b in prints if a > b and ((a ^ b) % 2**64).bit_count() == 1)
+
+
+@pytest.mark.parametrize("paired", [1, 32])
+@pytest.mark.parametrize("radius", [1, 2, 3, 4])
+def test_links_connect_what_brute_force_connects(spark, monkeypatch, radius, paired):
+    """Fingerprints in tight groups, some in chains; compared in small buckets and joined at centres in large ones."""
+    monkeypatch.setattr("tillcast.llm.simhash.PAIRED", paired)
+    draw = random.Random(radius)
+    prints = {0, 2**63 - 1, -(2**63), -1}
+    for _ in range(8):
+        one = draw.randrange(-(2**63), 2**63)
+        for _ in range(12):
+            prints.add(one)
+            for _ in range(draw.randrange(1, radius + 2)):
+                one ^= 1 << draw.randrange(63)
+    near = {(a, b) for a in prints for b in prints if a > b and ((a ^ b) % 2**64).bit_count() <= radius}
+    links = {(r.a, r.b) for r in _links(spark.createDataFrame([(p,) for p in prints], "print long"), radius).collect()}
+    assert links <= near and (paired == 1 or links == near)
+    assert grouped(prints, links) == grouped(prints, near)
+
+
+def grouped(nodes, links):
+    """The smallest node that each node is connected to."""
+    root = {node: node for node in nodes}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            least = min(root[a], root[b])
+            changed |= root[a] != least or root[b] != least
+            root[a] = root[b] = least
+    return root
+
+
+def test_a_large_bucket_gives_links_in_proportion(spark):
+    """All values of 11 neighbouring bits: 2,048 fingerprints, many of which share their buckets."""
+    prints = spark.range(1 << 11).select(F.shiftleft("id", 20).alias("print"))
+    links = {(r.a, r.b) for r in _links(prints, 2).collect()}
+    assert len(links) < 40 * (1 << 11)
+    assert set(grouped([n << 20 for n in range(1 << 11)], links).values()) == {0}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,10 @@ from tillcast.session import cut_lineage
 BITS = 64
 SEED = 42
 CHUNK = 1 << 16
+#: Fingerprints of a bucket up to which comparing them gives fewer rows than meeting at centres.
+PAIRED = 32
+#: Beyond it, masks and centres become too many.
+MAX_RADIUS = 6
 
 
 def fingerprint_of(text: str | None, shingle_words: int = 3) -> int:
@@ -66,33 +70,50 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
+def _flips(radius: int) -> list[tuple[int, int, bool]]:
+    """For each mask, the changes to the bits it misses: ``(mask, flip, near)``.
+
+    A flip changes at most half of the radius, rounded up; ``near`` marks those of at most half, rounded down.
+    """
+    found = []
+    for number, mask in enumerate(covering_masks(radius)):
+        free = [1 << i for i in range(BITS) if not mask >> i & 1]
+        for size in range((radius + 1) // 2 + 1):
+            found += [(number, _signed(sum(bits)), size <= radius // 2) for bits in combinations(free, size)]
+    return found
+
+
 def _links(prints: DataFrame, radius: int) -> DataFrame:
-    """Links ``a, b`` that join all fingerprints within ``radius`` differing bits of each other.
-
-    Fingerprints that agree under a covering mask are candidates.  Two
-    candidates within the radius share a centre: a value that each of them
-    reaches by changing at most half of the radius (rounded up) of the bits
-    outside the mask.  Those around one centre are linked to the smallest of
-    them, so a large group gives links in proportion to its size, not pairs.
-    With a radius of 1 the centre is one of the two fingerprints itself.
+    """Links ``a, b`` (a > b) that join all fingerprints within ``radius`` differing bits of each other.
+
+    Fingerprints that agree under a covering mask share a bucket, and any two
+    within the radius share one.  In a bucket of up to ``PAIRED`` fingerprints
+    each is compared with the others.  In a larger one they meet at a centre
+    instead: a value that one of them reaches by changing half of the radius,
+    rounded down, of the bits that the mask misses, and the other by half,
+    rounded up.  All around a centre are linked to its smallest near one, so a
+    large bucket gives links in proportion to its size, not pairs.
     """
-    if radius not in (1, 2):
-        raise ValueError("the maximum bit distance is 1 or 2")
-    masks = covering_masks(radius)
+    if not 1 <= radius <= MAX_RADIUS:
+        raise ValueError(f"the maximum bit distance is 1 to {MAX_RADIUS}")
     tables = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("key"))
-                       for i, m in enumerate(masks)))
+                       for i, m in enumerate(covering_masks(radius))))
     keyed = prints.select("print", F.inline(tables))
-    shared = (keyed.groupBy("mask", "key").agg(F.min("print").alias("low"), F.max("print").alias("high"))
-              .where("low <> high").select("mask", "key"))
-    candidates = keyed.join(shared, ["mask", "key"]).select("print").distinct()
-    steps = F.array(F.lit(0).cast("long"), *(F.lit(_signed(1 << i)).cast("long") for i in range(BITS)))
-    around = (candidates.select("print", F.explode(steps).alias("step"))
-              .select("print", F.col("print").bitwiseXOR(F.col("step")).alias("centre"))
-              .groupBy("centre").agg(F.collect_set("print").alias("prints")).where(F.size("prints") > 1))
-    if radius == 1:
-        return (around.where(F.array_contains("prints", F.col("centre")))
-                .select(F.explode("prints").alias("a"), F.col("centre").alias("b")).where("a > b"))
-    return around.select(F.explode("prints").alias("a"), F.array_min("prints").alias("b")).where("a <> b").distinct()
+    sizes = keyed.groupBy("mask", "key").agg(F.count("*").alias("prints_there"))
+    shared = lambda some: keyed.join(sizes.where(some), ["mask", "key"])
+
+    close = F.expr(f"""flatten(transform(prints, a -> transform(
+        filter(prints, b -> b < a and bit_count(a ^ b) <= {radius}), b -> struct(a as a, b as b))))""")
+    paired = (shared(F.col("prints_there").between(2, PAIRED)).groupBy("mask", "key")
+              .agg(F.collect_list("print").alias("prints")).select(F.inline(close)))
+
+    flips = prints.sparkSession.createDataFrame(_flips(radius), "mask int, flip long, near boolean")
+    around = (shared(F.col("prints_there") > PAIRED).join(F.broadcast(flips), "mask")
+              .groupBy(F.col("print").bitwiseXOR(F.col("flip")).alias("centre"))
+              .agg(F.collect_set("print").alias("prints"), F.min(F.when(F.col("near"), F.col("print"))).alias("least")))
+    centred = (around.where("least is not null").select(F.explode("prints").alias("print"), "least").where("print <> least")
+               .select(F.greatest("print", "least").alias("a"), F.least("print", "least").alias("b")))
+    return paired.union(centred).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
