@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import contamination, drop_contaminated
 
@@ -54,7 +55,7 @@ def test_equals_brute_force(spark, documents_of, case):
     assert got == brute_force(documents, items)
 
 
-def test_blocks_of_fingerprints_give_the_same(spark, documents_of, case, monkeypatch):
+def test_fingerprints_joined_by_shuffle_give_the_same(spark, documents_of, case, monkeypatch):
     documents, items = case
     monkeypatch.setattr("tillcast.llm.decontamination.MAX_BROADCAST_GRAMS", 40)
     table = spark.createDataFrame(items, "item_id int, text string")
@@ -77,3 +78,15 @@ def test_empty_tables(spark, documents_of):
     assert contamination(documents_of([]), none).count() == 0
     [row] = contamination(documents_of([(1, "any words")]), none).collect()
     assert (row.n_words, row.n_hit, row.item_ids) == (2, 0, [])
+
+
+def test_a_million_fingerprints_need_one_pass_over_the_documents(spark, documents_of, tmp_path):
+    """Made-up items of 1,200,000 numbered words in all, and documents that hold one passage each."""
+    numbered = F.array_join(F.transform(F.sequence(F.col("id") * 3000, F.col("id") * 3000 + 2999), lambda i: F.concat(F.lit("w"), i)), " ")
+    items = spark.range(400).select(F.col("id").alias("item_id"), numbered.alias("text"))
+    rows = [(i, "some words before " + " ".join(f"w{i * 3000 + 40 + k}" for k in range(10 - i % 2)) + " and after") for i in range(50)]
+    documents_of(rows).write.parquet(str(tmp_path / "documents"))
+    found = contamination(spark.read.parquet(str(tmp_path / "documents")), items, span=10)
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in found.collect()} == {i: (0, []) if i % 2 else (10, [str(i)]) for i in range(50)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("n_chars") <= 1 and "Union" not in plan

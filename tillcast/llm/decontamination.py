@@ -18,6 +18,10 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 5
 PLACE_BITS = 30
 MAX_BROADCAST_GRAMS = 100_000
+#: 64-bit words in the bitmap of known fingerprints: a million rows to broadcast, whatever the number of fingerprints.
+BITMAP_WORDS = 1 << 20
+#: Grams are below it.  Rows that carry no gram get numbers from it on, which spread them over all tasks.
+NO_GRAM = 1 << 40
 
 
 def words(text: Column | str) -> Column:
@@ -79,6 +83,20 @@ def _item_grams(items: DataFrame, span: int) -> DataFrame:
     return reduce(DataFrame.union, short, long)
 
 
+def _word(gram: Column) -> Column:
+    return F.pmod(gram, F.lit(BITMAP_WORDS))
+
+
+def _bit(gram: Column) -> Column:
+    return F.pmod(F.shiftright(gram, 20), F.lit(64)).cast("int")
+
+
+def _known_bits(grams: DataFrame) -> DataFrame:
+    """Bitmap of the fingerprints, as ``word, known``: a Bloom filter with one hash and at most ``BITMAP_WORDS`` rows."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("gram")))
+    return grams.groupBy(_word(F.col("gram")).alias("word")).agg(F.bit_or(bit).alias("known"))
+
+
 def _search(documents: DataFrame, items: DataFrame, span: int) -> DataFrame:
     """One row for each document and one for each passage in it, in a single pass over the texts.
 
@@ -89,7 +107,7 @@ def _search(documents: DataFrame, items: DataFrame, span: int) -> DataFrame:
         raise ValueError(f"a span has at least {GRAM} words")
     reach = span - GRAM
     grams = cut_lineage(_item_grams(items, span))
-    blocks = -(-grams.count() // MAX_BROADCAST_GRAMS) or 1
+    few = grams.count() <= MAX_BROADCAST_GRAMS
     short = {row[0] for row in grams.where(F.col("need") < span).select(F.least("need", F.lit(GRAM))).distinct().collect()}
     tokens = F.col("tokens")
     wanted = [_grams(tokens, GRAM) if GRAM in short else let(_grams(tokens, GRAM), lambda g: _winnowed(g, reach + 1))]
@@ -100,16 +118,17 @@ def _search(documents: DataFrame, items: DataFrame, span: int) -> DataFrame:
               .select("doc_id", *ROW_KEY, "tokens", F.explode_outer("grams").alias("packed"))
               .select("doc_id", *ROW_KEY, "tokens", "packed", *_hash_and_place("packed")))
 
-    def against(block: int) -> DataFrame:
-        part = F.broadcast(grams.where(F.pmod("gram", F.lit(blocks)) == block))
-        if block:
-            return marked.join(part, "gram")
-        return marked.join(part, "gram", "left").where("packed is null or need is not null")
-
-    near = reduce(DataFrame.union, map(against, range(blocks))).select(
-        "doc_id", *ROW_KEY, "item_id", "need", "near", "place", "at", F.least("place", F.lit(reach)).alias("before"),
-        F.when(F.isnull("packed"), F.size("tokens")).cast("long").alias("n_words"),
-        F.expr(f"slice(tokens, greatest(place - {reach}, 0) + 1, least(place, {reach}) + {GRAM + reach})").alias("around"))
+    own = [F.least("place", F.lit(reach)).alias("before"), F.when(F.isnull("packed"), F.size("tokens")).cast("long").alias("n_words"),
+           F.expr(f"slice(tokens, greatest(place - {reach}, 0) + 1, least(place, {reach}) + {GRAM + reach})").alias("around")]
+    if few:
+        near = (marked.join(F.broadcast(grams), "gram", "left").where("packed is null or need is not null")
+                .select("doc_id", *ROW_KEY, "item_id", "need", "near", "place", "at", *own))
+    else:
+        known = F.isnull("packed") | (F.getbit(F.coalesce("known", F.lit(0).cast("long")), _bit(F.col("gram"))) == 1)
+        no_gram = F.col(ROW_KEY[0]).bitwiseAND(NO_GRAM - 1).bitwiseOR(NO_GRAM)
+        near = (marked.withColumn("word", _word(F.col("gram"))).join(F.broadcast(_known_bits(grams)), "word", "left").where(known)
+                .select("doc_id", *ROW_KEY, F.coalesce("gram", no_gram).alias("gram"), "place", *own)
+                .join(grams, "gram", "left").where("n_words is not null or need is not null"))
     agree = F.expr("""
         filter(sequence(0, size(near) - need), i ->
             before - at + i >= 0 and before - at + i + need <= size(around)
@@ -133,10 +152,11 @@ def find_passages(documents: DataFrame, items: DataFrame, span: int = 10) -> Dat
     gram, and no shared span is missed.  Each hit is extended to both sides by
     comparing the words themselves, so a clash of hashes adds nothing.
 
-    Fingerprints of the items are broadcast in blocks of bounded size (one
-    block for up to ``MAX_BROADCAST_GRAMS`` of them), so a document's words
-    are compared where they are read and never shuffled.  Null and empty texts
-    match nothing.
+    Up to ``MAX_BROADCAST_GRAMS`` fingerprints of the items are broadcast, so
+    a document's words are compared where they are read and never shuffled.
+    Of more, a bitmap of fixed size is broadcast; the few document grams that
+    it lets through are joined by shuffle, each with the words around it.
+    Either way the texts are read once.  Null and empty texts match nothing.
 
     The lists are unnested with ``explode_outer``: for ``explode``, Spark adds
     a filter on the list's size and moves it below the split into words, which
