@@ -1,5 +1,6 @@
 import random
 import string
+import time
 
 import pytest
 
@@ -48,3 +49,20 @@ def test_column_handles_odd_rows(documents_of):
     found = {r.doc_id: r.found for r in rows.select("doc_id", secrets("text", RANKS).alias("found")).collect()}
     assert found[1] == found[2] == []
     assert [s.start for s in found[None]] == [0] and [s.start for s in found[3]] == [200_001]
+
+
+def test_announced_values_in_every_layout():
+    """Made-up credentials after short names, tabs, line breaks and a second credential word."""
+    for text, value in [("DB_PASS=zX9kQ2mw", "zX9kQ2mw"), ("pass: zX9kQ2mw", "zX9kQ2mw"), ("password:\tzX9kQ2mw", "zX9kQ2mw"),
+                        ("password:\n  zX9kQ2mw\n", "zX9kQ2mw"), ("password:\r\nzX9kQ2mw", "zX9kQ2mw"),
+                        ("password: secret: x9$Kq2!xZ#", "x9$Kq2!xZ#"), ("password: secret: token: x9$Kq2!xZ#", "x9$Kq2!xZ#")]:
+        assert [text[start:end] for kind, start, end, _ in find_secrets(text, WORDS) if kind == "guess"] == [value], text
+    for text in ("the compass: zX9kQ2mw", "the pass was zX9kQ2mw", "password:\n\nzX9kQ2mw"):
+        assert find_secrets(text, WORDS) == []
+
+
+@pytest.mark.parametrize("piece", ["token:", "password: secret: ", "token=abcdefghijkl9 pass=zX9kQ2mw ", "pass:\n"])
+def test_long_texts_full_of_credential_words_take_linear_time(piece):
+    started = time.process_time()
+    find_secrets(piece * (200_000 // len(piece)), WORDS)
+    assert time.process_time() - started < 30

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 from math import log10
 
 import pandas as pd
@@ -19,9 +21,10 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: A word that announces a credential, and the value that follows it.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|private)[ _-]?key)s?["'`]?\x20{0,3}"""
-                     r"""(?:\x20is\x20|\x20was\x20|:=|=>|[:=])\x20{0,3}["'`]?([^\s"'`<>]{6,})""", re.IGNORECASE | re.ASCII)
+#: Up to four words in a row that announce a credential, and the value that follows the last.
+CONTEXT = re.compile(r"""(?:(?:pass(?:word|wd|phrase|code)|(?<![a-z])pass(?=["'`]?\x20{0,3}[:=])|pwd|secret|token|credential"""
+                     r"""|(?:api|access|private)[ _-]?key)s?["'`]?\x20{0,3}(?:\x20is\x20|\x20was\x20|:=|=>|[:=])"""
+                     r"""[\x20\t]{0,8}(?:\r?\n[\x20\t]{0,8})?["'`]?){1,4}([^\s"'`<>]{6,})""", re.IGNORECASE | re.ASCII)
 #: Parts of words, one of which every match of ``assign`` and ``CONTEXT`` holds.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 KINDS = (*PATTERNS, "guess")
@@ -108,13 +111,12 @@ def find_secrets(text: str | None, words: dict[str, float], least_guesses: float
             continue
         spans += [(kind, *match.span(), guess_cost(match[group], words))
                   for match in pattern.finditer(text) if len(match[group]) >= least]
-    known = list(spans)
+    known = sorted((start, end) for _, start, end, _ in spans)
+    reached = [0, *accumulate((end for _, end in known), max)]
     for match in CONTEXT.finditer(text) if hinted else ():
-        while inner := CONTEXT.match(text, *match.span(1)):
-            match = inner
         value = match[1].rstrip(".,;:!?)")
         start, end = match.start(1), match.start(1) + len(value)
-        if len(value) < 6 or any(a < end and start < b for _, a, b, _ in known):
+        if len(value) < 6 or reached[bisect_left(known, (end,))] > start:
             continue
         if (guesses := guess_cost(value, words)) >= least_guesses + (value.isalpha() and _one_case(value)):
             spans.append(("guess", start, end, guesses))
