@@ -22,6 +22,7 @@ from tillcast.sources import compaction as C
 from tillcast.sources import jdbc as JD
 from tillcast.sources import sales_csv as CSV
 from tillcast.sources import warehouse as WH
+from tillcast.sources import weather_files as WF
 
 NOW = dt.datetime(2024, 5, 1, 2)
 
@@ -193,3 +194,17 @@ def test_monthly_digest_adds_up(spark):
     assert found["city", "Velmora", None] == (1, 3, "16.01 ₽", "15.01 ₽")
     assert found["store", "unknown", 9] == (1, 1, None, None) and found["store", "unknown", None] == (1, 1, "2.00 ₽", "2.00 ₽")
     assert len(found) == 7
+
+
+def test_landed_files_are_listed_and_read_by_tasks(spark, tmp_path):
+    """Made-up files: empty, hidden, not UTF-8, and under names that look like partitions or are percent-encoded."""
+    root = tmp_path / "landed 100%41"
+    files = {"top.json": "я".encode(), "day=1/a+b %20.json": b"{\n 1}\r\n", "day=1/empty.json": b"", "day=2/x/raw.json": b"\xff\xfe",
+             "day=2/_SUCCESS": b"hidden", "_temporary/a.json": b"hidden"}
+    for key, body in files.items():
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).write_bytes(body)
+    landed = WF.read_landed(spark, str(root))
+    assert landed.inputFiles() == []
+    rows = landed.select("object_key", F.col("body").cast("binary")).collect()
+    assert sorted((key, bytes(body)) for key, body in rows) == sorted((key, body) for key, body in files.items() if body != b"hidden")
