@@ -208,3 +208,15 @@ def test_landed_files_are_listed_and_read_by_tasks(spark, tmp_path):
     assert landed.inputFiles() == []
     rows = landed.select("object_key", F.col("body").cast("binary")).collect()
     assert sorted((key, bytes(body)) for key, body in rows) == sorted((key, body) for key, body in files.items() if body != b"hidden")
+
+
+def test_new_landed_files_are_listed_once(spark, tmp_path):
+    landing, lists = tmp_path / "landing", str(tmp_path / "lists")
+    def land(*names):
+        for name in names:
+            (landing / name[0]).mkdir(parents=True, exist_ok=True)
+            (landing / name[0] / name).write_text("{}")
+        WF.list_new_files(spark, str(landing), lists, 2)
+        return sorted(r.object_key for r in spark.read.parquet(lists).collect())
+    assert land("a1", "a2", "b1") == ["a/a1", "a/a2", "b/b1"] and len(data_files(lists)) == 2
+    assert land("a3") == ["a/a1", "a/a2", "a/a3", "b/b1"] and land() == ["a/a1", "a/a2", "a/a3", "b/b1"]
