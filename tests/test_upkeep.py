@@ -103,6 +103,17 @@ def test_removed_copies_keep_their_import(spark, wh):
         [("", None, 1), ("a.csv", first, 1), ("again.csv", second, 1)]
 
 
+@pytest.mark.parametrize("hashes_sent", [U.HASHES_SENT, 0])
+def test_only_repeated_lines_are_compared(spark, wh, monkeypatch, hashes_sent):
+    compared, line_copies = [], U.S.line_copies
+    monkeypatch.setattr(U, "HASHES_SENT", hashes_sent)
+    monkeypatch.setattr(U.S, "line_copies", lambda lines: compared.append(lines.count()) or line_copies(lines))
+    at = dt.datetime(2024, 4, 11)
+    staged = spark.createDataFrame([line("r1", 10, at), line("r1", 10, at), line(None, 10, None), *(line(f"s{i}", 10, at) for i in range(5))], STAGING_SALES)
+    cleaned = U.resent_line_cleanup_job(spark, staged, wh).collect()
+    assert compared == [2] and sorted(r.copies for r in cleaned) == [1] * 6 + [2]
+
+
 def test_report_export_keeps_order_and_takes_other_texts(spark, data_dir, wh):
     mart = read_table(spark, f"{data_dir}/sf0.001", "mart_snapshot")
     report = [r.asDict() for r in A.weather_impact_report(mart, "2024-04-30").collect()]
