@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -220,3 +221,10 @@ def test_new_landed_files_are_listed_once(spark, tmp_path):
         return sorted(r.object_key for r in spark.read.parquet(lists).collect())
     assert land("a1", "a2", "b1") == ["a/a1", "a/a2", "b/b1"] and len(data_files(lists)) == 2
     assert land("a3") == ["a/a1", "a/a2", "a/a3", "b/b1"] and land() == ["a/a1", "a/a2", "a/a3", "b/b1"]
+
+
+def test_receipts_of_the_digest_meet_once_in_many_tasks(spark):
+    lines = spark.createDataFrame([("r1", 1, NOW, D("2.00"))], "transaction_id string, store_id int, transaction_date timestamp_ntz, total_amount decimal(12,2)")
+    stores = spark.createDataFrame([(1, "Velmora")], "store_id int, city_name string")
+    plan = S.monthly_digest(lines, stores)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(transaction_id#\d+, {WH.writer_tasks(spark)}\), REPARTITION_BY_NUM", plan)
