@@ -228,3 +228,12 @@ def test_receipts_of_the_digest_meet_once_in_many_tasks(spark):
     stores = spark.createDataFrame([(1, "Velmora")], "store_id int, city_name string")
     plan = S.monthly_digest(lines, stores)._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"hashpartitioning\(transaction_id#\d+, {WH.writer_tasks(spark)}\), REPARTITION_BY_NUM", plan)
+
+
+def test_appended_day_is_sorted_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(WH, "SORTED_AT_ONCE", 100_000)
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    WH.append_partitioned(spark.range(0, 40_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(1).alias("day")), f"{tmp_path}/t", "day")
+    assert len(data_files(f"{tmp_path}/t")) > 4 and spark.read.parquet(f"{tmp_path}/t").count() == 40_000
+    assert spark.conf.get(setting) == before
